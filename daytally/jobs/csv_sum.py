@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.bucket import Bucket
+from daytally.functions.files import data_file_glob
 from daytally.operators.counts import sum_column
 from daytally.operators.csv_totals import bad_lines
-from daytally.sinks.parquet import write_result, write_table
+from daytally.sinks.parquet import write_extract, write_result
 from daytally.sources.csv_files import read_csv_lines, read_typed_csv
+from daytally.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +21,9 @@ QUARANTINE_NAME = "csv_quarantine"
 
 def sum_csv(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Replace the bucket's one-row CSV total and return it. Fails if there is no CSV file."""
-    values = read_typed_csv(spark, bucket.csv_folder)
-    # Only where there is no line at all is it worth fetching the names of the files.
-    if values.isEmpty() and not values.inputFiles():
+    if not Folder(spark, bucket.csv_folder).has_file(data_file_glob("csv")):
         raise FileNotFoundError(f"No file matches {bucket.csv_folder}/*.csv")
+    values = read_typed_csv(spark, bucket.csv_folder)
     stored = write_result(sum_column(values, "field"), bucket.csv_total)
     log.info("Stored the sum of %s/*.csv in %s", bucket.csv_folder, bucket.csv_total)
     return stored
@@ -31,6 +32,6 @@ def sum_csv(spark: SparkSession, bucket: Bucket) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Replace the quarantine with the lines that are not just one integer, and return it."""
     path = bucket.output(QUARANTINE_NAME)
-    stored = write_table(bad_lines(read_csv_lines(spark, bucket.csv_folder)), path)
+    stored = write_extract(bad_lines(read_csv_lines(spark, bucket.csv_folder)), path)
     log.info("Stored the bad lines of %s/*.csv in %s", bucket.csv_folder, path)
     return stored

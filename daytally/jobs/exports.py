@@ -14,10 +14,13 @@ from daytally.operators.checks import misplaced_rows, time_classes
 from daytally.operators.redelivery import with_usual_label
 from daytally.operators.samples import SAMPLE_SIZE, first_rows_per_group, random_rows
 from daytally.sinks.dated_table import DatedTable, cluster_by_date, spread_summary
-from daytally.sinks.parquet import write_table
+from daytally.sinks.parquet import write_extract
 
 log = logging.getLogger(__name__)
 
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
+
 
 def export_capped(rows: DataFrame, output: str, max_rows_per_file: int) -> DataFrame:
     """Replace an export by date whose files have a size limit, and describe the written files."""
@@ -29,7 +32,7 @@ def export_capped(rows: DataFrame, output: str, max_rows_per_file: int) -> DataF
 
 def export_random_sample(rows: DataFrame, output: str, fraction: float, seed: int) -> DataFrame:
     """Replace a random sample of all dates and return it. A seed always draws the same rows."""
-    stored = write_table(cluster_by_date(random_rows(rows, fraction, seed)), output)
+    stored = write_extract(random_rows(rows, fraction, seed), output)
     log.info("Stored a sample of %g of the rows in %s", fraction, output)
     return stored
 
@@ -57,6 +60,6 @@ def load_delivery(rows: DataFrame, output: str) -> DatedTable:
 
 def quarantine_misplaced_rows(transactions: DataFrame, output: str) -> DataFrame:
     """Store a copy of the rows that lie in another date's folder, and return the `time_classes`."""
-    write_table(misplaced_rows(transactions), output)
+    write_extract(misplaced_rows(transactions), output)
     log.info("Stored the rows that are not of their folder's date in %s", output)
     return time_classes(transactions)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daytally.bucket import Bucket
 from daytally.frames import literal_frame
 from daytally.functions.dates import require_date
-from daytally.functions.status import EMPTY, ERROR, OK, SUCCESSFUL
+from daytally.functions.status import EMPTY, ERROR, MISSING, OK, SUCCESSFUL
 from daytally.operators.runs import row_count_requests
 from daytally.sinks.daily_results import DailyResults
 from daytally.sinks.parquet import read_result
@@ -34,10 +34,8 @@ def count_date(spark: SparkSession, bucket: Bucket, day: str | date) -> DataFram
 
     Files without rows give a result without rows. On `CountFailed` nothing has been stored.
     """
-    outcome = count_dates(spark, bucket, [day]).first()
-    if outcome.status not in SUCCESSFUL:
-        raise CountFailed(f"{bucket.date_folders}/{outcome.date}: {_reason(outcome)}")
-    return read_result(spark, DailyResults(spark, bucket.output_folder).path(outcome.date))
+    require_success(count_dates(spark, bucket, [day]))
+    return read_result(spark, DailyResults(spark, bucket.output_folder).path(require_date(day)))
 
 
 def count_dates(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
@@ -70,6 +68,14 @@ def check_empty_folders(spark: SparkSession, bucket: Bucket) -> DataFrame:
     return _having(outcomes, *SUCCESSFUL).select("date", is_empty.alias("is_empty"))
 
 
+def require_success(outcomes: DataFrame) -> DataFrame:
+    """Pass the outcomes of `count_dates` on, or raise `CountFailed` if a date has failed."""
+    failed = _having(outcomes, MISSING, ERROR).collect()
+    if failed:
+        raise CountFailed("; ".join(f"{outcome.date}: {_reason(outcome)}" for outcome in failed))
+    return outcomes
+
+
 def _inspect(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
     """Count the folders now and log how each fared."""
     outcomes = _isolated_status(spark, bucket, sorted({require_date(day) for day in dates}))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.status import MISSING, SUCCESSFUL
+
 TIME_CLASSES = ("on_date", "earlier", "later", "no_time")
 
 _WEEK = 7
@@ -90,6 +92,26 @@ def daily_volume(counts: DataFrame) -> DataFrame:
     )
 
 
+def audit_results(published: DataFrame, folders: DataFrame) -> DataFrame:
+    """Set each date's `published` count beside the `status` and `result` that its folder has now.
+
+    `published` has a row (`date`, `result`) for each stored result, null for one without rows. The
+    `verdict` is current, outdated, unpublished, or unverifiable where the folder cannot be counted.
+    """
+    stored = published.select("date", F.col("result").alias("published"), F.lit(1).alias("stored"))
+    status = F.coalesce("status", F.lit(MISSING))
+    verdict = (
+        F.when(F.col("stored").isNull(), "unpublished")
+        .when(~status.isin(*SUCCESSFUL), "unverifiable")
+        .when(F.col("published").eqNullSafe(F.col("result")), "current")
+        .otherwise("outdated")
+    )
+    both = stored.join(folders.where(F.col("status") != MISSING), "date", "full")
+    return both.select(
+        "date", "published", status.alias("status"), "result", verdict.alias("verdict")
+    )
+
+
 def _time_class() -> Column:
     happened, folder = F.col("tx_datetime").cast("date"), F.col("date")
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.cells import named
@@ -43,14 +43,9 @@ def file_shares(files: DataFrame) -> DataFrame:
 
     `files` has one row (`date`, `file_id`, `rows`, `uploaded_at`) per file.
     """
-    # Unlike a window, a join lets Spark split a date that has very many files.
-    totals = files.groupBy("date").agg(F.sum("rows").alias("date_rows"))
-    return files.join(totals, "date").select(
-        "date",
-        "file_id",
-        F.col("rows").alias("result"),
-        (F.col("rows") / F.col("date_rows")).alias("share"),
-        "uploaded_at",
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("date"))
+    return files.select(
+        "date", "file_id", F.col("rows").alias("result"), share.alias("share"), "uploaded_at"
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.frames import stored_copy
 from daytally.functions.csv_lines import is_skipped, line_value
 
 
@@ -34,3 +35,22 @@ def file_totals(lines: DataFrame) -> DataFrame:
         summed.alias("summed"),
         F.sum("field").alias("result"),
     )
+
+
+def copied_files(lines: DataFrame) -> DataFrame:
+    """The files that repeat an earlier upload (`copy_of`), and the `result` they add to the total.
+
+    The lines also need `line_no` and `uploaded_at`. Files are compared by a 128-bit fingerprint
+    that is folded together from their numbered lines, so no file is ever gathered in one place.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in (0, 1)]
+    files = lines.groupBy("file_name").agg(
+        F.array(*halves).alias("fingerprint"),
+        F.max("uploaded_at").alias("uploaded_at"),
+        F.sum(line_value(F.col("line_text"))).alias("result"),
+    )
+    files = stored_copy(files, "csv-fingerprints")
+    earliest = F.min(F.struct("uploaded_at", "file_name"))["file_name"]
+    originals = files.groupBy("fingerprint").agg(earliest.alias("copy_of"))
+    copies = files.join(originals, "fingerprint").where(F.col("file_name") != F.col("copy_of"))
+    return copies.select("file_name", "copy_of", "result")

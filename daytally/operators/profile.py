@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from daytally.functions.cells import named
 
+# Ids and times of transactions are nearly unique, so their most frequent values tell nothing.
+PROFILED_COLUMNS = ("customer_id", "terminal_id", "tx_amount", "tx_channel", "tx_memo", "tx_fraud")
+
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per date and other column (`col_name`), the `row_count` and how many values are null."""
@@ -25,7 +28,7 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return per_date.select("date", F.inline("columns"))
 
 
-def top_values(rows: DataFrame, names: Sequence[str], top: int = 5) -> DataFrame:
+def top_values(rows: DataFrame, names: Sequence[str] = PROFILED_COLUMNS, top: int = 5) -> DataFrame:
     """The `top` most frequent values of each column: `col_name`, `rank`, `value`, `count`.
 
     Values are reported as text, and ties go to the lower text, null last. They are counted in

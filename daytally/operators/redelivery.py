@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from daytally.schemas import LABEL, REISSUED_LABEL, TRANSACTION_COLUMNS
 
 
-def with_usual_label(reissued: DataFrame) -> DataFrame:
-    """The reissued rows with the label under the name that first deliveries use."""
-    return reissued.withColumnRenamed(REISSUED_LABEL, LABEL)
+def with_usual_label(rows: DataFrame) -> DataFrame:
+    """Rows of either export, or of both, with the label under the name of first deliveries."""
+    if LABEL in rows.columns and REISSUED_LABEL in rows.columns:
+        return rows.withColumn(LABEL, F.coalesce(LABEL, REISSUED_LABEL)).drop(REISSUED_LABEL)
+    return rows.withColumnRenamed(REISSUED_LABEL, LABEL)
 
 
 def not_replaced(first: DataFrame, reissued: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ call. The data is reduced to totals per upload time once, however many calls the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally import bucket
@@ -18,6 +18,8 @@ from daytally.operators.timeline import totals_as_of
 CSV_SUM = "csv_sum"
 ROW_COUNT = "row_count"
 
+_ARRIVED = ("rows", "rowless", "unreadable")
+
 
 def check_arguments(requests: DataFrame) -> DataFrame:
     """Each call's `verdict` and, if that is ok, the `input_path` and `output_path` of its job."""
@@ -54,10 +56,8 @@ def csv_sum_runs(requests: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.sum("field").alias("total"), F.count("field").alias("values"))
     )
     # A file may arrive in several parts. It is seen from the first of them on.
-    files = lines.groupBy("file_name").agg(
-        F.min("uploaded_at").alias("uploaded_at"), F.lit(1).alias("files")
-    )
-    arrivals = parts.unionByName(files, allowMissingColumns=True)
+    first_part = F.col("uploaded_at") == F.min("uploaded_at").over(Window.partitionBy("file_name"))
+    arrivals = parts.withColumn("files", first_part.cast("long"))
     seen = totals_as_of(_valid(requests, CSV_SUM), arrivals, ["files", "total", "values"])
     result = F.when(F.col("values") > 0, F.col("total"))
     return seen.select("request_id", "requested_at", "files", result.alias("result"))
@@ -69,10 +69,14 @@ def row_count_runs(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     `arrivals` tells how many `rows`, `rowless` files and `unreadable` files reached the folder of
     a `date` at `uploaded_at`.
     """
-    amounts = ["rows", "rowless", "unreadable"]
-    seen = totals_as_of(row_count_requests(requests), arrivals, amounts, keys=["date"])
-    outcome = status_and_result(F.col("rows"), F.col("rowless") > 0, F.col("unreadable") > 0)
-    return seen.select("request_id", "requested_at", "date", *outcome)
+    seen = totals_as_of(row_count_requests(requests), arrivals, _ARRIVED, keys=["date"])
+    return seen.select("request_id", "requested_at", "date", *_outcome())
+
+
+def final_status(arrivals: DataFrame) -> DataFrame:
+    """`date`, `status` and `result` of every folder once all of the `arrivals` are in."""
+    totals = arrivals.groupBy("date").agg(*(F.sum(name).alias(name) for name in _ARRIVED))
+    return totals.select("date", *_outcome())
 
 
 def standing_results(runs: DataFrame) -> DataFrame:
@@ -111,6 +115,10 @@ def unrequested_dates(requests: DataFrame, counts: DataFrame) -> DataFrame:
     return counts.join(row_count_requests(requests).select("date").distinct(), "date", "anti")
 
 
+def _outcome() -> list[Column]:
+    return status_and_result(F.col("rows"), F.col("rowless") > 0, F.col("unreadable") > 0)
+
+
 def _verdict() -> Column:
     job = F.col("job_name")
     return (

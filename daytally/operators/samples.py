@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daytally.frames import pinned_if_small
 from daytally.functions.cells import named, preview_cell
@@ -24,13 +25,15 @@ def any_rows(rows: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
 def first_rows(rows: DataFrame, key: Sequence[str], size: int = SAMPLE_SIZE) -> DataFrame:
     """The first `size` rows in ascending order of `key`, nulls last.
 
-    A first pass reads only the key's leading column and finds how far the sample can reach. With
-    that bound pushed into the scan, the second pass skips the row groups that lie beyond it.
+    If the key leads with an integer column, a first pass reads only that and finds how far the
+    sample can reach. With this bound pushed into the scan, row groups beyond it are skipped.
     """
-    leading = named(key[0])
-    lowest = rows.select(leading).dropna().orderBy(leading).take(require_size(size))
-    if len(lowest) == size:
-        rows = rows.where(leading <= lowest[-1][0])
+    require_size(size)
+    if isinstance(rows.schema[key[0]].dataType, T.IntegralType):
+        leading = named(key[0])
+        lowest = rows.select(leading).where(leading.isNotNull()).orderBy(leading).take(size)
+        if len(lowest) == size:
+            rows = rows.where(leading <= lowest[-1][0])
     return rows.orderBy(_ascending(key)).limit(size)
 
 

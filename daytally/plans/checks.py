@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.jobs.exports import quarantine_misplaced_rows
 from daytally.operators.checks import daily_volume, repeated_ids
 from daytally.operators.counts import count_per_date
-from daytally.operators.profile import null_counts, top_values
+from daytally.operators.profile import PROFILED_COLUMNS, null_counts, top_values
 from daytally.schemas import TRANSACTION_COLUMNS
 from daytally.sources.snapshot import Snapshot
 from daytally.storage import work_folder
 
-# Ids and times of transactions are nearly unique, so their most frequent values tell nothing.
-PROFILED_COLUMNS = ("customer_id", "terminal_id", "tx_amount", "tx_channel", "tx_memo", "tx_fraud")
-
 TRANSACTION_CELLS_SQL = " UNION ALL ".join(
     f"SELECT folder_date, '{name}' AS col_name, {name}::VARCHAR AS value FROM tx_records"
     for name in TRANSACTION_COLUMNS
@@ -35,7 +32,7 @@ GROUP BY folder_date, col_name
 
 def column_top_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Give the five most frequent values of each column in which values are meant to repeat."""
-    return top_values(Snapshot(spark, snapshot_dir).transactions(), PROFILED_COLUMNS)
+    return top_values(Snapshot(spark, snapshot_dir).transactions())
 
 
 COLUMN_TOP_VALUES_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.operators.csv_totals import file_totals
+from daytally.operators.csv_totals import copied_files, file_totals
 from daytally.sources.snapshot import Snapshot
 
 PARSED_CSV_LINES_SQL = r"""
@@ -32,3 +32,22 @@ SELECT file_name,
 FROM ({PARSED_CSV_LINES_SQL})
 GROUP BY file_name
 """
+
+
+def copied_csv_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Find the CSV files that were uploaded again under another name and so inflate the sum."""
+    return copied_files(Snapshot(spark, snapshot_dir).csv_lines())
+
+
+COPIED_CSV_FILES_SQL = f"""
+SELECT file_name,
+       first(file_name) OVER (PARTITION BY content ORDER BY uploaded_at, file_name) AS copy_of,
+       result
+FROM (SELECT file_name,
+             string_agg(line_no || ' ' || line_text, chr(10) ORDER BY line_no) AS content,
+             max(uploaded_at) AS uploaded_at,
+             sum(field)::BIGINT AS result
+      FROM ({PARSED_CSV_LINES_SQL})
+      GROUP BY file_name)
+QUALIFY file_name <> copy_of
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.frames import pinned
+from daytally.frames import pinned, stored_copy
 from daytally.operators import runs
+from daytally.operators.checks import audit_results
 from daytally.operators.counts import count_per_date
 from daytally.plans.counts import CLASSIFIED_LOOSE_FILES_SQL
 from daytally.plans.csv_totals import PARSED_CSV_LINES_SQL
@@ -120,6 +121,25 @@ QUALIFY failed_since = min(failed_since) OVER (PARTITION BY date)
 """
 
 
+def published_count_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Tell for each date whether its published count still matches what its folder holds."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    arrivals = stored_copy(snapshot.arrivals(), "arrivals")
+    published = runs.standing_results(runs.row_count_runs(snapshot.requests(), arrivals))
+    return audit_results(published, runs.final_status(arrivals))
+
+
+PUBLISHED_COUNT_AUDIT_SQL = f"""
+SELECT date, p.result AS published, status, f.result,
+       CASE WHEN request_id IS NULL THEN 'unpublished'
+            WHEN status = 'error' THEN 'unverifiable'
+            WHEN p.result IS NOT DISTINCT FROM f.result THEN 'current'
+            ELSE 'outdated' END AS verdict
+FROM (SELECT date, {STATUS_AND_RESULT_SQL} FROM ({ARRIVALS_SQL}) GROUP BY date) f
+LEFT JOIN ({PUBLISHED_ROW_COUNTS_SQL}) p USING (date)
+"""
+
+
 def stale_date_recount(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:

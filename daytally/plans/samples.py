@@ -77,8 +77,8 @@ def random_sample_export(
     spark: SparkSession,
     snapshot_dir: str,
     output: str | None = None,
-    fraction: float = 0.01,
-    seed: int = 42,
+    fraction: float = exports.SAMPLE_FRACTION,
+    seed: int = exports.SAMPLE_SEED,
 ) -> DataFrame:
     """Store a random sample of all dates, for trying jobs out on a small scale."""
     transactions = Snapshot(spark, snapshot_dir).transactions()

@@ -43,12 +43,13 @@ class DailyResults:
         return list(filter(None, (as_date(name.removesuffix(ROW_COUNT_SUFFIX)) for name in names)))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """`date` and `result` of the stored results (default: all) that have a row."""
+        """`date` and `result` of the stored results (default: all); null for one without rows."""
         stored = set(self.dates())
         wanted = stored if dates is None else stored.intersection(dates)
         paths = [literal_path(self.path(day)) for day in wanted]
-        results = self._spark.read.schema(RESULT_SCHEMA).parquet(*paths)
-        return results.select(folder_date(F.col("_metadata.file_path")).alias("date"), "result")
+        rows = self._spark.read.schema(RESULT_SCHEMA).parquet(*paths)
+        counts = rows.select(folder_date(F.col("_metadata.file_path")).alias("date"), "result")
+        return literal_frame(self._spark, zip(wanted), "date DATE").join(counts, "date", "left")
 
     def publish(self, counts: DataFrame) -> None:
         """Store the counts, replacing earlier results of the same dates and of no other."""
@@ -56,10 +57,7 @@ class DailyResults:
 
     def publish_once(self, counts: DataFrame) -> dict[date, bool]:
         """Store the counts of dates without a result, and tell for each date if it was stored."""
-        written = self._store(_by_date(counts), replace=False)
-        for day in sorted(day for day, done in written.items() if not done):
-            log.warning("Refused to replace %s", self.path(day))
-        return written
+        return self._store(_by_date(counts), replace=False)
 
     def _store(self, counts: Mapping[date, int | None], replace: bool) -> dict[date, bool]:
         # Spark cannot give partitions these names. New results are written together as
@@ -77,7 +75,13 @@ class DailyResults:
                     return True
                 return self._write(day, counts[day], replace)
 
-            return for_each_date(self._spark, store, counts)
+            written = for_each_date(self._spark, store, sorted(counts))
+        for day, done in written.items():
+            if done:
+                log.info("Stored %s", self.path(day))
+            else:
+                log.warning("Refused to replace %s", self.path(day))
+        return written
 
     def _write(self, day: date, rows: int | None, replace: bool) -> bool:
         result = literal_frame(self._spark, [(rows,)] if rows else [], RESULT_SCHEMA)

@@ -25,11 +25,18 @@ def spread_summary(rows: DataFrame) -> DataFrame:
 
 
 def cluster_by_date(rows: DataFrame) -> DataFrame:
-    """Arrange many unordered rows for writing: small dates share a task, large ones are split.
+    """Arrange many rows for writing by date, with a shuffle only if that pays.
 
-    Rows that were read from date folders are already together and do not need this shuffle.
+    A task writes a file for each date that it holds. A look at the `date` column alone tells
+    whether the rows already lie together, as those from date folders do, in enough tasks to keep
+    the cluster busy. If not, they are rebalanced: small dates share a task, large ones are split.
     """
-    return rows.hint("rebalance", "date")
+    pieces = rows.select(F.spark_partition_id().alias("task"), "date").distinct()
+    sizes = F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct("date")
+    files, tasks, dates = pieces.agg(*sizes).first()
+    together = files <= 2 * (tasks + dates)
+    busy = 2 * tasks >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if together and busy else rows.hint("rebalance", "date")
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,11 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def write_extract(rows: DataFrame, path: str) -> DataFrame:
+    """`write_table` for a small part of a large input, which would give a tiny file per task."""
+    return write_table(rows.hint("rebalance"), path)
+
+
 def write_result(result: DataFrame, path: str) -> DataFrame:
     """Replace a result of at most one row and return it as stored.
 

@@ -36,7 +36,7 @@ class ResumableCounts:
     def begin_attempt(self) -> int:
         """Record that an attempt has started and return its number, counted from 1."""
         attempt = len(Folder(self.spark, self.folder / _ATTEMPTS).subfolders()) + 1
-        self.folder.touch(f"{_ATTEMPTS}/{attempt}/_STARTED")
+        self.folder.make(f"{_ATTEMPTS}/{attempt}")
         return attempt
 
     def commit(self, dates: Sequence[date], counts: DataFrame, attempt: int) -> None:

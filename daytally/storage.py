@@ -22,7 +22,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
 
@@ -43,6 +44,17 @@ class Folder:
         entries = self._files.listStatus(self._entry())
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def has_file(self, glob: str) -> bool:
+        """Whether a file directly in this folder matches the pattern."""
+        if not self.exists():
+            return False
+        matches = self._files.listStatus(self._entry(), self._hadoop.GlobFilter(glob))
+        return any(entry.isFile() for entry in matches)
+
+    def make(self, name: str = "") -> None:
+        """Create the folder, or the named folder in it."""
+        self._files.mkdirs(self._entry(name))
+
     def touch(self, name: str) -> None:
         """Create an empty marker file, and the folders above it."""
         self._files.create(self._entry(name)).close()
@@ -70,7 +82,7 @@ class Folder:
 
     def _make_unique(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
+        self.make(name)
         return name
 
 

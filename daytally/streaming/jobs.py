@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daytally.bucket import Bucket
-from daytally.frames import pinned
 from daytally.functions.dates import start_of_hour
 from daytally.operators.counts import count_per_date, sum_column
 from daytally.schemas import LABEL, TRANSACTION_SCHEMA
@@ -34,7 +33,8 @@ def start_csv_sum(
     spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
     """Replace the bucket's one-row CSV total whenever files have arrived."""
-    total = sum_column(stream_typed_csv(spark, bucket.csv_folder, settings.files_per_batch), "field")
+    values = stream_typed_csv(spark, bucket.csv_folder, settings.files_per_batch)
+    total = sum_column(values, "field")
 
     def store(batch: DataFrame, _: int) -> None:
         write_result(batch, bucket.csv_total)
@@ -64,7 +64,12 @@ def start_hourly_label_counts(
     counts = _transactions(spark, bucket, settings).groupBy(hour, LABEL).count()
 
     def store(batch: DataFrame, _: int) -> None:
-        write_table(pinned(batch), bucket.output(LABEL_COUNTS_NAME))
+        # Computed first, so that the earlier counts stay readable while the new files are read.
+        try:
+            batch.persist().count()
+            write_table(batch, bucket.output(LABEL_COUNTS_NAME))
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
     return settings.start(spark, writer, _checkpoint(bucket, LABEL_COUNTS_NAME))
@@ -87,6 +92,14 @@ def start_ingest(
     return settings.start(spark, writer, _checkpoint(bucket, TRANSACTIONS_NAME))
 
 
+STREAMS = {
+    "csv-sum": start_csv_sum,
+    "row-counts": start_row_counts,
+    "hourly-labels": start_hourly_label_counts,
+    "ingest": start_ingest,
+}
+
+
 def _transactions(
     spark: SparkSession,
     bucket: Bucket,
