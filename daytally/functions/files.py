@@ -21,9 +21,24 @@ def folder_and_name(path: Column) -> Column:
     return F.substring_index(path, "/", -2)
 
 
+def folder_name(path: Column, levels_up: int = 1) -> Column:
+    """The name of the folder that lies this many levels above a file, still percent-encoded."""
+    return F.substring_index(F.substring_index(path, "/", -levels_up - 1), "/", 1)
+
+
+def lies_below(path: Column, folder: str, levels: int = 1) -> Column:
+    """Whether a file that was found below `folder` lies exactly this many levels down."""
+    return plain_name(folder_name(path, levels)) == folder.rstrip("/").rsplit("/", 1)[-1]
+
+
 def folder_date(path: Column) -> Column:
-    """The date with which the name of a file's folder starts."""
-    return F.substring(folder_and_name(path), 1, len("YYYY-MM-DD")).try_cast("date")
+    """The date of a file's folder.
+
+    Given a `key=value` folder inside a date folder, Spark reads only that and passes over the
+    files of all date folders. Failing on such a file keeps that from going unnoticed.
+    """
+    failure = F.raise_error(F.concat(path, F.lit(" does not lie directly in a date folder")))
+    return F.coalesce(folder_name(path).try_cast("date"), failure)
 
 
 def plain_name(encoded: Column) -> Column:

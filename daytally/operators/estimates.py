@@ -56,7 +56,8 @@ def frequent_values(
         F.call_function("approx_top_k_accumulate", named(name), tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    whole = parts.agg(
+    # With a constant key there is no group if there is no row. Spark cannot merge zero sketches.
+    whole = parts.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("rows"),
     )

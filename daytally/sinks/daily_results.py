@@ -14,7 +14,7 @@ from daytally.bucket import ROW_COUNT_SUFFIX
 from daytally.concurrency import for_each_date
 from daytally.frames import literal_frame
 from daytally.functions.dates import as_date
-from daytally.functions.files import folder_date
+from daytally.functions.files import folder_name
 from daytally.schemas import DATED_RESULT_SCHEMA, RESULT_SCHEMA
 from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.parquet import write_table
@@ -48,7 +48,8 @@ class DailyResults:
         wanted = stored if dates is None else stored.intersection(dates)
         paths = [literal_path(self.path(day)) for day in wanted]
         rows = self._spark.read.schema(RESULT_SCHEMA).parquet(*paths)
-        counts = rows.select(folder_date(F.col("_metadata.file_path")).alias("date"), "result")
+        day = F.substring_index(folder_name(F.col("_metadata.file_path")), ROW_COUNT_SUFFIX, 1)
+        counts = rows.select(day.cast("date").alias("date"), "result")
         return literal_frame(self._spark, zip(wanted), "date DATE").join(counts, "date", "left")
 
     def publish(self, counts: DataFrame) -> None:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from daytally.functions.csv_lines import COMMENT, line_value
-from daytally.functions.files import data_file_glob, plain_name
+from daytally.functions.files import data_file_glob, lies_below, plain_name
 from daytally.storage import literal_path
 
-CSV_SCHEMA = "field INT, irregular_line STRING"
-CSV_OPTIONS = {
-    "pathGlobFilter": data_file_glob("csv"),
+# A recursive lookup keeps Spark from taking a `key=value` subfolder for a partition, after which
+# it would read nothing else. The files of subfolders are then filtered out, unopened.
+_FILE_OPTIONS = {"pathGlobFilter": data_file_glob("csv"), "recursiveFileLookup": "true"}
+
+_SCHEMA = "field INT, irregular_line STRING"
+_CSV_OPTIONS = {
     "comment": COMMENT,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "irregular_line",
@@ -22,25 +26,27 @@ CSV_OPTIONS = {
 }
 
 
-def field_value() -> Column:
-    """The value of a line that was read with `CSV_SCHEMA` and `CSV_OPTIONS`."""
-    return F.coalesce("field", line_value(F.col("irregular_line"))).alias("field")
-
-
 def read_typed_csv(spark: SparkSession, folder: str) -> DataFrame:
     """One row (`file_name`, `field`) per line that is neither blank nor a comment.
 
     Surplus fields are dropped and a malformed value becomes null.
     """
-    lines = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(literal_path(folder))
-    return lines.select(_file_name(), field_value())
+    return load_typed_csv(spark.read, folder)
+
+
+def load_typed_csv(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """`read_typed_csv` through a given reader, which may be that of a stream."""
+    reader = reader.schema(_SCHEMA).options(**_CSV_OPTIONS, **_FILE_OPTIONS)
+    field = F.coalesce("field", line_value(F.col("irregular_line"))).alias("field")
+    return _by_file(reader.csv(literal_path(folder)), folder, field)
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row (`file_name`, `line_text`) per line of the same files, as it stands there."""
-    lines = spark.read.text(literal_path(folder), pathGlobFilter=data_file_glob("csv"))
-    return lines.select(_file_name(), F.col("value").alias("line_text"))
+    lines = spark.read.options(**_FILE_OPTIONS).text(literal_path(folder))
+    return _by_file(lines, folder, F.col("value").alias("line_text"))
 
 
-def _file_name() -> Column:
-    return plain_name(F.col("_metadata.file_name")).alias("file_name")
+def _by_file(lines: DataFrame, folder: str, value: Column) -> DataFrame:
+    own_files = lines.where(lies_below(F.col("_metadata.file_path"), folder))
+    return own_files.select(plain_name(F.col("_metadata.file_name")).alias("file_name"), value)

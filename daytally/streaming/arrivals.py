@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from daytally.functions.files import data_file_glob, folder_date
-from daytally.sources.csv_files import CSV_OPTIONS, CSV_SCHEMA, field_value
+from daytally.functions.files import data_file_glob, folder_name, lies_below
+from daytally.sources.csv_files import load_typed_csv
 from daytally.storage import literal_path
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-# By default Spark passes over files that were modified a week before the newest one it has seen.
-_ANY_AGE = "36500d"
+_EVERY_FILE_ONCE = {
+    # By default Spark passes over files that were modified a week before the newest one it saw.
+    "maxFileAge": "36500d",
+    # Without this, Spark 4.1 reads a batch's files once more for each name like `a[1].csv` in it.
+    "recursiveFileLookup": "true",
+}
 
 
 def stream_typed_csv(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The `field` of every line that arrives in a folder of CSV files."""
-    reader = _reader(spark, files_per_batch).schema(CSV_SCHEMA).options(**CSV_OPTIONS)
-    return reader.csv(literal_path(folder)).select(field_value())
+    """`file_name` and `field` of every line that arrives in a folder of CSV files."""
+    return load_typed_csv(_reader(spark, files_per_batch), folder)
 
 
 def stream_date_folders(
@@ -32,10 +35,12 @@ def stream_date_folders(
     reader = _reader(spark, files_per_batch).schema(schema)
     folders = f"{literal_path(base)}/{_DATE_GLOB}"
     rows = reader.parquet(folders, pathGlobFilter=data_file_glob("parquet"))
-    day = folder_date(F.col("_metadata.file_path"))
-    # Spark applies this filter to the listing, so files in a folder like 2020-02-30 stay unopened.
-    return rows.where(day.isNotNull()).select(day.alias("date"), "*")
+    path = F.col("_metadata.file_path")
+    day = folder_name(path).try_cast("date")
+    # Spark applies this to the listing: files in subfolders or in 2020-02-30 are never opened.
+    in_date_folder = lies_below(path, base, levels=2) & day.isNotNull()
+    return rows.where(in_date_folder).select(day.alias("date"), "*")
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_EVERY_FILE_ONCE)

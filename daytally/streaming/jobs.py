@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daytally.bucket import Bucket
+from daytally.functions.cells import named
 from daytally.functions.dates import start_of_hour
 from daytally.operators.counts import count_per_date, sum_column
 from daytally.schemas import LABEL, TRANSACTION_SCHEMA
@@ -83,8 +84,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append every arriving file, exactly once, to one table that is partitioned by date.
 
-    The rows of a file share their date, so they are written without a shuffle. Spark's readers
-    see only the files of committed batches.
+    The rows of a file share their date, so they are written without a shuffle.
     """
     rows = _transactions(spark, bucket, settings, schema)
     writer = rows.writeStream.format("parquet").partitionBy("date")
@@ -92,6 +92,16 @@ def start_ingest(
     return settings.start(spark, writer, _checkpoint(bucket, TRANSACTIONS_NAME))
 
 
+def read_ingested(
+    spark: SparkSession, bucket: Bucket, schema: T.StructType = TRANSACTION_SCHEMA
+) -> DataFrame:
+    """The table of `start_ingest`, without whatever a failed batch or a lost task left in it."""
+    # Not escaped, as Spark looks for the list of committed files under exactly this path.
+    path = bucket.output(TRANSACTIONS_NAME)
+    rows = spark.read.schema(f"date DATE, {schema.toDDL()}").parquet(path)
+    return rows.select("date", *map(named, schema.names))
+
+
 STREAMS = {
     "csv-sum": start_csv_sum,
     "row-counts": start_row_counts,
