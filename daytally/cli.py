@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally.bucket import DATE_FOLDERS, Bucket
 from daytally.jobs import count_table, csv_sum, exports, row_count, sampling
-from daytally.jobs.inspection import INSPECTIONS, read_transactions
+from daytally.jobs.inspection import INSPECTIONS, compare_redelivery, read_transactions
+from daytally.operators.fraud_model import score_later_dates, score_quality
 from daytally.operators.samples import SAMPLE_SIZE
 from daytally.plans import catalog
 from daytally.schemas import LABEL
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     _set_up_logging(args.log_file)
     owns_session = SparkSession.getActiveSession() is None
-    spark = SparkSession.builder.appName(f"daytally {args.command}").getOrCreate()
+    spark = _new_session(args.command) if owns_session else SparkSession.active()
     started = time.monotonic()
     try:
         result = args.run(spark, args)
@@ -63,7 +64,9 @@ def _csv_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _row_count(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the row count of each given date. A failed date does not stop the others."""
-    return row_count.require_success(row_count.count_dates(spark, _bucket(spark, args), args.date))
+    bucket, replace = _bucket(spark, args), not args.write_once
+    outcomes = row_count.count_dates(spark, bucket, args.date, replace=replace)
+    return row_count.require_success(outcomes)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -71,6 +74,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return row_count.require_success(row_count.count_unpublished_dates(spark, _bucket(spark, args)))
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the row counts that late or redelivered files have changed, and no others."""
+    return row_count.refresh_published(spark, _bucket(spark, args), args.date)
+
+
 def _empty_check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the empty date folders and publish a result without rows for each."""
     return row_count.check_empty_folders(spark, _bucket(spark, args))
@@ -128,6 +136,16 @@ def _date_check(spark: SparkSession, args: Namespace) -> DataFrame:
     return exports.quarantine_misplaced_rows(_transactions(spark, args), args.output)
 
 
+def _diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare a redelivery with the date folders that it is about to replace."""
+    return compare_redelivery(spark, _bucket(spark, args), args.reissued_prefix, args.date)
+
+
+def _baseline(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn the fraud label from the earlier dates, and measure the scores of the later ones."""
+    return score_quality(score_later_dates(_transactions(spark, args), args.first_scored))
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on the files that lie in a bucket now."""
     return INSPECTIONS[args.name](spark, _bucket(spark, args), args.date)
@@ -149,6 +167,12 @@ def _store(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.STORING[args.name](spark, args.snapshot, args.output)
 
 
+def _new_session(command: str) -> SparkSession:
+    builder = SparkSession.builder.appName(f"daytally {command}")
+    # Recording the Python line behind every column expression triples the time to build a plan.
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", False).getOrCreate()
+
+
 def _bucket(spark: SparkSession, args: Namespace) -> Bucket:
     bucket = Bucket(args.bucket, args.dates_prefix)
     if args.endpoint or args.region or args.path_style:
@@ -215,8 +239,10 @@ def _parser() -> ArgumentParser:
 
     add("csv-sum", _csv_sum, *bucket, *table)
     add("csv-quarantine", _csv_quarantine, *bucket, *table)
-    add("row-count", _row_count, *bucket, dates, *table)
+    write_once = _option("--write-once", action="store_true", help="never replace a result")
+    add("row-count", _row_count, *bucket, dates, write_once, *table)
     add("backfill", _backfill, *bucket, *table)
+    add("refresh", _refresh, *folders, *table)
     add("empty-check", _empty_check, *bucket, *table)
     resumable = _option("--resumable", action="store_true", help="keep dates that are finished")
     add("count-all", _count_all, *bucket, resumable, *table)
@@ -228,6 +254,10 @@ def _parser() -> ArgumentParser:
     add("export", _export, *folders, output, file_cap, *table)
     add("load", _load, *folders, output)
     add("date-check", _date_check, *folders, output, *table)
+    reissued = _option("--reissued-prefix", required=True, help="where the new date folders lie")
+    add("diff", _diff, *folders, reissued, *table)
+    first_scored = _option("--first-scored", required=True, metavar="YYYY-MM-DD")
+    add("baseline", _baseline, *folders, first_scored, *table)
     add("inspect", _inspect, _option("name", choices=INSPECTIONS), *folders, *table)
     every = _option("--every", metavar="INTERVAL", help='keep running, such as "10 minutes"')
     add("stream", _stream, _option("name", choices=STREAMS), *bucket, every)

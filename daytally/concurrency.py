@@ -23,3 +23,10 @@ def for_each_date(
         # Wrapped once per date, so that each gets its own copy of the caller's job group.
         runs = {day: pool.submit(inheritable_thread_target(spark)(step), day) for day in dates}
     return {day: run.result() for day, run in runs.items()}
+
+
+def dates_where(
+    spark: SparkSession, test: Callable[[date], bool], dates: Iterable[date]
+) -> list[date]:
+    """The dates that pass a test which has to wait for the store, in their given order."""
+    return [day for day, passed in for_each_date(spark, test, dates).items() if passed]

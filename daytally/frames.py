@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.conversion import LocalDataToArrowConversion
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from daytally.storage import literal_path, work_folder
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
-    """A DataFrame of parameters, such as dates or paths. Arrow spares it the Python workers."""
-    schema = T.StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def literal_frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str
+) -> DataFrame:
+    """A DataFrame of a few values, such as dates or paths. Arrow spares it the Python workers."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = list(rows)
+    if not rows:
+        return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+    return spark.createDataFrame(LocalDataToArrowConversion.convert(rows, schema, False), schema)
 
 
 def pinned(summary: DataFrame) -> DataFrame:
-    """Compute a summary now and keep it in the plan. Only for at most one row per date."""
+    """Compute a summary now and keep it in the plan. Only for few rows, such as one per date."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 

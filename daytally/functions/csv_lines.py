@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 COMMENT = "#"
 
 _INTEGER = "[+-]?[0-9]+"
+# Nearly all lines look like this. They need neither splitting nor a check of their range.
+_USUAL_LINE = r"\A-?[0-9]{1,9}\z"
 
 
 def is_skipped(line: Column) -> Column:
     """Blank lines and lines whose first character starts a comment give no row."""
-    return line.startswith(COMMENT) | (F.btrim(line, F.lit(" \t")) == "")
+    # Only lines that sort before the first visible character are worth trimming.
+    is_blank = (line < "!") & (F.btrim(line, F.lit(" \t")) == "")
+    return line.startswith(COMMENT) | is_blank
 
 
 def line_value(line: Column) -> Column:
@@ -20,4 +24,6 @@ def line_value(line: Column) -> Column:
     field = F.substring_index(line, ",", 1)
     # The cast alone would also accept numbers that are padded with white space.
     is_integer = field.rlike(rf'\A(?:{_INTEGER}|"{_INTEGER}")\z')
-    return F.when(is_integer, F.btrim(field, F.lit('"')).try_cast("int"))
+    return F.when(line.rlike(_USUAL_LINE), line.cast("int")).when(
+        is_integer, F.btrim(field, F.lit('"')).try_cast("int")
+    )

@@ -1,10 +1,18 @@
-"""Which files the jobs read, and what a file's path tells."""
+"""Which files the jobs read, and what the path of a row's file tells."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What Spark knows of each row that it reads from a file. Path and name are percent-encoded.
+FILE_PATH = "_metadata.file_path"
+FILE_NAME = "_metadata.file_name"
+FILE_TIME = "_metadata.file_modification_time"
+ROW_INDEX = "_metadata.row_index"
+
+DATE_WIDTH = len("YYYY-MM-DD")
+
 
 def data_file_glob(extension: str) -> str:
     """Matches names with this extension (case matters) that start with neither `_` nor a dot."""
@@ -16,32 +24,54 @@ def is_data_file(name: Column, extension: str) -> Column:
     return name.endswith(f".{extension}") & ~name.startswith("_") & ~name.startswith(".")
 
 
-def folder_and_name(path: Column) -> Column:
-    """The last two parts of a path."""
-    return F.substring_index(path, "/", -2)
-
-
-def folder_name(path: Column, levels_up: int = 1) -> Column:
-    """The name of the folder that lies this many levels above a file, still percent-encoded."""
-    return F.substring_index(F.substring_index(path, "/", -levels_up - 1), "/", 1)
+def lies_in(encoded_name: str) -> Column:
+    """Whether the row's file lies directly in a folder of this name."""
+    return _folder_ends_with(f"/{encoded_name}")
 
 
-def lies_below(path: Column, folder: str, levels: int = 1) -> Column:
-    """Whether a file that was found below `folder` lies exactly this many levels down."""
-    return plain_name(folder_name(path, levels)) == folder.rstrip("/").rsplit("/", 1)[-1]
+def lies_in_date_folder_of(encoded_name: str) -> Column:
+    """Whether the row's file lies directly in a date folder whose parent has this name."""
+    return _folder_ends_with(f"/{encoded_name}/", DATE_WIDTH) & _trailing_date().isNotNull()
 
 
-def folder_date(path: Column) -> Column:
-    """The date of a file's folder.
+def folder_date() -> Column:
+    """The date of the folder that holds the row's file.
 
     Given a `key=value` folder inside a date folder, Spark reads only that and passes over the
     files of all date folders. Failing on such a file keeps that from going unnoticed.
     """
-    failure = F.raise_error(F.concat(path, F.lit(" does not lie directly in a date folder")))
-    return F.coalesce(folder_name(path).try_cast("date"), failure)
+    failure = F.raise_error(F.concat(FILE_PATH, F.lit(" does not lie directly in a date folder")))
+    return F.coalesce(F.when(_folder_ends_with("/", DATE_WIDTH), _trailing_date()), failure)
+
+
+def folder_and_name(path: Column | str) -> Column:
+    """The last two parts of a path."""
+    return F.substring_index(path, "/", -2)
+
+
+def leading_date(text: Column | str) -> Column:
+    """The date with which a name is known to begin."""
+    return F.substring(text, 1, DATE_WIDTH).cast("date")
 
 
 def plain_name(encoded: Column) -> Column:
     """Undo the percent-encoding of Spark's file metadata, in which a plus is just a plus."""
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
+def _trailing_date() -> Column:
+    return _folder_bytes(DATE_WIDTH).cast("string").try_cast("date")
+
+
+def _folder_ends_with(text: str, skip: int = 0) -> Column:
+    return _folder_bytes(len(text.encode()), skip) == F.lit(text.encode())
+
+
+def _folder_bytes(width: int, skip: int = 0) -> Column:
+    """The `width` bytes before the last `skip` bytes in the path of the file's folder.
+
+    This runs for every row, and cutting by position is many times cheaper than seeking slashes.
+    """
+    start = -(F.octet_length(FILE_NAME) + 1 + skip + width)
+    return F.substring(F.col(FILE_PATH).cast("binary"), start, width)

@@ -14,9 +14,9 @@ ERROR = "error"
 SUCCESSFUL = (OK, EMPTY)
 
 
-def status_and_result(rows: Column, has_files: Column, has_unreadable: Column) -> list[Column]:
+def status_and_result(rows: Column, has_rowless: Column, has_unreadable: Column) -> list[Column]:
     """The columns `status` and `result` of a folder. Only a folder that is ok has a count."""
     status = (
-        F.when(has_unreadable, ERROR).when(rows > 0, OK).when(has_files, EMPTY).otherwise(MISSING)
+        F.when(has_unreadable, ERROR).when(rows > 0, OK).when(has_rowless, EMPTY).otherwise(MISSING)
     )
     return [status.alias("status"), F.when(status == OK, rows).alias("result")]

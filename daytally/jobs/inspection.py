@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.bucket import Bucket
-from daytally.functions.dates import require_date
-from daytally.operators import checks, counts, csv_totals, estimates, labels, profile
+from daytally.jobs.row_count import audit_published
+from daytally.operators import checks, counts, csv_totals, estimates, labels, profile, samples
 from daytally.operators.columns import mark_shared_columns
-from daytally.operators.redelivery import with_usual_label
-from daytally.sinks.daily_results import DailyResults
+from daytally.operators.redelivery import delivery_diff, with_usual_label
+from daytally.schemas import LABEL
 from daytally.sources import date_folders, folder_health
 from daytally.sources.csv_files import read_csv_lines
 from daytally.sources.date_folders import Dates
@@ -27,14 +27,22 @@ def read_transactions(spark: SparkSession, bucket: Bucket, dates: Dates | None =
     return with_usual_label(rows)
 
 
-def audit_published(spark: SparkSession, bucket: Bucket, dates: Dates | None = None) -> DataFrame:
-    """Tell for each date whether its published count matches what its folder holds now."""
-    results = DailyResults(spark, bucket.output_folder)
-    if dates is None:
-        dates = [*results.dates(), *date_folders.list_dates(spark, bucket.date_folders)]
-    days = {require_date(day) for day in dates}
-    folders = folder_health.folder_status(spark, bucket.date_folders, days)
-    return checks.audit_results(results.read(days), folders)
+def compare_redelivery(
+    spark: SparkSession, bucket: Bucket, reissued_prefix: str, dates: Dates | None = None
+) -> DataFrame:
+    """The `delivery_diff` of the date folders below `reissued_prefix` and those they replace."""
+    waiting = Bucket(bucket.location, reissued_prefix)
+    days = date_folders.list_dates(spark, waiting.date_folders, dates)
+    reissued = read_transactions(spark, waiting, days)
+    try:
+        first = read_transactions(spark, bucket, days)
+    except FileNotFoundError:
+        first = reissued.limit(0)
+    return delivery_diff(first, reissued)
+
+
+def _files(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
+    return counts.file_shares(date_folders.count_file_rows(spark, bucket.date_folders, dates))
 
 
 def _broken_files(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
@@ -56,12 +64,21 @@ def _csv_totals(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> Dat
     return csv_totals.file_totals(read_csv_lines(spark, bucket.csv_folder))
 
 
+def _first_rows(rows: DataFrame) -> DataFrame:
+    return samples.first_rows(rows, [*rows.drop("date").columns, "date"])
+
+
+def _first_rows_per_label(rows: DataFrame) -> DataFrame:
+    return samples.first_rows_per_group(rows, LABEL, [*rows.drop("date").columns, "date"])
+
+
 def _of_transactions(operator: Callable[[DataFrame], DataFrame]) -> Inspection:
     return lambda spark, bucket, dates: operator(read_transactions(spark, bucket, dates))
 
 
 INSPECTIONS: dict[str, Inspection] = {
     "audit": audit_published,
+    "files": _files,
     "broken-files": _broken_files,
     "schemas": _schemas,
     "daily-volume": _daily_volume,
@@ -70,9 +87,12 @@ INSPECTIONS: dict[str, Inspection] = {
     "null-counts": _of_transactions(profile.null_counts),
     "top-values": _of_transactions(profile.top_values),
     "repeated-ids": _of_transactions(checks.repeated_ids),
+    "first-rows": _of_transactions(_first_rows),
+    "first-rows-per-label": _of_transactions(_first_rows_per_label),
     "labels": _of_transactions(labels.value_counts),
     "labels-per-date": _of_transactions(labels.value_counts_per_date),
     "labels-per-terminal": _of_transactions(labels.fraud_counts),
+    "label-shares": _of_transactions(estimates.approx_value_shares),
     "frequent-terminals": _of_transactions(estimates.frequent_values),
     "distinct-ids": _of_transactions(estimates.distinct_per_date),
 }

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.bucket import Bucket
-from daytally.frames import literal_frame
+from daytally.frames import literal_frame, pinned
 from daytally.functions.dates import require_date
 from daytally.functions.status import EMPTY, ERROR, MISSING, OK, SUCCESSFUL
+from daytally.operators.checks import audit_results
 from daytally.operators.runs import row_count_requests
 from daytally.sinks.daily_results import DailyResults
 from daytally.sinks.parquet import read_result
@@ -38,13 +39,18 @@ def count_date(spark: SparkSession, bucket: Bucket, day: str | date) -> DataFram
     return read_result(spark, DailyResults(spark, bucket.output_folder).path(require_date(day)))
 
 
-def count_dates(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
+def count_dates(
+    spark: SparkSession, bucket: Bucket, dates: Dates, *, replace: bool = True
+) -> DataFrame:
     """Publish the row counts of many dates in one run. A failed date keeps its earlier result.
 
+    Without `replace`, so does every date, and each refused write is logged.
     Returns one row per date: `date`, `status` (ok, empty, missing or error), `result`, `error`.
     """
     outcomes = _inspect(spark, bucket, dates)
-    DailyResults(spark, bucket.output_folder).publish(_having(outcomes, *SUCCESSFUL))
+    results = DailyResults(spark, bucket.output_folder)
+    publish = results.publish if replace else results.publish_once
+    publish(_having(outcomes, *SUCCESSFUL))
     return outcomes
 
 
@@ -60,6 +66,26 @@ def count_unpublished_dates(spark: SparkSession, bucket: Bucket) -> DataFrame:
     return count_dates(spark, bucket, set(list_dates(spark, bucket.date_folders)) - set(published))
 
 
+def audit_published(spark: SparkSession, bucket: Bucket, dates: Dates | None = None) -> DataFrame:
+    """Tell for each date (default: all) whether its published count still matches its folder."""
+    results = DailyResults(spark, bucket.output_folder)
+    if dates is None:
+        dates = [*results.dates(), *list_dates(spark, bucket.date_folders)]
+    days = {require_date(day) for day in dates}
+    return audit_results(results.read(days), _inspect(spark, bucket, days))
+
+
+def refresh_published(spark: SparkSession, bucket: Bucket, dates: Dates | None = None) -> DataFrame:
+    """Publish the counts that `audit_published` finds outdated or absent, and return its findings.
+
+    Results that are still right are not written again, so their readers are not disturbed.
+    """
+    audit = audit_published(spark, bucket, dates)
+    due = pinned(_having(audit, *SUCCESSFUL).where(F.col("verdict") != "current"))
+    DailyResults(spark, bucket.output_folder).publish(due)
+    return due
+
+
 def check_empty_folders(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """`date` and `is_empty` of every readable folder. Empty ones get a result without rows."""
     outcomes = _inspect(spark, bucket, list_dates(spark, bucket.date_folders))

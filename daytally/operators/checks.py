@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.status import MISSING, SUCCESSFUL
@@ -28,31 +28,24 @@ def misplaced_rows(transactions: DataFrame) -> DataFrame:
 def repeated_ids(transactions: DataFrame) -> DataFrame:
     """Split each date's `row_count` into `no_id`, `new_ids`, `seen_earlier` and `repeats_within`.
 
-    The ids are shuffled once. However often an id occurs, each task sends only the set of its
-    dates, which the calendar bounds.
+    Before the shuffle, every 64 neighbouring ids of a date become one bit mask, so serial ids
+    shrink to a fraction. However often an id occurs, its window holds one mask per date.
     """
-    row_counts = transactions.groupBy("date").agg(
-        F.count("*").alias("row_count"), F.count("transaction_id").alias("with_id")
+    number = F.col("transaction_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    masks = transactions.groupBy("date", F.shiftright(number, 6).alias("block")).agg(
+        F.count("*").alias("rows"), F.count(number).alias("with_id"), F.bit_or(bit).alias("ids")
     )
-    id_counts = (
-        transactions.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
-        .select(F.posexplode("dates").alias("earlier_dates", "date"))
-        .groupBy("date")
-        .agg(F.count("*").alias("ids"), F.count_if(F.col("earlier_dates") == 0).alias("new_ids"))
-    )
-    return (
-        row_counts.join(id_counts, "date", "left")
-        .fillna(0)
-        .select(
-            "date",
-            "row_count",
-            (F.col("row_count") - F.col("with_id")).alias("no_id"),
-            "new_ids",
-            (F.col("ids") - F.col("new_ids")).alias("seen_earlier"),
-            (F.col("with_id") - F.col("ids")).alias("repeats_within"),
-        )
+    before = Window.partitionBy("block").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    masks = masks.withColumn("earlier", F.bit_or("ids").over(before)).fillna(0, ["ids", "earlier"])
+    rows, with_id, ids = F.sum("rows"), F.sum("with_id"), F.sum(F.bit_count("ids"))
+    seen_earlier = F.sum(F.bit_count(F.col("ids").bitwiseAND(F.col("earlier"))))
+    return masks.groupBy("date").agg(
+        rows.alias("row_count"),
+        (rows - with_id).alias("no_id"),
+        (ids - seen_earlier).alias("new_ids"),
+        seen_earlier.alias("seen_earlier"),
+        (with_id - ids).alias("repeats_within"),
     )
 
 
@@ -92,6 +85,18 @@ def daily_volume(counts: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(row_arrivals: DataFrame) -> DataFrame:
+    """How many `rows` of each date arrived `days_after` it, and its `share_arrived` by then.
+
+    `row_arrivals` tells how many `rows` reached the folder of a `date` at `uploaded_at`.
+    """
+    delay = F.datediff(F.col("uploaded_at").cast("date"), "date").alias("days_after")
+    per_day = row_arrivals.groupBy("date", delay).agg(F.sum("rows").alias("rows"))
+    whole = Window.partitionBy("date")
+    share = F.sum("rows").over(whole.orderBy("days_after")) / F.sum("rows").over(whole)
+    return per_day.withColumn("share_arrived", share)
+
+
 def audit_results(published: DataFrame, folders: DataFrame) -> DataFrame:
     """Set each date's `published` count beside the `status` and `result` that its folder has now.
 

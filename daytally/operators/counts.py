@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.cells import named
@@ -43,8 +43,10 @@ def file_shares(files: DataFrame) -> DataFrame:
 
     `files` has one row (`date`, `file_id`, `rows`, `uploaded_at`) per file.
     """
-    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("date"))
-    return files.select(
+    # A window would bring all files of a large date into one task.
+    totals = files.groupBy("date").agg(F.sum("rows").alias("date_rows"))
+    share = F.col("rows") / F.col("date_rows")
+    return files.join(totals, "date").select(
         "date", "file_id", F.col("rows").alias("result"), share.alias("share"), "uploaded_at"
     )
 

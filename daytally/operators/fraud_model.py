@@ -8,38 +8,55 @@ training over those that the regression expected of it, drawn towards 1 where it
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.frames import pinned, stored_copy
+from daytally.functions.dates import require_date
 from daytally.operators.lookup import lookup_join
 from daytally.schemas import LABEL
 
 CHANNELS = ("pos", "online", "atm")
 
-_DAY_PARTS = 4
-_STEPS_PER_LOG_AMOUNT = 10
-# Amounts beyond e^10, about 22,000, are mostly keying errors and would dominate the fit.
-_MAX_LOG_AMOUNT = 10.0
+# All that the regression knows of a transaction: about 4,000 combinations, however many rows.
+_TRAITS = (
+    # Amounts beyond e^10, about 22,000, are mostly keying errors and would dominate the fit.
+    "floor(least(log1p(abs(coalesce(double(tx_amount), 0))), 10) * 10) / 10 AS log_amount",
+    "coalesce(tx_amount < 0, false) AS is_refund",
+    "hour(tx_datetime) div 6 AS day_quarter",
+    f"coalesce(array_position(array{CHANNELS}, lower(trim(tx_channel))), 0) AS channel_no",
+)
+_FEATURES = {
+    "log_amount": "log_amount",
+    "no_amount": "log_amount = 0",
+    "refund": "is_refund",
+    **{f"from_{6 * quarter}h": f"day_quarter <=> {quarter}" for quarter in range(4)},
+    **{channel: f"channel_no = {number}" for number, channel in enumerate(CHANNELS, start=1)},
+}
 # Every terminal starts as if it had had this many frauds, all of them expected.
 _PRIOR_FRAUDS = 3.0
 
 
 @dataclass(frozen=True)
 class FraudModel:
+    """The regression's terms, in log-odds, and a stored table of each terminal's `risk`."""
+
     intercept: float
-    weights: tuple[float, ...]
+    weights: Mapping[str, float]
     terminal_risks: DataFrame
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> FraudModel:
         """Learn from the rows labelled 0 or 1, in two passes over them."""
-        labelled = transactions.where(F.col(LABEL).isin(0, 1))
-        training = labelled.select("terminal_id", LABEL, _traits())
+        training = _labelled(transactions).selectExpr("terminal_id", LABEL, *_TRAITS)
         intercept, weights = _fit_regression(training)
         expected = F.sum(_chance(_log_odds(intercept, weights)))
         risk = (F.sum(LABEL) + _PRIOR_FRAUDS) / (expected + _PRIOR_FRAUDS)
@@ -48,52 +65,67 @@ class FraudModel:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `score`, the estimated chance of fraud. The rows' own labels play no part."""
-        rows = lookup_join(transactions.select("*", _traits()), self.terminal_risks, "terminal_id")
-        log_odds = _log_odds(self.intercept, self.weights) + F.coalesce(F.log("risk"), F.lit(0.0))
-        return rows.select(*transactions.columns, _chance(log_odds).alias("score"))
-
-
-def _traits() -> Column:
-    """What the regression knows of a transaction. There are at most 4,000 different values."""
-    amount = F.coalesce(F.col("tx_amount").cast("double"), F.lit(0.0))
-    log_amount = F.least(F.log1p(F.abs(amount)), F.lit(_MAX_LOG_AMOUNT))
-    channel = F.array_position(F.lit(list(CHANNELS)), F.lower(F.trim("tx_channel")))
-    return F.struct(
-        F.floor(log_amount * _STEPS_PER_LOG_AMOUNT).alias("amount_step"),
-        (amount < 0).alias("is_refund"),
-        F.floor(F.hour("tx_datetime") * _DAY_PARTS / 24).alias("day_part"),
-        F.coalesce(channel, F.lit(0)).alias("channel"),
-    ).alias("traits")
-
-
-def _features() -> list[Column]:
-    traits = F.col("traits")
-    flags = [
-        traits["amount_step"] == 0,
-        traits["is_refund"],
-        *(traits["day_part"].eqNullSafe(part) for part in range(_DAY_PARTS)),
-        *(traits["channel"] == position for position in range(1, len(CHANNELS) + 1)),
-    ]
-    return [traits["amount_step"] / _STEPS_PER_LOG_AMOUNT, *(flag.cast("double") for flag in flags)]
-
-
-def _fit_regression(training: DataFrame) -> tuple[float, tuple[float, ...]]:
+        rows = lookup_join(transactions, self.terminal_risks, "terminal_id")
+        log_odds = _log_odds(self.intercept, self.weights) + F.expr("coalesce(log(risk), 0)")
+        score = _chance(log_odds).alias("score")
+        return rows.selectExpr("*", *_TRAITS).select(*transactions.columns, score)
+
+
+def score_later_dates(transactions: DataFrame, first_scored: str | date) -> DataFrame:
+    """Learn from the dates before `first_scored`, and score every row of the others."""
+    is_later = F.col("date") >= require_date(first_scored)
+    return FraudModel.fit(transactions.where(~is_later)).score(transactions.where(is_later))
+
+
+def score_quality(scored: DataFrame) -> DataFrame:
+    """One row that judges the scores by the rows labelled 0 or 1; none if there are no such rows.
+
+    `expected_frauds` is the sum of the scores, and is near `frauds` if they are true chances.
+    `model_auc` and `amount_auc` are the exact areas under the ROC curve of ranking by score and
+    by amount alone, missing amounts lowest. They are null unless both labels occur.
+    """
+    amount = F.coalesce(F.col("tx_amount").cast("double"), F.lit(-math.inf)).alias("amount")
+    rows = stored_copy(_labelled(scored).select(LABEL, "score", amount), "scores")
+    totals = rows.agg(
+        F.count("*").alias("labelled_rows"),
+        F.sum(LABEL).alias("frauds"),
+        F.sum("score").alias("expected_frauds"),
+    )
+    totals = pinned(totals.where(F.col("labelled_rows") > 0))
+    has_both_labels = any(0 < row.frauds < row.labelled_rows for row in totals.collect())
+
+    def area(ranking: str) -> Column:
+        curve = BinaryClassificationEvaluator(rawPredictionCol=ranking, labelCol=LABEL, numBins=0)
+        return F.lit(curve.evaluate(rows) if has_both_labels else None).cast("double")
+
+    return totals.withColumns({"model_auc": area("score"), "amount_auc": area("amount")})
+
+
+def _labelled(transactions: DataFrame) -> DataFrame:
+    return transactions.where(F.col(LABEL).isin(0, 1))
+
+
+def _fit_regression(training: DataFrame) -> tuple[float, dict[str, float]]:
     """Fit on the counts of equal traits, so that the iterations never return to the rows."""
-    cells = pinned(training.groupBy("traits", LABEL).count())
-    rows = dict(cells.groupBy(LABEL).sum("count").collect())
+    traits_and_label = training.drop("terminal_id")
+    cells = pinned(traits_and_label.groupBy(*traits_and_label.columns).count())
+    rows = Counter()
+    for label, count in cells.select(LABEL, "count").collect():
+        rows[label] += count
     if len(rows) < 2:
-        return math.log((rows.get(1, 0) + 1) / (rows.get(0, 0) + 1)), ()
+        return math.log((rows[1] + 1) / (rows[0] + 1)), {}
+
+    features = F.array(*(F.expr(f"double({feature})") for feature in _FEATURES.values()))
     regression = LogisticRegression(
-        labelCol=LABEL, weightCol="count", regParam=1 / sum(rows.values()), tol=1e-5
+        labelCol=LABEL, weightCol="count", regParam=1 / rows.total(), tol=1e-5
     )
-    vectors = cells.withColumn("features", array_to_vector(F.array(*_features())))
-    fitted = regression.fit(vectors.coalesce(1))
-    return fitted.intercept, tuple(fitted.coefficients.toArray().tolist())
+    fitted = regression.fit(cells.withColumn("features", array_to_vector(features)).coalesce(1))
+    return fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
 
 
-def _log_odds(intercept: float, weights: tuple[float, ...]) -> Column:
-    terms = (feature * weight for feature, weight in zip(_features(), weights))
-    return sum(terms, F.lit(intercept))
+def _log_odds(intercept: float, weights: Mapping[str, float]) -> Column:
+    terms = [f"{weight:.17e} * double({_FEATURES[name]})" for name, weight in weights.items()]
+    return F.expr(" + ".join([f"{intercept:.17e}", *terms]))
 
 
 def _chance(log_odds: Column) -> Column:

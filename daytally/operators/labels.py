@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,11 +47,11 @@ def value_counts_by_spelling(exports: Mapping[str, DataFrame]) -> DataFrame:
     Beside `count` there is a column `as_<name>` with each export's part of it.
     """
     parts = (
-        rows.select(named(name).alias("label"), F.lit(name).alias("spelling"))
+        rows.select(named(name).alias("label"), F.lit(True).alias(f"as_{name}"))
         for name, rows in exports.items()
     )
-    by_spelling = [F.count_if(F.col("spelling") == name).alias(f"as_{name}") for name in exports]
-    labels = reduce(DataFrame.unionByName, parts)
+    by_spelling = [F.count(named(f"as_{name}")).alias(f"as_{name}") for name in exports]
+    labels = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return labels.groupBy("label").agg(F.count("*").alias("count"), *by_spelling)
 
 

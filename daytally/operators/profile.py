@@ -1,8 +1,9 @@
-"""Exact profiles of several columns in one pass over the rows."""
+"""Exact profiles of several columns, each of which is read once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,20 +32,16 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def top_values(rows: DataFrame, names: Sequence[str] = PROFILED_COLUMNS, top: int = 5) -> DataFrame:
     """The `top` most frequent values of each column: `col_name`, `rank`, `value`, `count`.
 
-    Values are reported as text, and ties go to the lower text, null last. They are counted in
-    their own types, so only distinct values are turned into text. Each task passes on no more
-    than its own `top` values per column.
+    Values are reported as text, and ties go to the lower text, null last. Each column is counted
+    in its own type by a scan that reads nothing else, and each task passes on only its own `top`.
     """
-    columns = [named(name) for name in names]
-    col_name = F.coalesce(*(F.when(F.grouping(named(name)) == 0, name) for name in names))
-    counts = rows.groupingSets([[column] for column in columns], *columns).agg(
-        col_name.alias("_col_name"), F.count("*").alias("_count")
-    )
-    as_text = counts.select(
-        F.col("_col_name").alias("col_name"),
-        F.coalesce(*(column.cast("string") for column in columns)).alias("value"),
-        F.col("_count").alias("count"),
-    )
-    by_count = Window.partitionBy("col_name").orderBy(F.desc("count"), F.asc_nulls_last("value"))
-    ranked = as_text.withColumn("rank", F.row_number().over(by_count))
-    return ranked.where(F.col("rank") <= top).select("col_name", "rank", "value", "count")
+    most_frequent_first = F.desc("count"), F.asc_nulls_last("value")
+
+    def leaders(name: str) -> DataFrame:
+        counts = rows.groupBy(named(name).alias("value")).count()
+        as_text = counts.withColumns({"col_name": F.lit(name), "value": F.expr("string(value)")})
+        return as_text.orderBy(*most_frequent_first).limit(top)
+
+    rank = F.row_number().over(Window.partitionBy("col_name").orderBy(*most_frequent_first))
+    all_leaders = reduce(DataFrame.unionByName, map(leaders, names))
+    return all_leaders.select("col_name", rank.alias("rank"), "value", "count")

@@ -6,7 +6,7 @@ call. The data is reduced to totals per upload time once, however many calls the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally import bucket
@@ -50,14 +50,16 @@ def csv_sum_runs(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
     `lines` has one row (`file_name`, `line_text`, `uploaded_at`) per line.
     """
-    parts = (
+    sums = (
         lines.withColumn("field", line_value(F.col("line_text")))
-        .groupBy("file_name", "uploaded_at")
+        .groupBy("uploaded_at")
         .agg(F.sum("field").alias("total"), F.count("field").alias("values"))
     )
     # A file may arrive in several parts. It is seen from the first of them on.
-    first_part = F.col("uploaded_at") == F.min("uploaded_at").over(Window.partitionBy("file_name"))
-    arrivals = parts.withColumn("files", first_part.cast("long"))
+    files = lines.groupBy("file_name").agg(
+        F.min("uploaded_at").alias("uploaded_at"), F.lit(1).alias("files")
+    )
+    arrivals = sums.unionByName(files, allowMissingColumns=True)
     seen = totals_as_of(_valid(requests, CSV_SUM), arrivals, ["files", "total", "values"])
     result = F.when(F.col("values") > 0, F.col("total"))
     return seen.select("request_id", "requested_at", "files", result.alias("result"))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daytally.frames import pinned_if_small
+from daytally.frames import literal_frame, pinned_if_small
 from daytally.functions.cells import named, preview_cell
+from daytally.functions.files import FILE_NAME, ROW_INDEX
 
 SAMPLE_SIZE = 5
 
@@ -19,7 +20,8 @@ _BUCKETS_PER_SAMPLE_ROW = 8
 
 def any_rows(rows: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """Whichever `size` rows are read first. They are fetched once, so they stay the same."""
-    return rows.sparkSession.createDataFrame(rows.take(require_size(size)), rows.schema)
+    # Unlike a limit inside a plan, `take` stops at the first files that hold enough rows.
+    return literal_frame(rows.sparkSession, rows.take(require_size(size)), rows.schema)
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], size: int = SAMPLE_SIZE) -> DataFrame:
@@ -68,7 +70,7 @@ def random_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
-    draw = F.xxhash64(F.lit(seed), "date", "_metadata.file_name", "_metadata.row_index")
+    draw = F.xxhash64(F.lit(seed), "date", FILE_NAME, ROW_INDEX)
     return rows.where(F.shiftrightunsigned(draw, 11) < int(fraction * 2**53))
 
 

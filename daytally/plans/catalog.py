@@ -38,10 +38,12 @@ READ_ONLY = _by_name(
     checks.column_top_values,
     checks.repeated_transaction_check,
     checks.daily_volume_check,
+    checks.arrival_delay_check,
     estimates.approx_label_shares,
     estimates.approx_frequent_terminals,
     estimates.approx_distinct_per_date,
     estimates.fraud_label_model,
+    estimates.fraud_model_quality,
 )
 
 STORING = _by_name(

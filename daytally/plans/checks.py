@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.jobs.exports import quarantine_misplaced_rows
-from daytally.operators.checks import daily_volume, repeated_ids
+from daytally.operators.checks import arrival_delays, daily_volume, repeated_ids
 from daytally.operators.counts import count_per_date
 from daytally.operators.profile import PROFILED_COLUMNS, null_counts, top_values
 from daytally.schemas import TRANSACTION_COLUMNS
@@ -110,3 +110,19 @@ SELECT *,
             ELSE 'ok' END AS verdict
 FROM volumes
 """
+
+
+def arrival_delay_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Show how each date's rows arrived day by day, and so how long a count stays provisional."""
+    return arrival_delays(Snapshot(spark, snapshot_dir).row_arrivals())
+
+
+ARRIVAL_DELAY_CHECK_SQL = """
+WITH delays AS (
+    SELECT folder_date AS date, (uploaded_at::DATE - folder_date)::INT AS days_after FROM tx_records
+)
+SELECT *,
+       (SELECT avg((d.days_after <= t.days_after)::INT) FROM delays d WHERE d.date = t.date)
+           AS share_arrived
+FROM (SELECT date, days_after, count(*) AS rows FROM delays GROUP BY date, days_after) t
+"""

@@ -5,11 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daytally.functions.dates import require_date
 from daytally.operators.estimates import approx_value_shares, distinct_per_date, frequent_values
-from daytally.operators.fraud_model import FraudModel
+from daytally.operators.fraud_model import score_later_dates, score_quality
 from daytally.schemas import LABEL
 from daytally.sources.snapshot import Snapshot
 
@@ -36,7 +34,12 @@ def fraud_label_model(
     spark: SparkSession, snapshot_dir: str, first_scored: str | date = FIRST_SCORED_DATE
 ) -> DataFrame:
     """Learn the fraud label from the earlier date folders and score every row of the later ones."""
-    transactions = Snapshot(spark, snapshot_dir).transactions()
-    is_later = F.col("date") >= require_date(first_scored)
-    scored = FraudModel.fit(transactions.where(~is_later)).score(transactions.where(is_later))
+    scored = score_later_dates(Snapshot(spark, snapshot_dir).transactions(), first_scored)
     return scored.select("date", "transaction_id", "tx_amount", LABEL, "score")
+
+
+def fraud_model_quality(
+    spark: SparkSession, snapshot_dir: str, first_scored: str | date = FIRST_SCORED_DATE
+) -> DataFrame:
+    """Measure the fraud baseline on the dates it did not learn from, against the amount alone."""
+    return score_quality(fraud_label_model(spark, snapshot_dir, first_scored))

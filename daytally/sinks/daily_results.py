@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.bucket import ROW_COUNT_SUFFIX
-from daytally.concurrency import for_each_date
+from daytally.concurrency import dates_where, for_each_date
 from daytally.frames import literal_frame
 from daytally.functions.dates import as_date
-from daytally.functions.files import folder_name
+from daytally.functions.files import FILE_PATH, folder_and_name, leading_date
 from daytally.schemas import DATED_RESULT_SCHEMA, RESULT_SCHEMA
 from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.parquet import write_table
-from daytally.storage import Folder, literal_path
+from daytally.storage import SUCCESS_MARKER, Folder, literal_path
+from daytally.tuning import quick_listing
 
 log = logging.getLogger(__name__)
 
@@ -37,19 +38,18 @@ class DailyResults:
     def path(self, day: date) -> str:
         return self._folder / _name(day)
 
-    def dates(self) -> list[date]:
-        """The dates that have a result, in order."""
-        names = (name for name in self._folder.subfolders() if name.endswith(ROW_COUNT_SUFFIX))
-        return list(filter(None, (as_date(name.removesuffix(ROW_COUNT_SUFFIX)) for name in names)))
+    def dates(self, among: Iterable[date] | None = None) -> list[date]:
+        """The dates that have a result, in order. What a stopped write left behind is none."""
+        begun = self._begun() if among is None else sorted(set(self._begun()).intersection(among))
+        return dates_where(self._spark, lambda day: self._folder.exists(_marker(day)), begun)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """`date` and `result` of the stored results (default: all); null for one without rows."""
-        stored = set(self.dates())
-        wanted = stored if dates is None else stored.intersection(dates)
+        wanted = self.dates(dates)
         paths = [literal_path(self.path(day)) for day in wanted]
-        rows = self._spark.read.schema(RESULT_SCHEMA).parquet(*paths)
-        day = F.substring_index(folder_name(F.col("_metadata.file_path")), ROW_COUNT_SUFFIX, 1)
-        counts = rows.select(day.cast("date").alias("date"), "result")
+        with quick_listing(self._spark):
+            rows = self._spark.read.schema(RESULT_SCHEMA).parquet(*paths)
+        counts = rows.select(leading_date(folder_and_name(FILE_PATH)).alias("date"), "result")
         return literal_frame(self._spark, zip(wanted), "date DATE").join(counts, "date", "left")
 
     def publish(self, counts: DataFrame) -> None:
@@ -60,11 +60,15 @@ class DailyResults:
         """Store the counts of dates without a result, and tell for each date if it was stored."""
         return self._store(_by_date(counts), replace=False)
 
+    def _begun(self) -> list[date]:
+        names = (name for name in self._folder.subfolders() if name.endswith(ROW_COUNT_SUFFIX))
+        return list(filter(None, (as_date(name.removesuffix(ROW_COUNT_SUFFIX)) for name in names)))
+
     def _store(self, counts: Mapping[date, int | None], replace: bool) -> dict[date, bool]:
         # Spark cannot give partitions these names. New results are written together as
         # partitions and then renamed; only the others need a write of their own.
-        stored = set(self.dates())
-        new = {day: rows for day, rows in counts.items() if rows and day not in stored}
+        taken = set(self._begun())
+        new = {day: rows for day, rows in counts.items() if rows and day not in taken}
         with self._folder.staging() as staging:
             if new:
                 staged = literal_frame(self._spark, new.items(), DATED_RESULT_SCHEMA)
@@ -72,7 +76,7 @@ class DailyResults:
 
             def store(day: date) -> bool:
                 if day in new and self._folder.move_if_free(f"{staging}/date={day}", _name(day)):
-                    self._folder.touch(f"{_name(day)}/_SUCCESS")
+                    self._folder.touch(_marker(day))
                     return True
                 return self._write(day, counts[day], replace)
 
@@ -99,5 +103,9 @@ def _name(day: date) -> str:
     return f"{day}{ROW_COUNT_SUFFIX}"
 
 
+def _marker(day: date) -> str:
+    return f"{_name(day)}/{SUCCESS_MARKER}"
+
+
 def _by_date(counts: DataFrame) -> dict[date, int | None]:
     return dict(counts.select("date", "result").collect())

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions.cells import named
+from daytally.functions.files import FILE_NAME
 from daytally.sinks.parquet import capped_writer
 from daytally.storage import literal_path
+from daytally.tuning import quick_listing
 
 _MAX_SUMMARY_WRITERS = 64
 
@@ -21,7 +23,7 @@ def spread_summary(rows: DataFrame) -> DataFrame:
     Left alone, Spark would give so few rows to one task, which opens the files one by one.
     """
     writers = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SUMMARY_WRITERS)
-    return rows.repartition(writers, "date")
+    return rows.repartitionById(writers, F.unix_date("date"))
 
 
 def cluster_by_date(rows: DataFrame) -> DataFrame:
@@ -57,12 +59,13 @@ class DatedTable:
         """The table as stored, `date` first. Without `schema`, the columns of all its files."""
         reader = self.spark.read
         reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-        rows = reader.parquet(literal_path(self.path))
+        with quick_listing(self.spark):
+            rows = reader.parquet(literal_path(self.path))
         return rows.select("date", *(named(name) for name in rows.columns if name != "date"))
 
     def file_sizes(self) -> DataFrame:
         """Per `date`, from the stored files: `rows_written`, `files` and the fullest's rows."""
-        per_file = self.read("date DATE").groupBy("date", "_metadata.file_name").count()
+        per_file = self.read("date DATE").groupBy("date", FILE_NAME).count()
         return per_file.groupBy("date").agg(
             F.sum("count").alias("rows_written"),
             F.count("*").alias("files"),

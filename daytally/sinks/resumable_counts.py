@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.concurrency import for_each_date
+from daytally.concurrency import dates_where, for_each_date
 from daytally.frames import literal_frame
 from daytally.functions.dates import as_date
 from daytally.sinks.dated_table import DatedTable, spread_summary
-from daytally.storage import Folder, literal_path
+from daytally.storage import SUCCESS_MARKER, Folder, literal_path
+from daytally.tuning import quick_listing
 
 _SCHEMA = "date DATE, result BIGINT, attempt INT"
 _ATTEMPTS = "_attempts"
@@ -31,7 +32,7 @@ class ResumableCounts:
 
     def finished_dates(self) -> list[date]:
         begun = filter(None, (as_date(n.removeprefix("date=")) for n in self.folder.subfolders()))
-        return [day for day in begun if self.folder.exists(_marker(day))]
+        return dates_where(self.spark, lambda day: self.folder.exists(_marker(day)), begun)
 
     def begin_attempt(self) -> int:
         """Record that an attempt has started and return its number, counted from 1."""
@@ -52,9 +53,10 @@ class ResumableCounts:
         paths = [literal_path(self.folder / f"date={day}") for day in self.finished_dates()]
         if not paths:
             return literal_frame(self.spark, [], _SCHEMA)
-        rows = self.spark.read.schema(_SCHEMA).option("basePath", self.folder.path).parquet(*paths)
+        with quick_listing(self.spark):
+            rows = self.spark.read.load(paths, "parquet", _SCHEMA, basePath=self.folder.path)
         return rows.where(F.col("result").isNotNull()).select("date", "result", "attempt")
 
 
 def _marker(day: date) -> str:
-    return f"date={day}/_SUCCESS"
+    return f"date={day}/{SUCCESS_MARKER}"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from daytally.functions.csv_lines import COMMENT, line_value
-from daytally.functions.files import data_file_glob, lies_below, plain_name
-from daytally.storage import literal_path
+from daytally.functions.files import FILE_NAME, data_file_glob, lies_in, plain_name
+from daytally.storage import Folder, literal_path
 
 # A recursive lookup keeps Spark from taking a `key=value` subfolder for a partition, after which
 # it would read nothing else. The files of subfolders are then filtered out, unopened.
@@ -48,5 +48,5 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _by_file(lines: DataFrame, folder: str, value: Column) -> DataFrame:
-    own_files = lines.where(lies_below(F.col("_metadata.file_path"), folder))
-    return own_files.select(plain_name(F.col("_metadata.file_name")).alias("file_name"), value)
+    own_files = lines.where(lies_in(Folder(lines.sparkSession, folder).encoded_name))
+    return own_files.select(plain_name(F.col(FILE_NAME)).alias("file_name"), value)

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from daytally.concurrency import for_each_date
 from daytally.frames import literal_frame
 from daytally.functions.dates import as_date, require_date
-from daytally.functions.files import data_file_glob, folder_date
-from daytally.storage import Folder, literal_path
+from daytally.functions.files import FILE_NAME, FILE_TIME, data_file_glob, folder_date, plain_name
+from daytally.storage import Folder, listed_files, literal_path
+from daytally.tuning import quick_listing
 
 Dates = Iterable[str | date]
 
@@ -47,31 +48,39 @@ def read_dates(
     Dates without files are passed over; if that leaves none, `date` is the only column. With
     `merge_schema` the columns are those of all files, which costs one pass over the footers.
     """
-    rows = _read_stored(spark, _folders(spark, base, dates), merge_schema)
+    with quick_listing(spark):
+        rows = _read_stored(spark, _folders(spark, base, dates), merge_schema)
     if rows is None:
         return literal_frame(spark, [], "date DATE")
     if "date" in map(str.lower, rows.columns):
         raise ValueError(f"The files below {base} have a column 'date' of their own")
-    return rows.select(folder_date(F.col("_metadata.file_path")).alias("date"), "*")
+    return rows.select(folder_date().alias("date"), "*")
 
 
 def scan_footers(spark: SparkSession, base: str, dates: Dates | None, **options: str) -> DataFrame:
     """The rows of date folders without any column, so that only the files' footers are read."""
     reader = _reader(spark).schema(T.StructType()).options(**options)
-    return reader.parquet(*_folders(spark, base, dates))
+    with quick_listing(spark):
+        return reader.parquet(*_folders(spark, base, dates))
 
 
 def count_folder_rows(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
     """`date` and `result`, the number of rows, of every folder that has rows."""
-    # Grouping by file first parses a path once per file instead of once per row.
-    per_file = scan_footers(spark, base, dates).groupBy("_metadata.file_path").count()
-    day = folder_date(F.col("file_path")).alias("date")
-    return per_file.groupBy(day).agg(F.sum("count").alias("result"))
+    by_date = scan_footers(spark, base, dates).groupBy(folder_date().alias("date"))
+    return by_date.agg(F.count("*").alias("result"))
+
+
+def count_file_rows(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
+    """`date`, `file_id` (its name), `rows` and `uploaded_at` of every file that has rows."""
+    file = folder_date().alias("date"), FILE_NAME, F.col(FILE_TIME).alias("uploaded_at")
+    counts = scan_footers(spark, base, dates).groupBy(*file).agg(F.count("*").alias("rows"))
+    name = plain_name(F.col("file_name")).alias("file_id")
+    return counts.select("date", name, "rows", "uploaded_at")
 
 
 def first_file(spark: SparkSession, base: str, day: str | date) -> str:
     """The path of the folder's Parquet file with the lowest name. No file is opened."""
-    paths = scan_footers(spark, base, [day]).inputFiles()
+    paths = listed_files(scan_footers(spark, base, [day]))
     if not paths:
         raise FileNotFoundError(f"There is no Parquet file in {base}/{day}")
     return min(map(unquote, paths))

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from daytally.frames import literal_frame
 from daytally.functions.dates import require_date
-from daytally.functions.files import folder_and_name, folder_date, plain_name
+from daytally.functions.files import FILE_PATH, ROW_INDEX, folder_and_name, leading_date, plain_name
 from daytally.functions.status import status_and_result
 from daytally.sources.date_folders import Dates, count_folder_rows, scan_footers
-from daytally.storage import literal_path
+from daytally.storage import listed_files, literal_path
+from daytally.tuning import quick_listing
 
 # A valid file without rows is little more than its schema. A larger file that gives no row is
 # reported as unreadable without being fetched.
@@ -33,7 +34,24 @@ def files_without_rows(spark: SparkSession, base: str, dates: Dates | None = Non
 
     `error` tells why the file cannot be read, and is null for a valid file that is just empty.
     """
-    return _diagnose(*_probe(spark, base, dates))
+    suspects = _paths_without_rows(scan_footers(spark, base, dates, ignoreCorruptFiles="true"))
+    if not suspects:
+        return literal_frame(spark, [], "date DATE, file_name STRING, error STRING")
+    with quick_listing(spark):
+        contents = spark.read.load([literal_path(unquote(path)) for path in suspects], "binaryFile")
+    opened = contents.where(F.col("length") <= MAX_ROWLESS_BYTES).select(
+        _file(FILE_PATH), "length", _footer_error(F.col("content")).alias("error")
+    )
+    not_opened = F.when(F.col("length").isNull(), "no readable Parquet footer")
+    return (
+        _files(spark, suspects)
+        .join(opened, "file", "left")
+        .select(
+            leading_date("file").alias("date"),
+            plain_name(F.substring_index("file", "/", -1)).alias("file_name"),
+            F.coalesce("error", not_opened).alias("error"),
+        )
+    )
 
 
 def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
@@ -42,60 +60,33 @@ def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
     `result` is the number of rows of a folder that is ok; `error` names an unreadable file.
     """
     dates = {require_date(day) for day in dates}
-    listed, with_rows = _probe(spark, base, dates)
-    unreadable = _diagnose(listed, with_rows).where(F.col("error").isNotNull())
-    first_error = F.min(F.concat_ws(": ", "file_name", "error"))
-    errors = dict(unreadable.groupBy("date").agg(first_error).collect())
-
-    asked = literal_frame(spark, ((d, errors.get(d)) for d in dates), "date DATE, error STRING")
-    files = listed.select(folder_date(F.col("path")).alias("date"), "path")
-    counts = count_folder_rows(spark, base, dates - errors.keys())
-    folders = (
-        asked.unionByName(files, allowMissingColumns=True)
-        .unionByName(counts, allowMissingColumns=True)
-        .groupBy("date")
-        .agg(
-            F.sum("result").alias("rows"),
-            F.count("path").alias("files"),
-            F.min("error").alias("error"),
-        )
+    first_error = F.min(F.concat("file_name", F.lit(": "), "error"))
+    errors = dict(files_without_rows(spark, base, dates).groupBy("date").agg(first_error).collect())
+    folders = literal_frame(
+        spark,
+        ((day, day in errors, errors.get(day)) for day in dates),
+        "date DATE, has_rowless BOOLEAN, error STRING",
     )
-    outcome = status_and_result(F.col("rows"), F.col("files") > 0, F.col("error").isNotNull())
-    return folders.select("date", *outcome, "error")
+    counts = count_folder_rows(spark, base, [day for day in dates if not errors.get(day)])
+    outcome = status_and_result(F.col("result"), F.col("has_rowless"), F.col("error").isNotNull())
+    return folders.join(counts, "date", "left").select("date", *outcome, "error")
 
 
-def _probe(spark: SparkSession, base: str, dates: Dates | None) -> tuple[DataFrame, DataFrame]:
-    """All Parquet files of the folders (`file`, `path`), and those that give a row (`file`)."""
-    scan = scan_footers(spark, base, dates, ignoreCorruptFiles="true")
+def _paths_without_rows(scan: DataFrame) -> list[str]:
+    """The part of a scan's file listing that gives no row. Only paths leave the executors."""
     # Only the scan's own listing shows files of zero bytes: every reader passes them over.
-    paths = literal_frame(spark, zip(scan.inputFiles()), "path STRING")
-    listed = paths.withColumn("file", folder_and_name(F.col("path")))
-    return listed, scan.where(F.col("_metadata.row_index") == 0).select(_scanned_file())
-
-
-def _diagnose(listed: DataFrame, with_rows: DataFrame) -> DataFrame:
-    spark = listed.sparkSession
-    suspects = listed.join(with_rows, "file", "anti").select("file", "path").collect()
-    opened = (
-        spark.read.format("binaryFile")
-        .load([literal_path(unquote(suspect.path)) for suspect in suspects])
-        .where(F.col("length") <= MAX_ROWLESS_BYTES)
-        .select(_scanned_file(), "length", _footer_error(F.col("content")).alias("error"))
-    )
-    not_opened = F.when(F.col("length").isNull(), "no readable Parquet footer")
-    return (
-        literal_frame(spark, suspects, "file STRING, path STRING")
-        .join(opened, "file", "left")
-        .select(
-            folder_date(F.col("path")).alias("date"),
-            plain_name(F.substring_index("path", "/", -1)).alias("file_name"),
-            F.coalesce("error", not_opened).alias("error"),
-        )
-    )
+    listed = _files(scan.sparkSession, listed_files(scan))
+    with_rows = scan.where(F.col(ROW_INDEX) == 0).select(_file(FILE_PATH))
+    return [path for (path,) in listed.join(with_rows, "file", "anti").select("path").collect()]
+
+
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return literal_frame(spark, zip(paths), "path STRING").select(_file("path"), "path")
 
 
-def _scanned_file() -> Column:
-    return folder_and_name(F.col("_metadata.file_path")).alias("file")
+def _file(path: str) -> Column:
+    """What identifies a file. The start of its path is spelled in several ways."""
+    return folder_and_name(path).alias("file")
 
 
 def _footer_error(content: Column) -> Column:

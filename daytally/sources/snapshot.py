@@ -16,6 +16,15 @@ from daytally.functions.files import is_data_file
 from daytally.storage import literal_path
 
 _FILE_COLUMNS = ("file_id", "uploaded_at")
+# The two transaction tables have the sender's columns, so their schemas come from the files.
+_FIXED_SCHEMAS = {
+    "csv_lines": "file_name STRING, line_no BIGINT, line_text STRING, uploaded_at TIMESTAMP_NTZ",
+    "loose_files": "folder STRING, file_name STRING, raw_bytes BINARY, uploaded_at TIMESTAMP_NTZ",
+    "job_requests": (
+        "request_id BIGINT, requested_at TIMESTAMP_NTZ, job_name STRING, "
+        "bucket_arg STRING, date_arg STRING"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -41,10 +50,10 @@ class Snapshot:
 
     def transaction_files(self) -> DataFrame:
         """`date`, `file_id`, `rows` and `uploaded_at` of each first-delivered file with rows."""
-        return (
-            self._dated("tx_records")
-            .groupBy("date", "file_id")
-            .agg(F.count("*").alias("rows"), F.max("uploaded_at").alias("uploaded_at"))
+        # No key can be pruned from this first step, so a plan that uses it twice scans once.
+        parts = self._dated("tx_records").groupBy("date", *_FILE_COLUMNS).count()
+        return parts.groupBy("date", "file_id").agg(
+            F.sum("count").alias("rows"), F.max("uploaded_at").alias("uploaded_at")
         )
 
     def loose_files(self) -> DataFrame:
@@ -84,7 +93,8 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables, as stored."""
-        return self.spark.read.parquet(literal_path(f"{self.folder}/{name}.parquet"))
+        path = literal_path(f"{self.folder}/{name}.parquet")
+        return self.spark.read.load(path, "parquet", _FIXED_SCHEMAS.get(name))
 
     def _dated(self, name: str) -> DataFrame:
         return self.table(name).select(F.col("folder_date").alias("date"), "*").drop("folder_date")

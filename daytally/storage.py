@@ -12,9 +12,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER = "_SUCCESS"
 
 
 class Folder:
@@ -22,6 +23,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._hadoop_path = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -33,6 +35,11 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._hadoop_path(self / name)
 
+    @property
+    def encoded_name(self) -> str:
+        """The folder's own name, percent-encoded as in Spark's file metadata."""
+        return self._files.makeQualified(self._entry()).toUri().getRawPath().rsplit("/", 1)[-1]
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._entry(name))
@@ -41,8 +48,12 @@ class Folder:
         """The sorted names of the folders directly below this one."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._entry())
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        entries = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._entry()))
+        names = {path.rsplit("/", 1)[-1] for path in _as_texts(self._spark, entries)}
+        files = self._files.listFiles(self._entry(), False)
+        while files.hasNext():
+            names.discard(files.next().getPath().getName())
+        return sorted(names)
 
     def has_file(self, glob: str) -> bool:
         """Whether a file directly in this folder matches the pattern."""
@@ -97,6 +108,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared).temporary(f"daytally-{purpose}")
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """`scan.inputFiles()`, fast enough for a listing of a million files."""
+    return _as_texts(scan.sparkSession, scan._jdf.inputFiles())
+
+
 def literal_path(path: str) -> str:
     """Escape a path for `spark.read`, which takes brackets, braces and stars as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _as_texts(spark: SparkSession, array: object) -> list[str]:
+    """Fetch a Java array in one call. Iterating over it would take two calls per element."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -1,46 +1,24 @@
-"""The files of a bucket as streams of rows."""
+"""The date folders of a bucket as a stream of rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from daytally.functions.files import data_file_glob, folder_name, lies_below
-from daytally.sources.csv_files import load_typed_csv
-from daytally.storage import literal_path
+from daytally.functions.files import data_file_glob, folder_date, lies_in_date_folder_of
+from daytally.storage import Folder, literal_path
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_EVERY_FILE_ONCE = {
-    # By default Spark passes over files that were modified a week before the newest one it saw.
-    "maxFileAge": "36500d",
-    # Without this, Spark 4.1 reads a batch's files once more for each name like `a[1].csv` in it.
-    "recursiveFileLookup": "true",
-}
 
 
-def stream_typed_csv(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`file_name` and `field` of every line that arrives in a folder of CSV files."""
-    return load_typed_csv(_reader(spark, files_per_batch), folder)
-
-
-def stream_date_folders(
-    spark: SparkSession, base: str, schema: T.StructType, files_per_batch: int
-) -> DataFrame:
+def stream_date_folders(reader: DataStreamReader, base: str, schema: T.StructType) -> DataFrame:
     """The rows that arrive in new and existing date folders, with the folder's `date` in front.
 
     A file that cannot be read stops the stream rather than being left out of its results.
     """
-    reader = _reader(spark, files_per_batch).schema(schema)
     folders = f"{literal_path(base)}/{_DATE_GLOB}"
-    rows = reader.parquet(folders, pathGlobFilter=data_file_glob("parquet"))
-    path = F.col("_metadata.file_path")
-    day = folder_name(path).try_cast("date")
+    rows = reader.schema(schema).parquet(folders, pathGlobFilter=data_file_glob("parquet"))
     # Spark applies this to the listing: files in subfolders or in 2020-02-30 are never opened.
-    in_date_folder = lies_below(path, base, levels=2) & day.isNotNull()
-    return rows.where(in_date_folder).select(day.alias("date"), "*")
-
-
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_EVERY_FILE_ONCE)
+    in_date_folder = lies_in_date_folder_of(Folder(rows.sparkSession, base).encoded_name)
+    return rows.where(in_date_folder).select(folder_date().alias("date"), "*")

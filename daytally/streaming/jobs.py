@@ -17,10 +17,12 @@ from daytally.bucket import Bucket
 from daytally.functions.cells import named
 from daytally.functions.dates import start_of_hour
 from daytally.operators.counts import count_per_date, sum_column
-from daytally.schemas import LABEL, TRANSACTION_SCHEMA
+from daytally.operators.redelivery import with_usual_label
+from daytally.schemas import LABEL, REISSUED_LABEL, TRANSACTION_SCHEMA
 from daytally.sinks.dated_table import DatedTable, spread_summary
 from daytally.sinks.parquet import write_result, write_table
-from daytally.streaming.arrivals import stream_date_folders, stream_typed_csv
+from daytally.sources.csv_files import load_typed_csv
+from daytally.streaming.arrivals import stream_date_folders
 from daytally.streaming.runner import StreamSettings
 
 ROW_COUNTS_NAME = "live_row_counts"
@@ -34,14 +36,14 @@ def start_csv_sum(
     spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
     """Replace the bucket's one-row CSV total whenever files have arrived."""
-    values = stream_typed_csv(spark, bucket.csv_folder, settings.files_per_batch)
+    values = load_typed_csv(settings.reader(spark), bucket.csv_folder)
     total = sum_column(values, "field")
 
     def store(batch: DataFrame, _: int) -> None:
         write_result(batch, bucket.csv_total)
 
     writer = total.writeStream.outputMode("complete").foreachBatch(store)
-    return settings.start(spark, writer, _checkpoint(bucket, "csv_sum"))
+    return settings.start(writer, _checkpoint(bucket, "csv_sum"))
 
 
 def start_row_counts(
@@ -54,7 +56,7 @@ def start_row_counts(
         DatedTable(spark, bucket.output(ROW_COUNTS_NAME)).replace_dates(spread_summary(changed))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store)
-    return settings.start(spark, writer, _checkpoint(bucket, ROW_COUNTS_NAME))
+    return settings.start(writer, _checkpoint(bucket, ROW_COUNTS_NAME))
 
 
 def start_hourly_label_counts(
@@ -73,7 +75,7 @@ def start_hourly_label_counts(
             batch.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return settings.start(spark, writer, _checkpoint(bucket, LABEL_COUNTS_NAME))
+    return settings.start(writer, _checkpoint(bucket, LABEL_COUNTS_NAME))
 
 
 def start_ingest(
@@ -89,7 +91,7 @@ def start_ingest(
     rows = _transactions(spark, bucket, settings, schema)
     writer = rows.writeStream.format("parquet").partitionBy("date")
     writer = writer.option("path", bucket.output(TRANSACTIONS_NAME))
-    return settings.start(spark, writer, _checkpoint(bucket, TRANSACTIONS_NAME))
+    return settings.start(writer, _checkpoint(bucket, TRANSACTIONS_NAME))
 
 
 def read_ingested(
@@ -116,7 +118,12 @@ def _transactions(
     settings: StreamSettings,
     schema: T.StructType = TRANSACTION_SCHEMA,
 ) -> DataFrame:
-    return stream_date_folders(spark, bucket.date_folders, schema, settings.files_per_batch)
+    """The arriving rows under `schema`, whichever of its two names a file has for the label."""
+    reader = settings.reader(spark)
+    if LABEL not in schema.names or REISSUED_LABEL in schema.names:
+        return stream_date_folders(reader, bucket.date_folders, schema)
+    either = T.StructType([*schema, T.StructField(REISSUED_LABEL, schema[LABEL].dataType)])
+    return with_usual_label(stream_date_folders(reader, bucket.date_folders, either))
 
 
 def _checkpoint(bucket: Bucket, stream: str) -> str:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-import threading
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+from daytally.tuning import quick_listing, session_with
+
+_EVERY_FILE_ONCE = {
+    # By default Spark passes over files that were modified a week before the newest one it saw.
+    "maxFileAge": "36500d",
+    # Without this, Spark 4.1 reads a batch's files once more for each name like `a[1].csv` in it.
+    "recursiveFileLookup": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -24,17 +29,14 @@ class StreamSettings:
     files_per_batch: int = 10_000
     state_partitions: int = 4
 
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str
-    ) -> StreamingQuery:
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader of arriving files. Its stream runs in a copy of the session."""
+        with quick_listing(spark):
+            session = session_with(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
+        reader = session.readStream.options(**_EVERY_FILE_ONCE)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+
+    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a stream, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint)
-        # A stream copies the session's settings when it starts, so they can be put back at once.
-        with _starting:
-            usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-            spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-            try:
-                return writer.start()
-            finally:
-                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)

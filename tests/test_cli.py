@@ -7,7 +7,17 @@ import pytest
 from daytally.cli import main
 from daytally.jobs.inspection import INSPECTIONS
 from daytally.streaming.jobs import STREAMS
-from tests.support import CUT_OFF_UPLOAD, FEB_18, JAN_19, LATER_EXPORT, bag, transactions
+from tests.support import (
+    CUT_OFF_UPLOAD,
+    FEB_18,
+    JAN_19,
+    LATER_EXPORT,
+    MAR_19,
+    LocalBucket,
+    bag,
+    transaction,
+    transactions,
+)
 
 
 @pytest.fixture
@@ -25,6 +35,8 @@ def run(spark, bucket):
         ("csv-quarantine", "csv_quarantine"),
         ("row-count --date 2020-01-19", "2020-01-19_row_count.parquet"),
         ("backfill", "2020-02-18_row_count.parquet"),
+        ("refresh", "2020-02-18_row_count.parquet"),
+        ("row-count --date 2020-01-19 --write-once", "2020-01-19_row_count.parquet"),
         ("count-all", "row_counts"),
         ("count-all --resumable", "row_counts_resumable"),
         ("sample-file --date 2020-01-19 --cell-width 20", "sample_data.parquet"),
@@ -55,6 +67,7 @@ def test_export_stores_its_rows_where_it_is_told(spark, run, tmp_path, command,
     "command",
     [
         "empty-check",
+        "baseline --first-scored 2020-02-01",
         "preview --date 2020-02-18 --label fraud_tx",
         *(f"inspect {name}" for name in INSPECTIONS),
         *(f"stream {name}" for name in STREAMS),
@@ -70,6 +83,14 @@ def test_a_table_is_printed_and_can_be_saved(spark, run, tmp_path, capsys):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(0, 3), (1, 2)])
 
 
+@pytest.mark.parametrize("day, diff", [(JAN_19, (3, 2, 1, 2, 1, 1)), (MAR_19, (0, 2, 0, 0, 2, 1))])
+def test_a_waiting_redelivery_is_compared_with_its_date(spark, run, bucket, tmp_path, day, diff):
+    rows = [transaction(0, fraud_tx=0), transaction(1, fraud_tx=1)]
+    LocalBucket(bucket.location, "waiting").put_rows(day, "a.parquet", rows, LATER_EXPORT)
+    assert run("diff --reissued-prefix waiting", "--save", tmp_path / "out") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(day, *diff)])
+
+
 def test_a_failed_date_gives_exit_code_1_after_the_other_is_published(run, bucket, caplog):
     bucket.put_bytes(JAN_19, "b.parquet", CUT_OFF_UPLOAD)
     assert run("row-count --date 2020-01-19 2020-02-18") == 1

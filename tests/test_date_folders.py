@@ -10,6 +10,7 @@ from daytally.functions.dates import as_date, exact_date, require_date
 from daytally.operators.columns import mark_shared_columns
 from daytally.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from daytally.sources import date_folders
+from daytally.sources.folder_health import files_without_rows
 from tests.support import CUT_OFF_UPLOAD, FEB_18, JAN_19, LATER_EXPORT, MAR_19, bag, transaction
 
 NOT_DATES = (
@@ -92,6 +93,15 @@ def test_a_plain_subfolder_is_ignored_and_a_partition_folder_is_an_error(spark,
         read(spark, bucket.date_folders).collect()
 
 
+def test_files_are_counted_under_their_plain_names(spark, bucket):
+    names = ["a.parquet", "b c+%20[1].parquet", "часть\u00a0🛒.parquet", "k=v#?.parquet"]
+    for rows, name in enumerate(names, start=1):
+        bucket.put_rows(JAN_19, name, [transaction()] * rows)
+    files = date_folders.count_file_rows(spark, bucket.date_folders).drop("uploaded_at")
+    assert bag(files) == bag((JAN_19, name, rows) for rows, name in enumerate(names, start=1))
+    assert files_without_rows(spark, bucket.date_folders).collect() == []
+
+
 def test_a_stored_date_column_is_not_silently_replaced(spark, bucket):
     bucket.put_rows(JAN_19, "a.parquet", [{"Date": "x"}], pa.schema({"Date": pa.string()}))
     with pytest.raises(ValueError, match="of their own"):

@@ -20,10 +20,12 @@ SCANS = {
     "file_inventory": ["folder_date file_id uploaded_at"],
     "hourly_row_count_runs": ["folder_date uploaded_at"],
     "published_row_counts": ["folder_date uploaded_at"],
-    "hourly_csv_sum_runs": ["file_name line_text uploaded_at"],
+    "hourly_csv_sum_runs": ["file_name line_text uploaded_at", "file_name uploaded_at"],
     "csv_file_totals": ["file_name line_text"],
     "approx_frequent_terminals": ["terminal_id"],
-    "column_top_values": ["customer_id terminal_id tx_amount tx_channel tx_memo tx_fraud"],
+    "column_top_values": "customer_id terminal_id tx_amount tx_channel tx_memo tx_fraud".split(),
+    "repeated_transaction_check": ["transaction_id folder_date"],
+    "arrival_delay_check": ["folder_date uploaded_at"],
 }
 
 
@@ -52,9 +54,9 @@ def test_report_stays_in_the_jvm_pairs_no_rows_and_scans_narrowly(plan_of, name)
         assert scanned_columns(plan, "tx_records|csv_lines") == SCANS[name]
 
 
-@pytest.mark.parametrize("name", ["sample_per_label", "column_top_values"])
-def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan_of, name):
-    assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(name))
+def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of("sample_per_label"))
+    assert plan_of("column_top_values").count("TakeOrderedAndProject(limit=5") == 6
 
 
 @pytest.mark.parametrize(

@@ -22,6 +22,7 @@ def test_only_reports_with_open_results_lack_sql():
         "approx_frequent_terminals",
         "approx_distinct_per_date",
         "fraud_label_model",
+        "fraud_model_quality",
         "random_sample_export",
         "capped_file_write",
     }

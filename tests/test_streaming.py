@@ -17,7 +17,9 @@ from tests.support import (
     CUT_OFF_UPLOAD,
     FEB_18,
     JAN_19,
+    LATER_EXPORT,
     MAR_19,
+    LocalBucket,
     bag,
     file_versions,
     transaction,
@@ -129,6 +131,21 @@ def test_ingest_survives_a_failed_batch_and_an_idle_start(spark, bucket):
     assert file_versions(bucket.output(jobs.TRANSACTIONS_NAME)) == before
 
 
+def test_the_label_is_taken_in_under_either_of_its_names(spark, bucket):
+    bucket.put_rows(JAN_19, "a.parquet", [transaction(tx_fraud=0)])
+    bucket.put_rows(FEB_18, "a.parquet", [transaction(fraud_tx=1)], LATER_EXPORT)
+    jobs.start_ingest(spark, bucket).awaitTermination()
+    labels = jobs.read_ingested(spark, bucket).select("date", "tx_fraud")
+    assert bag(labels) == bag([(JAN_19, 0), (FEB_18, 1)])
+
+
+def test_date_folders_may_lie_below_any_name(spark, tmp_path):
+    bucket = LocalBucket(str(tmp_path), dates_prefix="выгрузка [2] 5%")
+    bucket.put_rows(JAN_19, "часть 1+%.parquet", transactions(2))
+    jobs.start_row_counts(spark, bucket).awaitTermination()
+    assert bag(stored_counts(spark, bucket)) == bag([(JAN_19, 2)])
+
+
 def test_a_file_that_no_batch_committed_is_not_part_of_the_ingested_table(spark, bucket):
     upload = bucket.put_rows(JAN_19, "a.parquet", transactions(2))
     jobs.start_ingest(spark, bucket).awaitTermination()
