@@ -31,27 +31,17 @@ def lies_in(encoded_name: str) -> Column:
 
 def lies_in_date_folder_of(encoded_name: str) -> Column:
     """Whether the row's file lies directly in a date folder whose parent has this name."""
-    return _folder_ends_with(f"/{encoded_name}/", DATE_WIDTH) & _trailing_date().isNotNull()
+    return _folder_ends_with(f"/{encoded_name}/", DATE_WIDTH) & folder_date().isNotNull()
 
 
 def folder_date() -> Column:
-    """The date of the folder that holds the row's file.
-
-    Given a `key=value` folder inside a date folder, Spark reads only that and passes over the
-    files of all date folders. Failing on such a file keeps that from going unnoticed.
-    """
-    failure = F.raise_error(F.concat(FILE_PATH, F.lit(" does not lie directly in a date folder")))
-    return F.coalesce(F.when(_folder_ends_with("/", DATE_WIDTH), _trailing_date()), failure)
-
-
-def folder_and_name(path: Column | str) -> Column:
-    """The last two parts of a path."""
-    return F.substring_index(path, "/", -2)
+    """The date of the folder that holds the row's file. Spark prunes files by a filter on it."""
+    return _folder_bytes(DATE_WIDTH).cast("string").try_cast("date")
 
 
-def leading_date(text: Column | str) -> Column:
-    """The date with which a name is known to begin."""
-    return F.substring(text, 1, DATE_WIDTH).cast("date")
+def parent_date(path: Column | str) -> Column:
+    """The date with which the name of a path's last folder begins."""
+    return F.substring(F.substring_index(path, "/", -2), 1, DATE_WIDTH).cast("date")
 
 
 def plain_name(encoded: Column) -> Column:
@@ -60,10 +50,6 @@ def plain_name(encoded: Column) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _trailing_date() -> Column:
-    return _folder_bytes(DATE_WIDTH).cast("string").try_cast("date")
-
-
 def _folder_ends_with(text: str, skip: int = 0) -> Column:
     return _folder_bytes(len(text.encode()), skip) == F.lit(text.encode())
 

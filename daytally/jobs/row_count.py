@@ -18,7 +18,7 @@ from daytally.operators.checks import audit_results
 from daytally.operators.runs import row_count_requests
 from daytally.sinks.daily_results import DailyResults
 from daytally.sinks.parquet import read_result
-from daytally.sources.date_folders import Dates, list_dates
+from daytally.sources.date_folders import Dates, PartitionedFolder, list_dates
 from daytally.sources.folder_health import folder_status
 
 log = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ def _isolated_status(spark: SparkSession, bucket: Bucket, dates: list[date]) ->
     """
     try:
         return sorted(folder_status(spark, bucket.date_folders, dates).collect())
-    except (PySparkException, Py4JJavaError) as failure:
+    except (PySparkException, Py4JJavaError, PartitionedFolder) as failure:
         if len(dates) <= 1:
             return [Row(date=day, status=ERROR, result=None, error=str(failure)) for day in dates]
     halves = dates[: len(dates) // 2], dates[len(dates) // 2 :]

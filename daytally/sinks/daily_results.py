@@ -14,7 +14,7 @@ from daytally.bucket import ROW_COUNT_SUFFIX
 from daytally.concurrency import dates_where, for_each_date
 from daytally.frames import literal_frame
 from daytally.functions.dates import as_date
-from daytally.functions.files import FILE_PATH, folder_and_name, leading_date
+from daytally.functions.files import FILE_PATH, parent_date
 from daytally.schemas import DATED_RESULT_SCHEMA, RESULT_SCHEMA
 from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.parquet import write_table
@@ -49,7 +49,7 @@ class DailyResults:
         paths = [literal_path(self.path(day)) for day in wanted]
         with quick_listing(self._spark):
             rows = self._spark.read.schema(RESULT_SCHEMA).parquet(*paths)
-        counts = rows.select(leading_date(folder_and_name(FILE_PATH)).alias("date"), "result")
+        counts = rows.select(parent_date(FILE_PATH).alias("date"), "result")
         return literal_frame(self._spark, zip(wanted), "date DATE").join(counts, "date", "left")
 
     def publish(self, counts: DataFrame) -> None:

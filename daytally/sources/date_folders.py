@@ -6,6 +6,7 @@ folders are handed to it, and the date is taken from each file's path.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 from datetime import date
 from urllib.parse import unquote
@@ -20,10 +21,21 @@ from daytally.frames import literal_frame
 from daytally.functions.dates import as_date, require_date
 from daytally.functions.files import FILE_NAME, FILE_TIME, data_file_glob, folder_date, plain_name
 from daytally.storage import Folder, listed_files, literal_path
-from daytally.tuning import quick_listing
+from daytally.tuning import quick_listing, session_with
 
 Dates = Iterable[str | date]
 
+# Reading a footer costs the same for a file of any size. With these settings a task takes up to 64
+# whole files, where the usual ones would start a task for every 128 MB that nobody reads.
+FOOTER_TASKS = {
+    "spark.sql.files.openCostInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "64g",
+}
+
+
+class PartitionedFolder(ValueError):
+    """A date folder has `key=value` subfolders, for which Spark would pass over all other files."""
+
 
 def list_dates(spark: SparkSession, base: str, among: Dates | None = None) -> list[date]:
     """The dates that have a folder below `base`, in order; only those in `among` if given."""
@@ -59,9 +71,10 @@ def read_dates(
 
 def scan_footers(spark: SparkSession, base: str, dates: Dates | None, **options: str) -> DataFrame:
     """The rows of date folders without any column, so that only the files' footers are read."""
-    reader = _reader(spark).schema(T.StructType()).options(**options)
     with quick_listing(spark):
-        return reader.parquet(*_folders(spark, base, dates))
+        session = session_with(spark, FOOTER_TASKS)
+    reader = session.read.schema(T.StructType()).options(**options)
+    return _load(reader, _folders(spark, base, dates))
 
 
 def count_folder_rows(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
@@ -107,14 +120,18 @@ def _folders(spark: SparkSession, base: str, dates: Dates | None) -> list[str]:
     return [literal_path(f"{base}/{day}") for day in list_dates(spark, base, dates)]
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("pathGlobFilter", data_file_glob("parquet"))
+def _load(reader: DataFrameReader, folders: list[str]) -> DataFrame:
+    rows = reader.parquet(*folders, pathGlobFilter=data_file_glob("parquet"))
+    for parent in {posixpath.dirname(path) for path in listed_files(rows)}:
+        if as_date(posixpath.basename(parent)) is None:
+            raise PartitionedFolder(f"A file in {parent} does not lie directly in a date folder")
+    return rows
 
 
 def _read_stored(spark: SparkSession, folders: list[str], merge_schema: bool) -> DataFrame | None:
     """The rows of the folders, or None if they hold no file to take a schema from."""
     try:
-        return _reader(spark).parquet(*folders, mergeSchema=merge_schema)
+        return _load(spark.read.option("mergeSchema", merge_schema), folders)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None

@@ -1,14 +1,15 @@
 """Tell readable, empty, missing and broken date folders apart, for all dates at once.
 
-One broken upload fails any scan that includes it, and a scan that skips broken files can give a
-count that is too low without saying so. So a skipping scan only finds the files that give no
-row, a look at their footers tells broken from merely empty ones, and the counts come from a
-strict scan of the folders without broken files. The number of Spark jobs does not depend on the
-number of dates or files.
+One broken upload fails any scan that includes it, and a scan that skips broken files gives a
+count that is too low without saying so. So the counts of a skipping scan are set against its own
+file listing, and a look at the footers of the files that gave no row tells broken ones from
+merely empty ones. The number of Spark jobs does not depend on the number of dates or files.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daytally.frames import literal_frame
 from daytally.functions.dates import require_date
-from daytally.functions.files import FILE_PATH, ROW_INDEX, folder_and_name, leading_date, plain_name
+from daytally.functions.files import FILE_NAME, folder_date, parent_date, plain_name
 from daytally.functions.status import status_and_result
 from daytally.sources.date_folders import Dates, count_folder_rows, scan_footers
 from daytally.storage import listed_files, literal_path
@@ -28,30 +29,24 @@ from daytally.tuning import quick_listing
 # reported as unreadable without being fetched.
 MAX_ROWLESS_BYTES = 16 * 1024 * 1024
 
+_FILE = ["date", "file_name"]
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """What a skipping scan found. `in_pieces` are the dates with a file that tasks had to share."""
+
+    rows: dict[date, int]
+    in_pieces: set[date]
+    paths_without_rows: list[str]
+
 
 def files_without_rows(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
     """`date`, `file_name` and `error` of each Parquet file that gives no row.
 
     `error` tells why the file cannot be read, and is null for a valid file that is just empty.
     """
-    suspects = _paths_without_rows(scan_footers(spark, base, dates, ignoreCorruptFiles="true"))
-    if not suspects:
-        return literal_frame(spark, [], "date DATE, file_name STRING, error STRING")
-    with quick_listing(spark):
-        contents = spark.read.load([literal_path(unquote(path)) for path in suspects], "binaryFile")
-    opened = contents.where(F.col("length") <= MAX_ROWLESS_BYTES).select(
-        _file(FILE_PATH), "length", _footer_error(F.col("content")).alias("error")
-    )
-    not_opened = F.when(F.col("length").isNull(), "no readable Parquet footer")
-    return (
-        _files(spark, suspects)
-        .join(opened, "file", "left")
-        .select(
-            leading_date("file").alias("date"),
-            plain_name(F.substring_index("file", "/", -1)).alias("file_name"),
-            F.coalesce("error", not_opened).alias("error"),
-        )
-    )
+    return _diagnose(spark, _tally(spark, base, dates).paths_without_rows)
 
 
 def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
@@ -60,33 +55,67 @@ def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
     `result` is the number of rows of a folder that is ok; `error` names an unreadable file.
     """
     dates = {require_date(day) for day in dates}
+    tally = _tally(spark, base, dates)
     first_error = F.min(F.concat("file_name", F.lit(": "), "error"))
-    errors = dict(files_without_rows(spark, base, dates).groupBy("date").agg(first_error).collect())
+    diagnosed = _diagnose(spark, tally.paths_without_rows)
+    errors = dict(diagnosed.groupBy("date").agg(first_error).collect())
+
+    # A file that one task reads is counted whole or not at all. Of a larger one, a passing fault
+    # could have skipped a piece unnoticed, so its date is counted again without skipping.
+    unsure = [day for day in tally.in_pieces if not errors.get(day)]
+    rows = tally.rows | dict(count_folder_rows(spark, base, unsure).collect() if unsure else [])
+
     folders = literal_frame(
         spark,
-        ((day, day in errors, errors.get(day)) for day in dates),
-        "date DATE, has_rowless BOOLEAN, error STRING",
+        ((day, rows.get(day), day in errors, errors.get(day)) for day in dates),
+        "date DATE, rows BIGINT, has_rowless BOOLEAN, error STRING",
     )
-    counts = count_folder_rows(spark, base, [day for day in dates if not errors.get(day)])
-    outcome = status_and_result(F.col("result"), F.col("has_rowless"), F.col("error").isNotNull())
-    return folders.join(counts, "date", "left").select("date", *outcome, "error")
+    outcome = status_and_result(F.col("rows"), F.col("has_rowless"), F.col("error").isNotNull())
+    return folders.select("date", *outcome, "error")
 
 
-def _paths_without_rows(scan: DataFrame) -> list[str]:
-    """The part of a scan's file listing that gives no row. Only paths leave the executors."""
+def _tally(spark: SparkSession, base: str, dates: Dates | None) -> _Tally:
+    scan = scan_footers(spark, base, dates, ignoreCorruptFiles="true")
+    is_piece = F.expr("_metadata.file_block_length < _metadata.file_size AS is_piece")
     # Only the scan's own listing shows files of zero bytes: every reader passes them over.
-    listed = _files(scan.sparkSession, listed_files(scan))
-    with_rows = scan.where(F.col(ROW_INDEX) == 0).select(_file(FILE_PATH))
-    return [path for (path,) in listed.join(with_rows, "file", "anti").select("path").collect()]
+    files = (
+        scan.select(folder_date().alias("date"), FILE_NAME, is_piece)
+        .unionByName(_files(spark, listed_files(scan)), allowMissingColumns=True)
+        .groupBy(*_FILE)
+        .agg(F.count("is_piece").alias("rows"), F.bool_or("is_piece").alias("in_pieces"))
+    )
+    # One row per date comes back, and the names of the files that have to be opened next.
+    found = (
+        files.groupBy("date", F.expr("if(rows = 0, file_name, NULL) AS suspect"))
+        .agg(F.sum("rows").alias("rows"), F.bool_or("in_pieces").alias("in_pieces"))
+        .collect()
+    )
+    return _Tally(
+        {row.date: row.rows for row in found if row.rows},
+        {row.date for row in found if row.in_pieces},
+        [f"{base}/{row.date}/{unquote(row.suspect)}" for row in found if row.suspect],
+    )
 
 
-def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return literal_frame(spark, zip(paths), "path STRING").select(_file("path"), "path")
+def _diagnose(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return literal_frame(spark, [], "date DATE, file_name STRING, error STRING")
+    with quick_listing(spark):
+        contents = spark.read.load([literal_path(path) for path in paths], "binaryFile")
+    opened = contents.where(F.col("length") <= MAX_ROWLESS_BYTES).select(
+        folder_date().alias("date"),
+        plain_name(F.col(FILE_NAME)).alias("file_name"),
+        "length",
+        _footer_error(F.col("content")).alias("error"),
+    )
+    error = F.expr("if(length IS NULL, 'no readable Parquet footer', error) AS error")
+    return _files(spark, paths).join(opened, _FILE, "left").select(*_FILE, error)
 
 
-def _file(path: str) -> Column:
-    """What identifies a file. The start of its path is spelled in several ways."""
-    return folder_and_name(path).alias("file")
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return literal_frame(spark, zip(paths), "path STRING").select(
+        parent_date("path").alias("date"), F.substring_index("path", "/", -1).alias("file_name")
+    )
 
 
 def _footer_error(content: Column) -> Column:

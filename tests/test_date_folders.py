@@ -90,7 +90,7 @@ def test_a_plain_subfolder_is_ignored_and_a_partition_folder_is_an_error(spark,
     assert bag(read(spark, bucket.date_folders).select("date")) == bag([(JAN_19,)])
     bucket.put_rows(JAN_19, "shop=1/a.parquet", [transaction()])
     with pytest.raises(Exception, match="does not lie directly in a date folder|CONFLICTING"):
-        read(spark, bucket.date_folders).collect()
+        read(spark, bucket.date_folders)
 
 
 def test_files_are_counted_under_their_plain_names(spark, bucket):

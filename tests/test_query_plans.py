@@ -5,8 +5,8 @@ import re
 import pytest
 
 from daytally.plans import catalog
-from daytally.sources.date_folders import count_folder_rows
-from tests.support import JAN_19, setting, transactions
+from daytally.sources.date_folders import count_folder_rows, read_dates
+from tests.support import CUT_OFF_UPLOAD, FEB_18, JAN_19, setting, transactions
 
 # The columns that each scan of a large table reads, in a report's final plan.
 SCANS = {
@@ -71,3 +71,9 @@ def test_counting_folders_reads_no_column(spark, bucket):
     bucket.put_rows(JAN_19, "a.parquet", transactions(3))
     plan = final_plan(count_folder_rows(spark, bucket.date_folders))
     assert scanned_columns(plan, "parquet") == [""]
+
+
+def test_a_filter_on_the_date_keeps_other_folders_unopened(spark, bucket):
+    bucket.put_rows(JAN_19, "a.parquet", transactions(3))
+    bucket.put_bytes(FEB_18, "a.parquet", CUT_OFF_UPLOAD)
+    assert len(read_dates(spark, bucket.date_folders).where("date < '2020-02-01'").collect()) == 3
