@@ -20,6 +20,7 @@ from daytally.operators.samples import SAMPLE_SIZE
 from daytally.plans import catalog
 from daytally.schemas import LABEL
 from daytally.sinks.parquet import write_table
+from daytally.sources.date_folders import Dates
 from daytally.sources.object_store import ObjectStore
 from daytally.streaming.jobs import STREAMS
 from daytally.streaming.runner import StreamSettings
@@ -71,12 +72,14 @@ def _row_count(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the row counts of the date folders that have no result yet."""
-    return row_count.require_success(row_count.count_unpublished_dates(spark, _bucket(spark, args)))
+    outcomes = row_count.count_unpublished_dates(spark, _bucket(spark, args))
+    return row_count.require_readable(outcomes)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the row counts that late or redelivered files have changed, and no others."""
-    return row_count.refresh_published(spark, _bucket(spark, args), args.date)
+    findings = row_count.refresh_published(spark, _bucket(spark, args), args.date)
+    return row_count.require_readable(findings)
 
 
 def _empty_check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -148,7 +151,7 @@ def _baseline(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on the files that lie in a bucket now."""
-    return INSPECTIONS[args.name](spark, _bucket(spark, args), args.date)
+    return INSPECTIONS[args.name](spark, _bucket(spark, args), _dates(spark, args))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -180,8 +183,14 @@ def _bucket(spark: SparkSession, args: Namespace) -> Bucket:
     return bucket
 
 
+def _dates(spark: SparkSession, args: Namespace) -> Dates | None:
+    if args.skip_broken:
+        return row_count.readable_dates(spark, _bucket(spark, args), args.date)
+    return args.date
+
+
 def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_transactions(spark, _bucket(spark, args), args.date)
+    return read_transactions(spark, _bucket(spark, args), _dates(spark, args))
 
 
 def _option(*flags: str, **settings: object) -> ArgumentParser:
@@ -202,7 +211,9 @@ def _parser() -> ArgumentParser:
     several = {"nargs": "+", "action": "extend", "metavar": "YYYY-MM-DD"}
     one_date = _option("--date", required=True, metavar="YYYY-MM-DD")
     dates = _option("--date", required=True, **several)
-    folders = (*bucket, _option("--date", help="default: all date folders", **several))
+    some_dates = _option("--date", help="default: all date folders", **several)
+    skip_broken = _option("--skip-broken", action="store_true", help="leave out unreadable dates")
+    folders = (*bucket, some_dates, skip_broken)
     snapshot = _option("--snapshot", required=True, help="folder of the snapshot's tables")
     output = _option("--output", required=True, help="folder to write to")
     size = _option("--size", type=int, default=SAMPLE_SIZE, help="rows in the sample")
@@ -242,7 +253,7 @@ def _parser() -> ArgumentParser:
     write_once = _option("--write-once", action="store_true", help="never replace a result")
     add("row-count", _row_count, *bucket, dates, write_once, *table)
     add("backfill", _backfill, *bucket, *table)
-    add("refresh", _refresh, *folders, *table)
+    add("refresh", _refresh, *bucket, some_dates, *table)
     add("empty-check", _empty_check, *bucket, *table)
     resumable = _option("--resumable", action="store_true", help="keep dates that are finished")
     add("count-all", _count_all, *bucket, resumable, *table)
@@ -255,7 +266,7 @@ def _parser() -> ArgumentParser:
     add("load", _load, *folders, output)
     add("date-check", _date_check, *folders, output, *table)
     reissued = _option("--reissued-prefix", required=True, help="where the new date folders lie")
-    add("diff", _diff, *folders, reissued, *table)
+    add("diff", _diff, *bucket, some_dates, reissued, *table)
     first_scored = _option("--first-scored", required=True, metavar="YYYY-MM-DD")
     add("baseline", _baseline, *folders, first_scored, *table)
     add("inspect", _inspect, _option("name", choices=INSPECTIONS), *folders, *table)

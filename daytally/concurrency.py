@@ -19,9 +19,11 @@ def for_each_date(
     spark: SparkSession, step: Callable[[date], Result], dates: Iterable[date]
 ) -> dict[date, Result]:
     """Run `step` for every date. A failure is raised only after all other dates had their turn."""
-    with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
-        # Wrapped once per date, so that each gets its own copy of the caller's job group.
-        runs = {day: pool.submit(inheritable_thread_target(spark)(step), day) for day in dates}
+    dates = list(dates)
+    # Each thread needs its own copy of the caller's job group and scheduler pool.
+    inherit = [inheritable_thread_target(spark)(lambda: None) for _ in dates[:DATES_AT_ONCE]]
+    with ThreadPoolExecutor(DATES_AT_ONCE, initializer=lambda: inherit.pop()()) as pool:
+        runs = {day: pool.submit(step, day) for day in dates}
     return {day: run.result() for day, run in runs.items()}
 
 

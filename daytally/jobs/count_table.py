@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.bucket import Bucket
+from daytally.frames import pinned
 from daytally.schemas import DATED_RESULT_SCHEMA
 from daytally.sinks.dated_table import DatedTable, spread_summary
 from daytally.sinks.resumable_counts import ResumableCounts
@@ -22,7 +23,9 @@ DATES_PER_STEP = 100
 def count_all_dates(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Count every date folder in one scan, replace the table of counts and return it."""
     table = DatedTable(spark, bucket.output(TABLE_NAME))
-    table.replace_all(spread_summary(count_folder_rows(spark, bucket.date_folders)))
+    # Counted before the table is touched, so that a broken file leaves the earlier counts.
+    counts = pinned(count_folder_rows(spark, bucket.date_folders))
+    table.replace_all(spread_summary(counts))
     log.info("Stored the row counts of %s in %s", bucket.date_folders, table.path)
     return table.read(DATED_RESULT_SCHEMA)
 

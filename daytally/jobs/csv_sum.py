@@ -11,8 +11,9 @@ from daytally.functions.files import data_file_glob
 from daytally.operators.counts import sum_column
 from daytally.operators.csv_totals import bad_lines
 from daytally.sinks.parquet import write_extract, write_result
-from daytally.sources.csv_files import read_csv_lines, read_typed_csv
+from daytally.sources.csv_files import CSV_TASKS, read_csv_lines, read_typed_csv
 from daytally.storage import Folder
+from daytally.tuning import defaults
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,8 @@ def sum_csv(spark: SparkSession, bucket: Bucket) -> DataFrame:
     if not Folder(spark, bucket.csv_folder).has_file(data_file_glob("csv")):
         raise FileNotFoundError(f"No file matches {bucket.csv_folder}/*.csv")
     values = read_typed_csv(spark, bucket.csv_folder)
-    stored = write_result(sum_column(values, "field"), bucket.csv_total)
+    with defaults(spark, CSV_TASKS):
+        stored = write_result(sum_column(values, "field"), bucket.csv_total)
     log.info("Stored the sum of %s/*.csv in %s", bucket.csv_folder, bucket.csv_total)
     return stored
 
@@ -32,6 +34,7 @@ def sum_csv(spark: SparkSession, bucket: Bucket) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, bucket: Bucket) -> DataFrame:
     """Replace the quarantine with the lines that are not just one integer, and return it."""
     path = bucket.output(QUARANTINE_NAME)
-    stored = write_extract(bad_lines(read_csv_lines(spark, bucket.csv_folder)), path)
+    with defaults(spark, CSV_TASKS):
+        stored = write_extract(bad_lines(read_csv_lines(spark, bucket.csv_folder)), path)
     log.info("Stored the bad lines of %s/*.csv in %s", bucket.csv_folder, path)
     return stored

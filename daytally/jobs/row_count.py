@@ -76,14 +76,14 @@ def audit_published(spark: SparkSession, bucket: Bucket, dates: Dates | None = N
 
 
 def refresh_published(spark: SparkSession, bucket: Bucket, dates: Dates | None = None) -> DataFrame:
-    """Publish the counts that `audit_published` finds outdated or absent, and return its findings.
+    """Publish the counts that `audit_published` finds outdated or absent.
 
     Results that are still right are not written again, so their readers are not disturbed.
+    Returns the findings for all other dates.
     """
-    audit = audit_published(spark, bucket, dates)
-    due = pinned(_having(audit, *SUCCESSFUL).where(F.col("verdict") != "current"))
-    DailyResults(spark, bucket.output_folder).publish(due)
-    return due
+    findings = pinned(audit_published(spark, bucket, dates).where(F.col("verdict") != "current"))
+    DailyResults(spark, bucket.output_folder).publish(_having(findings, *SUCCESSFUL))
+    return findings
 
 
 def check_empty_folders(spark: SparkSession, bucket: Bucket) -> DataFrame:
@@ -94,6 +94,12 @@ def check_empty_folders(spark: SparkSession, bucket: Bucket) -> DataFrame:
     return _having(outcomes, *SUCCESSFUL).select("date", is_empty.alias("is_empty"))
 
 
+def readable_dates(spark: SparkSession, bucket: Bucket, dates: Dates | None = None) -> list[date]:
+    """Those of the dates (default: all) whose files can all be read. The others are logged."""
+    outcomes = _inspect(spark, bucket, list_dates(spark, bucket.date_folders, dates))
+    return [outcome.date for outcome in _having(outcomes, *SUCCESSFUL).collect()]
+
+
 def require_success(outcomes: DataFrame) -> DataFrame:
     """Pass the outcomes of `count_dates` on, or raise `CountFailed` if a date has failed."""
     failed = _having(outcomes, MISSING, ERROR).collect()
@@ -102,6 +108,14 @@ def require_success(outcomes: DataFrame) -> DataFrame:
     return outcomes
 
 
+def require_readable(outcomes: DataFrame) -> DataFrame:
+    """`require_success` for dates that nobody asked for: these may still be without files."""
+    broken = sorted(str(outcome.date) for outcome in _having(outcomes, ERROR).collect())
+    if broken:
+        raise CountFailed(f"There are unreadable files in the folders {', '.join(broken)}")
+    return outcomes
+
+
 def _inspect(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
     """Count the folders now and log how each fared."""
     outcomes = _isolated_status(spark, bucket, sorted({require_date(day) for day in dates}))
@@ -112,7 +126,8 @@ def _inspect(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
         elif outcome.status == EMPTY:
             log.warning("The files in %s hold no rows", source)
         else:
-            log.error("Cannot count %s: %s", source, _reason(outcome))
+            level = logging.ERROR if outcome.status == ERROR else logging.WARNING
+            log.log(level, "Cannot count %s: %s", source, _reason(outcome))
     return literal_frame(spark, outcomes, _OUTCOME_SCHEMA)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +15,7 @@ from daytally.operators.labels import value_counts
 from daytally.operators.samples import SAMPLE_SIZE, any_rows, preview_text, require_size
 from daytally.schemas import LABEL
 from daytally.sinks.parquet import write_table
-from daytally.sources.date_folders import first_file, read_date
+from daytally.sources.date_folders import count_file_rows, first_file, read_date
 from daytally.storage import literal_path
 
 log = logging.getLogger(__name__)
@@ -48,9 +49,7 @@ def sample_first_file(
     Cells of the preview are cut to `cell_width`, and labels are counted unless `label` is None.
     """
     require_size(size)
-    source = first_file(spark, bucket.date_folders, day)
-    rows = spark.read.parquet(literal_path(source))
-    file_rows = rows.count()
+    source, rows, file_rows = _open_first_file(spark, bucket.date_folders, day)
     log.info("%s has %d rows and this schema:\n%s", source, file_rows, rows.schema.treeString())
 
     output = output or bucket.output(SAMPLE_NAME)
@@ -75,6 +74,19 @@ def preview_folder(
     return sample
 
 
+def _open_first_file(spark: SparkSession, base: str, day: str | date) -> tuple[str, DataFrame, int]:
+    """The path, rows and row count of a date's first file, passing over exports without rows."""
+    source = first_file(spark, base, day)
+    rows = spark.read.parquet(literal_path(source))
+    if file_rows := rows.count():
+        return source, rows, file_rows
+    later = count_file_rows(spark, base, [day]).orderBy("file_id").first()
+    if later is None:
+        return source, rows, 0
+    source = posixpath.join(posixpath.dirname(source), later.file_id)
+    return source, spark.read.parquet(literal_path(source)), later.rows
+
+
 def _log_sample(sample: DataFrame, size: int, label: str | None, cell_width: int | None) -> None:
     log.info("Sample:\n%s", preview_text(sample, size, cell_width))
     if label is None:

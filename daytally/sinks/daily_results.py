@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytally.bucket import ROW_COUNT_SUFFIX
 from daytally.concurrency import dates_where, for_each_date
@@ -40,7 +39,7 @@ class DailyResults:
 
     def dates(self, among: Iterable[date] | None = None) -> list[date]:
         """The dates that have a result, in order. What a stopped write left behind is none."""
-        begun = self._begun() if among is None else sorted(set(self._begun()).intersection(among))
+        begun = self._begun(among)
         return dates_where(self._spark, lambda day: self._folder.exists(_marker(day)), begun)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
@@ -60,14 +59,15 @@ class DailyResults:
         """Store the counts of dates without a result, and tell for each date if it was stored."""
         return self._store(_by_date(counts), replace=False)
 
-    def _begun(self) -> list[date]:
-        names = (name for name in self._folder.subfolders() if name.endswith(ROW_COUNT_SUFFIX))
+    def _begun(self, among: Iterable[date] | None) -> list[date]:
+        folders = self._folder.subfolders(None if among is None else set(map(_name, among)))
+        names = (name for name in folders if name.endswith(ROW_COUNT_SUFFIX))
         return list(filter(None, (as_date(name.removesuffix(ROW_COUNT_SUFFIX)) for name in names)))
 
     def _store(self, counts: Mapping[date, int | None], replace: bool) -> dict[date, bool]:
         # Spark cannot give partitions these names. New results are written together as
         # partitions and then renamed; only the others need a write of their own.
-        taken = set(self._begun())
+        taken = set(self._begun(counts))
         new = {day: rows for day, rows in counts.items() if rows and day not in taken}
         with self._folder.staging() as staging:
             if new:

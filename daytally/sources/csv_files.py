@@ -14,6 +14,10 @@ from daytally.storage import Folder, literal_path
 # it would read nothing else. The files of subfolders are then filtered out, unopened.
 _FILE_OPTIONS = {"pathGlobFilter": data_file_glob("csv"), "recursiveFileLookup": "true"}
 
+# Short lines are so slow to parse that opening a file costs no more than this many bytes of them.
+# With Spark's usual 4 MB, one task would get all of the larger files and finish last.
+CSV_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
+
 _SCHEMA = "field INT, irregular_line STRING"
 _CSV_OPTIONS = {
     "comment": COMMENT,

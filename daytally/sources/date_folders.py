@@ -39,9 +39,8 @@ class PartitionedFolder(ValueError):
 
 def list_dates(spark: SparkSession, base: str, among: Dates | None = None) -> list[date]:
     """The dates that have a folder below `base`, in order; only those in `among` if given."""
-    wanted = None if among is None else {require_date(day) for day in among}
-    found = filter(None, map(as_date, Folder(spark, base).subfolders()))
-    return [day for day in found if wanted is None or day in wanted]
+    wanted = None if among is None else {str(require_date(day)) for day in among}
+    return list(filter(None, map(as_date, Folder(spark, base).subfolders(wanted))))
 
 
 def read_date(spark: SparkSession, base: str, day: str | date) -> DataFrame:
@@ -93,7 +92,7 @@ def count_file_rows(spark: SparkSession, base: str, dates: Dates | None = None)
 
 def first_file(spark: SparkSession, base: str, day: str | date) -> str:
     """The path of the folder's Parquet file with the lowest name. No file is opened."""
-    paths = listed_files(scan_footers(spark, base, [day]))
+    paths = listed_files(_load(spark.read.schema(T.StructType()), _folders(spark, base, [day])))
     if not paths:
         raise FileNotFoundError(f"There is no Parquet file in {base}/{day}")
     return min(map(unquote, paths))

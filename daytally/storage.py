@@ -6,10 +6,11 @@ credentials as `spark.read` does.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +45,17 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._entry(name))
 
-    def subfolders(self) -> list[str]:
-        """The sorted names of the folders directly below this one."""
+    def subfolders(self, among: Container[str] | None = None) -> list[str]:
+        """The sorted names of the folders directly below this one, or of those in `among`."""
         if not self.exists():
             return []
-        entries = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._entry()))
-        names = {path.rsplit("/", 1)[-1] for path in _as_texts(self._spark, entries)}
-        files = self._files.listFiles(self._entry(), False)
-        while files.hasNext():
-            names.discard(files.next().getPath().getName())
-        return sorted(names)
+        entries = self._files.listStatus(self._entry())
+        paths = _as_texts(self._spark, self._hadoop.FileUtil.stat2Paths(entries))
+        return sorted(
+            name
+            for position, name in enumerate(map(posixpath.basename, paths))
+            if (among is None or name in among) and entries[position].isDirectory()
+        )
 
     def has_file(self, glob: str) -> bool:
         """Whether a file directly in this folder matches the pattern."""

@@ -21,9 +21,10 @@ from daytally.operators.redelivery import with_usual_label
 from daytally.schemas import LABEL, REISSUED_LABEL, TRANSACTION_SCHEMA
 from daytally.sinks.dated_table import DatedTable, spread_summary
 from daytally.sinks.parquet import write_result, write_table
-from daytally.sources.csv_files import load_typed_csv
+from daytally.sources.csv_files import CSV_TASKS, load_typed_csv
 from daytally.streaming.arrivals import stream_date_folders
 from daytally.streaming.runner import StreamSettings
+from daytally.tuning import defaults
 
 ROW_COUNTS_NAME = "live_row_counts"
 LABEL_COUNTS_NAME = "hourly_label_counts"
@@ -36,7 +37,8 @@ def start_csv_sum(
     spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
     """Replace the bucket's one-row CSV total whenever files have arrived."""
-    values = load_typed_csv(settings.reader(spark), bucket.csv_folder)
+    with defaults(spark, CSV_TASKS):
+        values = load_typed_csv(settings.reader(spark), bucket.csv_folder)
     total = sum_column(values, "field")
 
     def store(batch: DataFrame, _: int) -> None:

@@ -98,6 +98,24 @@ def test_a_failed_date_gives_exit_code_1_after_the_other_is_published(run, bucke
     assert "b.parquet" in caplog.text
 
 
+def test_a_broken_date_is_left_out_only_on_request(spark, run, bucket, tmp_path, caplog):
+    bucket.put_bytes(JAN_19, "b.parquet", CUT_OFF_UPLOAD)
+    assert run("inspect labels --skip-broken", "--save", tmp_path / "out") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(1, 2)])
+    assert "2020-01-19: b.parquet" in caplog.text
+    assert run("inspect labels") == 1
+
+
+@pytest.mark.parametrize("command", ["backfill", "refresh"])
+def test_catching_up_fails_for_a_broken_file_but_not_for_a_bare_folder(run, bucket, command):
+    bucket.put_bytes(MAR_19, "notes.txt", b"to follow")
+    bucket.put_bytes(JAN_19, "a.parquet", CUT_OFF_UPLOAD)
+    assert run(command) == 1
+    assert bucket.published(FEB_18) == [2]
+    bucket.put_rows(JAN_19, "a.parquet", transactions(3))
+    assert run(command) == 0
+
+
 @pytest.mark.parametrize(
     "command, message",
     [

@@ -39,6 +39,16 @@ def test_sample_comes_from_the_first_file_and_no_other(spark, bucket, log):
         assert part in log()
 
 
+def test_files_without_rows_are_passed_over_unless_there_is_no_other(spark, bucket):
+    bucket.put_rows(JAN_19, "a.parquet", [])
+    assert sample_first_file(spark, bucket, JAN_19).rows.collect() == []
+    bucket.put_rows(JAN_19, "b [1].parquet", transactions(2))
+    bucket.put_rows(JAN_19, "c.parquet", transactions(3))
+    sample = sample_first_file(spark, bucket, JAN_19)
+    assert sample.source.endswith("/2020-01-19/b [1].parquet") and sample.file_rows == 2
+    assert bag(sample.rows) == bag(transactions(2))
+
+
 def test_a_rerun_replaces_the_sample_and_respects_the_file_cap(spark, bucket, tmp_path):
     output = tmp_path / "sample_data.parquet"
     bucket.put_rows(JAN_19, "a.parquet", transactions(7))
