@@ -23,7 +23,7 @@ from daytally.sinks.parquet import write_table
 from daytally.sources.date_folders import Dates
 from daytally.sources.object_store import ObjectStore
 from daytally.streaming.jobs import STREAMS
-from daytally.streaming.runner import StreamSettings
+from daytally.streaming.runner import StreamSettings, run_stream
 
 log = logging.getLogger("daytally")
 
@@ -146,7 +146,8 @@ def _diff(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _baseline(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn the fraud label from the earlier dates, and measure the scores of the later ones."""
-    return score_quality(score_later_dates(_transactions(spark, args), args.first_scored))
+    scored = score_later_dates(_transactions(spark, args), args.first_scored)
+    return score_quality(write_table(scored, args.output) if args.output else scored)
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -156,8 +157,7 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a result up to date by reading only the files that are new."""
-    settings = StreamSettings(every=args.every)
-    STREAMS[args.name](spark, _bucket(spark, args), settings).awaitTermination()
+    run_stream(STREAMS[args.name], spark, _bucket(spark, args), StreamSettings(every=args.every))
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -268,7 +268,8 @@ def _parser() -> ArgumentParser:
     reissued = _option("--reissued-prefix", required=True, help="where the new date folders lie")
     add("diff", _diff, *bucket, some_dates, reissued, *table)
     first_scored = _option("--first-scored", required=True, metavar="YYYY-MM-DD")
-    add("baseline", _baseline, *folders, first_scored, *table)
+    scores_path = _option("--output", help="also store the scored rows in this folder")
+    add("baseline", _baseline, *folders, first_scored, scores_path, *table)
     add("inspect", _inspect, _option("name", choices=INSPECTIONS), *folders, *table)
     every = _option("--every", metavar="INTERVAL", help='keep running, such as "10 minutes"')
     add("stream", _stream, _option("name", choices=STREAMS), *bucket, every)

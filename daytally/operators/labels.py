@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -46,13 +47,9 @@ def value_counts_by_spelling(exports: Mapping[str, DataFrame]) -> DataFrame:
 
     Beside `count` there is a column `as_<name>` with each export's part of it.
     """
-    parts = (
-        rows.select(named(name).alias("label"), F.lit(True).alias(f"as_{name}"))
-        for name, rows in exports.items()
-    )
-    by_spelling = [F.count(named(f"as_{name}")).alias(f"as_{name}") for name in exports]
-    labels = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return labels.groupBy("label").agg(F.count("*").alias("count"), *by_spelling)
+    parts = {f"as_{name}": rows.select(named(name)) for name, rows in exports.items()}
+    total = reduce(operator.add, map(named, parts)).alias("count")
+    return _side_by_side(parts, "label").select("label", total, *map(named, parts))
 
 
 def fraud_counts(rows: DataFrame, key: str = "terminal_id", label: str = LABEL) -> DataFrame:
@@ -74,15 +71,8 @@ def with_label_count(sample: DataFrame, label: str = LABEL) -> DataFrame:
 
 def compare_with_sample(rows: DataFrame, sample: DataFrame, label: str = LABEL) -> DataFrame:
     """Per label value, its count and share in a sample beside those in all rows."""
-
-    def tagged(frame: DataFrame, in_sample: bool) -> DataFrame:
-        return frame.select(named(label), F.lit(in_sample).alias("in_sample"))
-
-    both = tagged(sample, True).unionByName(tagged(rows, False))
-    counts = both.groupBy(named(label)).agg(
-        F.count_if("in_sample").alias("sample_count"),
-        F.count_if(~F.col("in_sample")).alias("count"),
-    )
+    parts = {"sample_count": sample.select(named(label)), "count": rows.select(named(label))}
+    counts = _side_by_side(parts, label)
     totals = _totals(counts, "sample_count", "count")
     return counts.select(
         "*",
@@ -98,6 +88,18 @@ def value_shares(rows: DataFrame, label: str = LABEL) -> DataFrame:
     return counts.select(named(label), share.alias("share"))
 
 
+def _side_by_side(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Per value of `label`, its count in each of several named one-column frames; 0 if none."""
+    # Counting before the union keeps each scan and its count in one compiled loop.
+    counts = (
+        values.toDF(label).groupBy(named(label)).agg(F.count("*").alias(name))
+        for name, values in parts.items()
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    sums = (F.coalesce(F.sum(named(name)), F.lit(0)).alias(name) for name in parts)
+    return stacked.groupBy(named(label)).agg(*sums)
+
+
 def _totals(counts: DataFrame, *names: str) -> Column:
     """The sums of these columns as one struct. Spark reuses the shuffle that made `counts`."""
     return counts.agg(F.struct(*(F.sum(name).alias(name) for name in names))).scalar()

@@ -76,17 +76,15 @@ def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
 
 def _tally(spark: SparkSession, base: str, dates: Dates | None) -> _Tally:
     scan = scan_footers(spark, base, dates, ignoreCorruptFiles="true")
-    is_piece = F.expr("_metadata.file_block_length < _metadata.file_size AS is_piece")
-    # Only the scan's own listing shows files of zero bytes: every reader passes them over.
-    files = (
-        scan.select(folder_date().alias("date"), FILE_NAME, is_piece)
-        .unionByName(_files(spark, listed_files(scan)), allowMissingColumns=True)
-        .groupBy(*_FILE)
-        .agg(F.count("is_piece").alias("rows"), F.bool_or("is_piece").alias("in_pieces"))
+    counted = scan.groupBy(folder_date().alias("date"), FILE_NAME).agg(
+        F.count("*").alias("rows"),
+        F.expr("bool_or(_metadata.file_block_length < _metadata.file_size) AS in_pieces"),
     )
+    # Only the scan's own listing shows files of zero bytes: every reader passes them over.
+    files = _files(spark, listed_files(scan)).join(counted, _FILE, "left")
     # One row per date comes back, and the names of the files that have to be opened next.
     found = (
-        files.groupBy("date", F.expr("if(rows = 0, file_name, NULL) AS suspect"))
+        files.groupBy("date", F.expr("if(rows IS NULL, file_name, NULL) AS suspect"))
         .agg(F.sum("rows").alias("rows"), F.bool_or("in_pieces").alias("in_pieces"))
         .collect()
     )

@@ -18,34 +18,32 @@ from daytally.functions.cells import named
 from daytally.functions.dates import start_of_hour
 from daytally.operators.counts import count_per_date, sum_column
 from daytally.operators.redelivery import with_usual_label
-from daytally.schemas import LABEL, REISSUED_LABEL, TRANSACTION_SCHEMA
+from daytally.schemas import DATED_RESULT_SCHEMA, LABEL, REISSUED_LABEL, TRANSACTION_SCHEMA
 from daytally.sinks.dated_table import DatedTable, spread_summary
 from daytally.sinks.parquet import write_result, write_table
-from daytally.sources.csv_files import CSV_TASKS, load_typed_csv
+from daytally.sources.csv_files import load_typed_csv
+from daytally.storage import Folder, literal_path
 from daytally.streaming.arrivals import stream_date_folders
-from daytally.streaming.runner import StreamSettings
-from daytally.tuning import defaults
+from daytally.streaming.runner import CATCH_UP, Stream, StreamSettings
+from daytally.tuning import quick_listing
 
 ROW_COUNTS_NAME = "live_row_counts"
 LABEL_COUNTS_NAME = "hourly_label_counts"
 TRANSACTIONS_NAME = "transactions"
 
-CATCH_UP = StreamSettings()
-
 
 def start_csv_sum(
     spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
     """Replace the bucket's one-row CSV total whenever files have arrived."""
-    with defaults(spark, CSV_TASKS):
-        values = load_typed_csv(settings.reader(spark), bucket.csv_folder)
+    values = load_typed_csv(settings.reader(spark), bucket.csv_folder)
     total = sum_column(values, "field")
 
     def store(batch: DataFrame, _: int) -> None:
         write_result(batch, bucket.csv_total)
 
     writer = total.writeStream.outputMode("complete").foreachBatch(store)
-    return settings.start(writer, _checkpoint(bucket, "csv_sum"))
+    return settings.start(spark, writer, _checkpoint(bucket, "csv_sum"))
 
 
 def start_row_counts(
@@ -58,7 +56,12 @@ def start_row_counts(
         DatedTable(spark, bucket.output(ROW_COUNTS_NAME)).replace_dates(spread_summary(changed))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store)
-    return settings.start(writer, _checkpoint(bucket, ROW_COUNTS_NAME))
+    return settings.start(spark, writer, _checkpoint(bucket, ROW_COUNTS_NAME))
+
+
+def read_row_counts(spark: SparkSession, bucket: Bucket) -> DataFrame:
+    """The table of `start_row_counts`. It has no rows until a file has been taken in."""
+    return _read_stored(spark, bucket.output(ROW_COUNTS_NAME), DATED_RESULT_SCHEMA)
 
 
 def start_hourly_label_counts(
@@ -77,7 +80,13 @@ def start_hourly_label_counts(
             batch.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return settings.start(writer, _checkpoint(bucket, LABEL_COUNTS_NAME))
+    return settings.start(spark, writer, _checkpoint(bucket, LABEL_COUNTS_NAME))
+
+
+def read_hourly_label_counts(spark: SparkSession, bucket: Bucket) -> DataFrame:
+    """The table of `start_hourly_label_counts`. It has no rows until a file has been taken in."""
+    schema = f"hour_start TIMESTAMP_NTZ, {LABEL} INT, count BIGINT"
+    return _read_stored(spark, bucket.output(LABEL_COUNTS_NAME), schema)
 
 
 def start_ingest(
@@ -93,7 +102,7 @@ def start_ingest(
     rows = _transactions(spark, bucket, settings, schema)
     writer = rows.writeStream.format("parquet").partitionBy("date")
     writer = writer.option("path", bucket.output(TRANSACTIONS_NAME))
-    return settings.start(writer, _checkpoint(bucket, TRANSACTIONS_NAME))
+    return settings.start(spark, writer, _checkpoint(bucket, TRANSACTIONS_NAME))
 
 
 def read_ingested(
@@ -106,7 +115,7 @@ def read_ingested(
     return rows.select("date", *map(named, schema.names))
 
 
-STREAMS = {
+STREAMS: dict[str, Stream] = {
     "csv-sum": start_csv_sum,
     "row-counts": start_row_counts,
     "hourly-labels": start_hourly_label_counts,
@@ -128,5 +137,11 @@ def _transactions(
     return with_usual_label(stream_date_folders(reader, bucket.date_folders, either))
 
 
+def _read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    paths = [literal_path(path)] if Folder(spark, path).exists() else []
+    with quick_listing(spark):
+        return spark.read.schema(ddl).parquet(*paths).to(T.StructType.fromDDL(ddl))
+
+
 def _checkpoint(bucket: Bucket, stream: str) -> str:
     return bucket.output(f"_checkpoints/{stream}")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from daytally.tuning import quick_listing, session_with
+from daytally.bucket import Bucket
+from daytally.tuning import overridden, quick_listing
 
 _EVERY_FILE_ONCE = {
     # By default Spark passes over files that were modified a week before the newest one it saw.
@@ -15,6 +18,7 @@ _EVERY_FILE_ONCE = {
     # Without this, Spark 4.1 reads a batch's files once more for each name like `a[1].csv` in it.
     "recursiveFileLookup": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -30,13 +34,27 @@ class StreamSettings:
     state_partitions: int = 4
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A reader of arriving files. Its stream runs in a copy of the session."""
-        with quick_listing(spark):
-            session = session_with(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
-        reader = session.readStream.options(**_EVERY_FILE_ONCE)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        """A reader that takes in each arriving file exactly once."""
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **_EVERY_FILE_ONCE)
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str
+    ) -> StreamingQuery:
         """Start a stream, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        # A stream copies this setting when it starts, so it can be put back at once.
+        with _starting, overridden(spark, {"spark.sql.shuffle.partitions": self.state_partitions}):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+CATCH_UP = StreamSettings()
+
+Stream = Callable[[SparkSession, Bucket, StreamSettings], StreamingQuery]
+
+
+def run_stream(
+    start: Stream, spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
+) -> None:
+    """Start or resume a stream and wait for its end."""
+    with quick_listing(spark):
+        start(spark, bucket, settings).awaitTermination()

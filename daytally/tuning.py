@@ -1,28 +1,40 @@
-"""Settings that Spark takes only from the session, applied without changing the caller's."""
+"""Settings that Spark takes only from the session, applied so that they outlast no step."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, object]
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A cluster that is still growing reports few cores.
 _MIN_LISTING_TASKS = 16
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """For one step, apply those of the settings that the session leaves open."""
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+def overridden(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Apply the settings for one step."""
+    usual = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in left_open:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def defaults(spark: SparkSession, settings: Settings) -> AbstractContextManager[None]:
+    """Like `overridden`, for only those of the settings that the session leaves open."""
+    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return overridden(spark, left_open)
 
 
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -34,11 +46,16 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {_LISTING_TASKS: tasks})
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A new session on the same cluster, with the caller's settings and then these."""
+def session_with(spark: SparkSession, settings: Settings) -> SparkSession:
+    """A copy of the session with these settings, for a scan that may be run at any later time."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        try:
             session.conf.set(key, value)
+        except AnalysisException as error:
+            # A second `getOrCreate` leaves cluster settings in a session, where they do nothing.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session

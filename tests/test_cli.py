@@ -56,6 +56,7 @@ def test_job_stores_its_result_in_the_bucket(run, bucket, command, result):
         ("export --max-rows-per-file 2", 5),
         ("load --date 2020-02-18", 2),
         ("date-check", 2),
+        ("baseline --first-scored 2020-02-01", 2),
     ],
 )
 def test_export_stores_its_rows_where_it_is_told(spark, run, tmp_path, command, rows):

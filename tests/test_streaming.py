@@ -158,6 +158,7 @@ def test_a_running_stream_picks_up_new_folders_and_leaves_the_session_as_it_was(
     stream = jobs.start_row_counts(spark, bucket, StreamSettings("100 milliseconds", 10, 2))
     try:
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert [active.id for active in spark.streams.active] == [stream.id]
         for day in (JAN_19, FEB_18):
             upload = bucket.put_rows(day, "a.tmp", transactions(2))
             upload.rename(upload.with_suffix(".parquet"))

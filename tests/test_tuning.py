@@ -1,6 +1,7 @@
 """The library's own settings never outlast a step or overrule the caller's."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from daytally.tuning import defaults, session_with
 from tests.support import setting
@@ -19,5 +20,13 @@ def test_defaults_fill_only_what_is_open_and_are_taken_back(spark):
 def test_a_copied_session_has_what_the_caller_set_while_running(spark):
     with setting(spark, "spark.sql.caseSensitive", True):
         before = spark.conf.getAll
-        assert session_with(spark, {CHOSEN: 3}).conf.getAll == before | {CHOSEN: "3"}
+        copied = session_with(spark, {CHOSEN: 3}).conf.getAll
+        for key in filter(spark.conf.isModifiable, before):
+            assert copied[key] == ("3" if key == CHOSEN else before[key])
         assert spark.conf.getAll == before
+
+
+def test_a_session_that_was_asked_for_twice_can_be_copied(spark):
+    again = SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    assert again.conf.get("spark.executor.memory") == "3g"
+    assert session_with(again, {CHOSEN: 3}).conf.get(CHOSEN) == "3"
