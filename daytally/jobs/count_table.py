@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.bucket import Bucket
 from daytally.frames import pinned
 from daytally.schemas import DATED_RESULT_SCHEMA
-from daytally.sinks.dated_table import DatedTable, spread_summary
+from daytally.sinks.dated_table import DatedTable
+from daytally.sinks.placement import spread_summary
 from daytally.sinks.resumable_counts import ResumableCounts
 from daytally.sources.date_folders import count_folder_rows, list_dates
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from daytally.operators.checks import misplaced_rows, time_classes
 from daytally.operators.redelivery import with_usual_label
 from daytally.operators.samples import SAMPLE_SIZE, first_rows_per_group, random_rows
-from daytally.sinks.dated_table import DatedTable, cluster_by_date, spread_summary
+from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.parquet import write_extract
+from daytally.sinks.placement import cluster_by_date, spread_summary
 
 log = logging.getLogger(__name__)
 

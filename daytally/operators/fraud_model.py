@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from daytally.frames import pinned, stored_copy
 from daytally.functions.dates import require_date
+from daytally.operators.estimates import frequent_values
 from daytally.operators.lookup import lookup_join
 from daytally.schemas import LABEL
 
@@ -41,6 +42,9 @@ _FEATURES = {
     **{f"from_{6 * quarter}h": f"day_quarter <=> {quarter}" for quarter in range(4)},
     **{channel: f"channel_no = {number}" for number, channel in enumerate(CHANNELS, start=1)},
 }
+_IDENTITY = "xxhash64(transaction_id, tx_datetime, terminal_id, tx_amount) AS identity"
+# Copies of one transaction can bend the fit only from about this share of all rows on.
+_FLOOD_SHARE = 0.002
 # Every terminal starts as if it had had this many frauds, all of them expected.
 _PRIOR_FRAUDS = 3.0
 
@@ -50,23 +54,23 @@ class FraudModel:
     """The regression's terms, in log-odds, and a stored table of each terminal's `risk`."""
 
     intercept: float
-    weights: Mapping[str, float]
+    slopes: Mapping[str, float]
     terminal_risks: DataFrame
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> FraudModel:
-        """Learn from the rows labelled 0 or 1, in two passes over them."""
-        training = _labelled(transactions).selectExpr("terminal_id", LABEL, *_TRAITS)
-        intercept, weights = _fit_regression(training)
-        expected = F.sum(_chance(_log_odds(intercept, weights)))
-        risk = (F.sum(LABEL) + _PRIOR_FRAUDS) / (expected + _PRIOR_FRAUDS)
+        """Learn from the rows labelled 0 or 1, in three passes that shuffle only summaries."""
+        training = _weighted(_labelled(transactions))
+        intercept, slopes = _fit_regression(training)
+        expected = F.sum(F.col("weight") * _chance(_log_odds(intercept, slopes)))
+        risk = (F.expr(f"sum(weight * {LABEL})") + _PRIOR_FRAUDS) / (expected + _PRIOR_FRAUDS)
         risks = training.dropna(subset="terminal_id").groupBy("terminal_id").agg(risk.alias("risk"))
-        return cls(intercept, weights, stored_copy(risks, "terminal-risks"))
+        return cls(intercept, slopes, stored_copy(risks, "terminal-risks"))
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `score`, the estimated chance of fraud. The rows' own labels play no part."""
         rows = lookup_join(transactions, self.terminal_risks, "terminal_id")
-        log_odds = _log_odds(self.intercept, self.weights) + F.expr("coalesce(log(risk), 0)")
+        log_odds = _log_odds(self.intercept, self.slopes) + F.expr("coalesce(log(risk), 0)")
         score = _chance(log_odds).alias("score")
         return rows.selectExpr("*", *_TRAITS).select(*transactions.columns, score)
 
@@ -105,26 +109,35 @@ def _labelled(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col(LABEL).isin(0, 1))
 
 
+def _weighted(labelled: DataFrame) -> DataFrame:
+    """Terminal, label, traits and a `weight` by which a flood of copies counts as one row."""
+    rows = labelled.selectExpr(_IDENTITY, "terminal_id", LABEL, *_TRAITS)
+    # At most 2 / _FLOOD_SHARE transactions can be that frequent.
+    floods = pinned(frequent_values(rows, "identity", _FLOOD_SHARE, error=_FLOOD_SHARE / 2))
+    counted = rows.join(F.broadcast(floods), "identity", "left")
+    return counted.withColumn("weight", F.expr("1 / coalesce(count, 1)")).drop("identity", "count")
+
+
 def _fit_regression(training: DataFrame) -> tuple[float, dict[str, float]]:
     """Fit on the counts of equal traits, so that the iterations never return to the rows."""
-    traits_and_label = training.drop("terminal_id")
-    cells = pinned(traits_and_label.groupBy(*traits_and_label.columns).count())
+    traits_and_label = training.drop("terminal_id", "weight").columns
+    cells = pinned(training.groupBy(*traits_and_label).agg(F.sum("weight").alias("weight")))
     rows = Counter()
-    for label, count in cells.select(LABEL, "count").collect():
-        rows[label] += count
+    for label, weight in cells.select(LABEL, "weight").collect():
+        rows[label] += weight
     if len(rows) < 2:
         return math.log((rows[1] + 1) / (rows[0] + 1)), {}
 
     features = F.array(*(F.expr(f"double({feature})") for feature in _FEATURES.values()))
     regression = LogisticRegression(
-        labelCol=LABEL, weightCol="count", regParam=1 / rows.total(), tol=1e-5
+        labelCol=LABEL, weightCol="weight", regParam=1 / rows.total(), tol=1e-5
     )
     fitted = regression.fit(cells.withColumn("features", array_to_vector(features)).coalesce(1))
     return fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
 
 
-def _log_odds(intercept: float, weights: Mapping[str, float]) -> Column:
-    terms = [f"{weight:.17e} * double({_FEATURES[name]})" for name, weight in weights.items()]
+def _log_odds(intercept: float, slopes: Mapping[str, float]) -> Column:
+    terms = [f"{slope:.17e} * double({_FEATURES[name]})" for name, slope in slopes.items()]
     return F.expr(" + ".join([f"{intercept:.17e}", *terms]))
 
 

@@ -10,7 +10,8 @@ from daytally.jobs.exports import load_delivery
 from daytally.operators.counts import count_per_date
 from daytally.operators.redelivery import delivery_diff, with_usual_label
 from daytally.sinks.daily_results import DailyResults
-from daytally.sinks.dated_table import DatedTable, spread_summary
+from daytally.sinks.dated_table import DatedTable
+from daytally.sinks.placement import spread_summary
 from daytally.sources.snapshot import Snapshot
 from daytally.storage import work_folder
 

@@ -14,32 +14,6 @@ from daytally.sinks.parquet import capped_writer
 from daytally.storage import literal_path
 from daytally.tuning import quick_listing
 
-_MAX_SUMMARY_WRITERS = 64
-
-
-def spread_summary(rows: DataFrame) -> DataFrame:
-    """Arrange a few rows per date for writing: one file per date, opened by several tasks.
-
-    Left alone, Spark would give so few rows to one task, which opens the files one by one.
-    """
-    writers = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SUMMARY_WRITERS)
-    return rows.repartitionById(writers, F.unix_date("date"))
-
-
-def cluster_by_date(rows: DataFrame) -> DataFrame:
-    """Arrange many rows for writing by date, with a shuffle only if that pays.
-
-    A task writes a file for each date that it holds. A look at the `date` column alone tells
-    whether the rows already lie together, as those from date folders do, in enough tasks to keep
-    the cluster busy. If not, they are rebalanced: small dates share a task, large ones are split.
-    """
-    pieces = rows.select(F.spark_partition_id().alias("task"), "date").distinct()
-    sizes = F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct("date")
-    files, tasks, dates = pieces.agg(*sizes).first()
-    together = files <= 2 * (tasks + dates)
-    busy = 2 * tasks >= rows.sparkSession.sparkContext.defaultParallelism
-    return rows if together and busy else rows.hint("rebalance", "date")
-
 
 @dataclass(frozen=True)
 class DatedTable:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from daytally.concurrency import dates_where, for_each_date
 from daytally.frames import literal_frame
 from daytally.functions.dates import as_date
-from daytally.sinks.dated_table import DatedTable, spread_summary
+from daytally.sinks.dated_table import DatedTable
+from daytally.sinks.placement import spread_summary
 from daytally.storage import SUCCESS_MARKER, Folder, literal_path
 from daytally.tuning import quick_listing
 

@@ -19,8 +19,9 @@ from daytally.functions.dates import start_of_hour
 from daytally.operators.counts import count_per_date, sum_column
 from daytally.operators.redelivery import with_usual_label
 from daytally.schemas import DATED_RESULT_SCHEMA, LABEL, REISSUED_LABEL, TRANSACTION_SCHEMA
-from daytally.sinks.dated_table import DatedTable, spread_summary
+from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.parquet import write_result, write_table
+from daytally.sinks.placement import spread_summary
 from daytally.sources.csv_files import load_typed_csv
 from daytally.storage import Folder, literal_path
 from daytally.streaming.arrivals import stream_date_folders
