@@ -5,6 +5,7 @@ A command exits with 0 if it did all of its work and with 1 if it did not.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
@@ -22,6 +23,7 @@ from daytally.schemas import LABEL
 from daytally.sinks.parquet import write_table
 from daytally.sources.date_folders import Dates
 from daytally.sources.object_store import ObjectStore
+from daytally.storage import Folder
 from daytally.streaming.jobs import STREAMS
 from daytally.streaming.runner import StreamSettings, run_stream
 
@@ -38,6 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = _new_session(args.command) if owns_session else SparkSession.active()
     started = time.monotonic()
     try:
+        _protect_inputs(spark, args)
         result = args.run(spark, args)
         if result is not None:
             shown = write_table(result, args.save) if args.save else result
@@ -157,7 +160,8 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a result up to date by reading only the files that are new."""
-    run_stream(STREAMS[args.name], spark, _bucket(spark, args), StreamSettings(every=args.every))
+    settings = StreamSettings(every=args.every, skip_broken=args.skip_broken)
+    run_stream(STREAMS[args.name], spark, _bucket(spark, args), settings)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -172,10 +176,25 @@ def _store(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _new_session(command: str) -> SparkSession:
     builder = SparkSession.builder.appName(f"daytally {command}")
-    # Recording the Python line behind every column expression triples the time to build a plan.
+    # Recording the Python line behind every column expression makes building a plan much slower.
     return builder.config("spark.python.sql.dataFrameDebugging.enabled", False).getOrCreate()
 
 
+def _protect_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Refuse a target that overlaps the input, because a write replaces all that lies there."""
+    if "bucket" in args:
+        bucket = _bucket(spark, args)
+        inputs = [bucket.csv_folder, bucket.date_folders]
+        if "reissued_prefix" in args:
+            inputs.append(Bucket(args.bucket, args.reissued_prefix).date_folders)
+    else:
+        inputs = [args.snapshot]
+    targets = filter(None, (vars(args).get(option) for option in ("output", "save")))
+    for target, source in itertools.product(targets, inputs):
+        if Folder(spark, target).overlaps(Folder(spark, source)):
+            raise ValueError(f"Writing to {target} would change the input in {source}")
+
+
 def _bucket(spark: SparkSession, args: Namespace) -> Bucket:
     bucket = Bucket(args.bucket, args.dates_prefix)
     if args.endpoint or args.region or args.path_style:
@@ -215,7 +234,7 @@ def _parser() -> ArgumentParser:
     skip_broken = _option("--skip-broken", action="store_true", help="leave out unreadable dates")
     folders = (*bucket, some_dates, skip_broken)
     snapshot = _option("--snapshot", required=True, help="folder of the snapshot's tables")
-    output = _option("--output", required=True, help="folder to write to")
+    output = _option("--output", required=True, help="folder for the result, which is replaced")
     size = _option("--size", type=int, default=SAMPLE_SIZE, help="rows in the sample")
     file_cap = _option("--max-rows-per-file", type=int, default=sampling.MAX_ROWS_PER_FILE)
     preview = (
@@ -272,7 +291,8 @@ def _parser() -> ArgumentParser:
     add("baseline", _baseline, *folders, first_scored, scores_path, *table)
     add("inspect", _inspect, _option("name", choices=INSPECTIONS), *folders, *table)
     every = _option("--every", metavar="INTERVAL", help='keep running, such as "10 minutes"')
-    add("stream", _stream, _option("name", choices=STREAMS), *bucket, every)
+    skip_files = _option("--skip-broken", action="store_true", help="give up on unreadable files")
+    add("stream", _stream, _option("name", choices=STREAMS), *bucket, every, skip_files)
     for name, run, plans, needed in (
         ("report", _report, catalog.READ_ONLY, [snapshot]),
         ("store", _store, catalog.STORING, [snapshot, output]),

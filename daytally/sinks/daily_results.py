@@ -65,6 +65,8 @@ class DailyResults:
         return list(filter(None, (as_date(name.removesuffix(ROW_COUNT_SUFFIX)) for name in names)))
 
     def _store(self, counts: Mapping[date, int | None], replace: bool) -> dict[date, bool]:
+        if not counts:
+            return {}
         # Spark cannot give partitions these names. New results are written together as
         # partitions and then renamed; only the others need a write of their own.
         taken = set(self._begun(counts))

@@ -68,11 +68,13 @@ def read_dates(
     return rows.select(folder_date().alias("date"), "*")
 
 
-def scan_footers(spark: SparkSession, base: str, dates: Dates | None, **options: str) -> DataFrame:
+def scan_footers(
+    spark: SparkSession, base: str, dates: Dates | None, *, skip_broken: bool = False
+) -> DataFrame:
     """The rows of date folders without any column, so that only the files' footers are read."""
     with quick_listing(spark):
         session = session_with(spark, FOOTER_TASKS)
-    reader = session.read.schema(T.StructType()).options(**options)
+    reader = session.read.schema(T.StructType()).option("ignoreCorruptFiles", skip_broken)
     return _load(reader, _folders(spark, base, dates))
 
 

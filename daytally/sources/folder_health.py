@@ -75,7 +75,7 @@ def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
 
 
 def _tally(spark: SparkSession, base: str, dates: Dates | None) -> _Tally:
-    scan = scan_footers(spark, base, dates, ignoreCorruptFiles="true")
+    scan = scan_footers(spark, base, dates, skip_broken=True)
     counted = scan.groupBy(folder_date().alias("date"), FILE_NAME).agg(
         F.count("*").alias("rows"),
         F.expr("bool_or(_metadata.file_block_length < _metadata.file_size) AS in_pieces"),

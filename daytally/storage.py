@@ -36,10 +36,18 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._hadoop_path(self / name)
 
+    def _absolute(self):
+        return self._files.makeQualified(self._entry())
+
     @property
     def encoded_name(self) -> str:
         """The folder's own name, percent-encoded as in Spark's file metadata."""
-        return self._files.makeQualified(self._entry()).toUri().getRawPath().rsplit("/", 1)[-1]
+        return posixpath.basename(self._absolute().toUri().getRawPath())
+
+    def overlaps(self, other: Folder) -> bool:
+        """Whether the two are the same folder, or one lies somewhere below the other."""
+        own, others = (folder._absolute().toString().rstrip("/") + "/" for folder in (self, other))
+        return own.startswith(others) or others.startswith(own)
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
@@ -111,7 +119,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def listed_files(scan: DataFrame) -> list[str]:
-    """`scan.inputFiles()`, fast enough for a listing of a million files."""
+    """`scan.inputFiles()`, at a speed that suits a listing of very many files."""
     return _as_texts(scan.sparkSession, scan._jdf.inputFiles())
 
 

@@ -13,10 +13,7 @@ _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
 def stream_date_folders(reader: DataStreamReader, base: str, schema: T.StructType) -> DataFrame:
-    """The rows that arrive in new and existing date folders, with the folder's `date` in front.
-
-    A file that cannot be read stops the stream rather than being left out of its results.
-    """
+    """The rows that arrive in new and existing date folders, with the folder's `date` in front."""
     folders = f"{literal_path(base)}/{_DATE_GLOB}"
     rows = reader.schema(schema).parquet(folders, pathGlobFilter=data_file_glob("parquet"))
     # Spark applies this to the listing: files in subfolders or in 2020-02-30 are never opened.

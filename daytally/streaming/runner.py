@@ -27,15 +27,24 @@ class StreamSettings:
 
     `state_partitions` counts only at a stream's first start. The streams keep one row per date or
     hour, so a state as wide as the cluster's shuffles would mostly write empty files.
+
+    A file that cannot be read stops the stream until it is uploaded again. With `skip_broken` the
+    stream goes on without what it could not read, and never returns to that file.
     """
 
     every: str | None = None
     files_per_batch: int = 10_000
     state_partitions: int = 4
+    skip_broken: bool = False
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes in each arriving file exactly once."""
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **_EVERY_FILE_ONCE)
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch,
+            ignoreCorruptFiles=self.skip_broken,
+            ignoreMissingFiles=self.skip_broken,
+            **_EVERY_FILE_ONCE,
+        )
 
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str

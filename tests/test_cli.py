@@ -15,6 +15,7 @@ from tests.support import (
     MAR_19,
     LocalBucket,
     bag,
+    file_versions,
     transaction,
     transactions,
 )
@@ -132,6 +133,15 @@ def test_a_failure_is_logged_and_gives_exit_code_1(run, caplog, command, message
     assert message in caplog.text
 
 
+@pytest.mark.parametrize("target", ["", "/data", "/x/../data/input/", "/data/input/2020-01-19"])
+def test_no_write_may_replace_the_input(run, bucket, caplog, target):
+    before = file_versions(bucket.root)
+    assert run("export", "--output", bucket.root + target) == 1
+    assert run("inspect labels", "--save", f"file://{bucket.root}{target}") == 1
+    assert caplog.text.count("ValueError: Writing to") == 2
+    assert file_versions(bucket.root) == before
+
+
 def test_an_empty_or_missing_bucket_is_refused(spark, caplog):
     assert main(["csv-sum", "--bucket", ""]) == 1
     assert "bucket is required" in caplog.text

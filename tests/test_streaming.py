@@ -12,7 +12,7 @@ from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.parquet import read_result
 from daytally.storage import literal_path
 from daytally.streaming import jobs
-from daytally.streaming.runner import StreamSettings
+from daytally.streaming.runner import StreamSettings, run_stream
 from tests.support import (
     CUT_OFF_UPLOAD,
     FEB_18,
@@ -131,6 +131,23 @@ def test_ingest_survives_a_failed_batch_and_an_idle_start(spark, bucket):
     assert file_versions(bucket.output(jobs.TRANSACTIONS_NAME)) == before
 
 
+@pytest.mark.parametrize("is_withdrawn", [False, True])
+def test_a_stream_gets_past_a_broken_file_only_on_request(spark, bucket, is_withdrawn):
+    bucket.put_rows(JAN_19, "a.parquet", transactions(2))
+    broken = bucket.put_bytes(JAN_19, "b.parquet", CUT_OFF_UPLOAD)
+    with pytest.raises(StreamingQueryException, match="b.parquet"):
+        run_stream(jobs.start_row_counts, spark, bucket)
+    if is_withdrawn:
+        broken.unlink()
+    run_stream(jobs.start_row_counts, spark, bucket, StreamSettings(skip_broken=True))
+    assert bag(jobs.read_row_counts(spark, bucket)) == bag([(JAN_19, 2)])
+
+
+def test_results_are_empty_before_the_first_file(spark, bucket):
+    for read in (jobs.read_row_counts, jobs.read_hourly_label_counts):
+        assert read(spark, bucket).collect() == []
+
+
 def test_the_label_is_taken_in_under_either_of_its_names(spark, bucket):
     bucket.put_rows(JAN_19, "a.parquet", [transaction(tx_fraud=0)])
     bucket.put_rows(FEB_18, "a.parquet", [transaction(fraud_tx=1)], LATER_EXPORT)
