@@ -25,22 +25,26 @@ from daytally.operators.estimates import frequent_values
 from daytally.operators.lookup import lookup_join
 from daytally.schemas import LABEL
 
-CHANNELS = ("pos", "online", "atm")
-
 # All that the regression knows of a transaction: about 4,000 combinations, however many rows.
 _TRAITS = (
     # Amounts beyond e^10, about 22,000, are mostly keying errors and would dominate the fit.
     "floor(least(log1p(abs(coalesce(double(tx_amount), 0))), 10) * 10) / 10 AS log_amount",
     "coalesce(tx_amount < 0, false) AS is_refund",
     "hour(tx_datetime) div 6 AS day_quarter",
-    f"coalesce(array_position(array{CHANNELS}, lower(trim(tx_channel))), 0) AS channel_no",
+    "array_position(array('pos', 'online', 'atm'), lower(trim(nvl(tx_channel, '')))) AS channel_no",
 )
+# Each slope compares with a payment at a point of sale in the afternoon.
 _FEATURES = {
     "log_amount": "log_amount",
     "no_amount": "log_amount = 0",
     "refund": "is_refund",
-    **{f"from_{6 * quarter}h": f"day_quarter <=> {quarter}" for quarter in range(4)},
-    **{channel: f"channel_no = {number}" for number, channel in enumerate(CHANNELS, start=1)},
+    "night": "day_quarter <=> 0",
+    "morning": "day_quarter <=> 1",
+    "evening": "day_quarter <=> 3",
+    "no_time": "day_quarter IS NULL",
+    "online": "channel_no = 2",
+    "atm": "channel_no = 3",
+    "unknown_channel": "channel_no = 0",
 }
 _IDENTITY = "xxhash64(transaction_id, tx_datetime, terminal_id, tx_amount) AS identity"
 # Copies of one transaction can bend the fit only from about this share of all rows on.
