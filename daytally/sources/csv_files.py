@@ -23,6 +23,8 @@ _CSV_OPTIONS = {
     "comment": COMMENT,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "irregular_line",
+    # Only 0 to 9 are digits. Decoded as UTF-8, those of every other script would be taken too.
+    "encoding": "ISO-8859-1",
     # Quoted lines are left to `line_value`: the reader would take a cut-off `"12` for a number.
     "quote": "",
     # A line with more fields than this fails the read, even in permissive mode.

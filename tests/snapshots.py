@@ -72,6 +72,14 @@ CSV_LINES = {
     '""5""': None,
     '"1,2"': None,
     "пусто": None,
+    "１２": None,
+    "1٢": None,
+    "\x005": None,
+    "\x005\x00": None,
+    "5\x00": None,
+    "\u00a0": None,
+    "5\u2028": None,
+    "5\x85": None,
 }
 SKIPPED_CSV_LINES = ("", "  ", "\t", " \t ", "#", "#5", "# note, 5")
 COUNTING_CSV_NAMES = ("a.csv", "a (1).csv", "b+c%20[1].v2.csv", "k=v.csv", "{a,b}*.csv")
