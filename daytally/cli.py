@@ -5,8 +5,10 @@ A command exits with 0 if it did all of its work and with 1 if it did not.
 
 from __future__ import annotations
 
+import inspect
 import itertools
 import logging
+import textwrap
 import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
@@ -30,6 +32,7 @@ from daytally.streaming.runner import StreamSettings, run_stream
 log = logging.getLogger("daytally")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Named = Mapping[str, Callable[..., object]]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -257,13 +260,14 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="daytally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, run: Command, *options: ArgumentParser, epilog: str | None = None) -> None:
+    def add(name: str, run: Command, *options: ArgumentParser, names: Named | None = None) -> None:
+        choice = [_option("name", choices=names, metavar="NAME", help="see below")] if names else []
         commands.add_parser(
             name,
             help=run.__doc__,
             description=run.__doc__,
-            epilog=epilog,
-            parents=[*options, log_file],
+            epilog=_describe(names or {}),
+            parents=[*choice, *options, log_file],
             formatter_class=RawDescriptionHelpFormatter,
         ).set_defaults(run=run)
 
@@ -289,21 +293,18 @@ def _parser() -> ArgumentParser:
     first_scored = _option("--first-scored", required=True, metavar="YYYY-MM-DD")
     scores_path = _option("--output", help="also store the scored rows in this folder")
     add("baseline", _baseline, *folders, first_scored, scores_path, *table)
-    add("inspect", _inspect, _option("name", choices=INSPECTIONS), *folders, *table)
+    add("inspect", _inspect, *folders, *table, names=INSPECTIONS)
     every = _option("--every", metavar="INTERVAL", help='keep running, such as "10 minutes"')
     skip_files = _option("--skip-broken", action="store_true", help="give up on unreadable files")
-    add("stream", _stream, _option("name", choices=STREAMS), *bucket, every, skip_files)
-    for name, run, plans, needed in (
-        ("report", _report, catalog.READ_ONLY, [snapshot]),
-        ("store", _store, catalog.STORING, [snapshot, output]),
-    ):
-        plan = _option("name", choices=plans, metavar="NAME")
-        add(name, run, plan, *needed, *table, epilog=_describe(plans))
+    add("stream", _stream, *bucket, every, skip_files, names=STREAMS)
+    add("report", _report, snapshot, *table, names=catalog.READ_ONLY)
+    add("store", _store, snapshot, output, *table, names=catalog.STORING)
     return parser
 
 
-def _describe(plans: Mapping[str, Callable[..., DataFrame]]) -> str:
-    return "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in plans.items())
+def _describe(names: Named) -> str:
+    texts = {name: textwrap.indent(inspect.getdoc(run), "    ") for name, run in names.items()}
+    return "\n\n".join(f"{name}\n{text}" for name, text in texts.items())
 
 
 def _set_up_logging(log_file: str | None) -> None:

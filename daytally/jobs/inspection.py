@@ -42,38 +42,49 @@ def compare_redelivery(
 
 
 def _files(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
+    """Each file's rows, their share of its date's rows, and when it was uploaded."""
     return counts.file_shares(date_folders.count_file_rows(spark, bucket.date_folders, dates))
 
 
 def _broken_files(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
+    """The Parquet files that cannot be read, and why."""
     files = folder_health.files_without_rows(spark, bucket.date_folders, dates)
     return files.where(files["error"].isNotNull())
 
 
 def _schemas(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
+    """The stored columns of each date, and whether all dates have them."""
     return mark_shared_columns(date_folders.folder_schemas(spark, bucket.date_folders, dates))
 
 
 def _daily_volume(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
+    """Each date's row count, judged against the week before it."""
     return checks.daily_volume(date_folders.count_folder_rows(spark, bucket.date_folders, dates))
 
 
 def _csv_totals(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
+    """Each CSV file's sum, and its skipped, unusable and summed lines."""
     if dates is not None:
         raise ValueError("CSV files have no dates")
     return csv_totals.file_totals(read_csv_lines(spark, bucket.csv_folder))
 
 
 def _first_rows(rows: DataFrame) -> DataFrame:
+    """The first rows in the order of all columns."""
     return samples.first_rows(rows, [*rows.drop("date").columns, "date"])
 
 
 def _first_rows_per_label(rows: DataFrame) -> DataFrame:
+    """The first rows of each label value, in the order of all columns."""
     return samples.first_rows_per_group(rows, LABEL, [*rows.drop("date").columns, "date"])
 
 
 def _of_transactions(operator: Callable[[DataFrame], DataFrame]) -> Inspection:
-    return lambda spark, bucket, dates: operator(read_transactions(spark, bucket, dates))
+    def inspection(spark: SparkSession, bucket: Bucket, dates: Dates | None) -> DataFrame:
+        return operator(read_transactions(spark, bucket, dates))
+
+    inspection.__doc__ = operator.__doc__.splitlines()[0]
+    return inspection
 
 
 INSPECTIONS: dict[str, Inspection] = {

@@ -19,7 +19,10 @@ TRANSACTION_CELLS_SQL = " UNION ALL ".join(
 
 
 def column_null_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count the missing values of every column in every date folder."""
+    """Count the missing values of every column in every date folder.
+
+    Per `date` and `col_name`: `row_count` and `null_count`. Empty text is not missing.
+    """
     return null_counts(Snapshot(spark, snapshot_dir).transactions())
 
 
@@ -31,7 +34,11 @@ GROUP BY folder_date, col_name
 
 
 def column_top_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Give the five most frequent values of each column in which values are meant to repeat."""
+    """Give the five most frequent values of each column in which values are meant to repeat.
+
+    This shows up placeholders and hot keys. Per `col_name` and `rank`: the `value` as text, and its
+    `count`.
+    """
     return top_values(Snapshot(spark, snapshot_dir).transactions())
 
 
@@ -51,7 +58,11 @@ QUALIFY rank <= 5
 def folder_date_check(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check that each folder holds transactions of its own date, and copy the others aside."""
+    """Check that each folder holds transactions of its own date, and copy the others aside.
+
+    Per `date`: how many rows happened `on_date`, `earlier` or `later`, or have `no_time`. The
+    copies in `output` carry their folder's `date` and that `class`.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions()
     return quarantine_misplaced_rows(transactions, output or work_folder(spark, "misplaced"))
 
@@ -68,7 +79,11 @@ GROUP BY folder_date
 
 
 def repeated_transaction_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Show how far repeated ids, from the same or earlier folders, inflate each date's count."""
+    """Show how far repeated ids, from the same or earlier folders, inflate each date's count.
+
+    Per `date`: `row_count` and its four parts, which are rows with `no_id`, `new_ids`, ids
+    `seen_earlier`, and further `repeats_within` the date.
+    """
     return repeated_ids(Snapshot(spark, snapshot_dir).transactions())
 
 
@@ -85,7 +100,11 @@ GROUP BY folder_date
 
 
 def daily_volume_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Flag dates without rows, and dates with under half or over twice the week's median."""
+    """Flag dates without rows, and dates with under half or over twice the week's median.
+
+    Per calendar `date`: `row_count`, the median of the seven dates before as `usual`, and a
+    `verdict` (no_rows, unknown, low, high or ok).
+    """
     return daily_volume(count_per_date(Snapshot(spark, snapshot_dir).transactions()))
 
 
@@ -113,7 +132,11 @@ FROM volumes
 
 
 def arrival_delay_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Show how each date's rows arrived day by day, and so how long a count stays provisional."""
+    """Show how each date's rows arrived day by day, and so how long a count stays provisional.
+
+    Per `date` and `days_after` it: the `rows` uploaded on that day, and the `share_arrived` by its
+    end.
+    """
     return arrival_delays(Snapshot(spark, snapshot_dir).row_arrivals())
 
 

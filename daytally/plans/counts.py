@@ -20,7 +20,10 @@ FROM loose_files
 
 
 def row_count(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count all first-delivered transactions, the figure that the daily counts must add up to."""
+    """Count all first-delivered transactions, the figure that the daily counts must add up to.
+
+    One row with `result`, or no row if nothing was delivered.
+    """
     return count_rows(Snapshot(spark, snapshot_dir).transactions())
 
 
@@ -28,7 +31,10 @@ ROW_COUNT_SQL = "SELECT count(*) AS result FROM tx_records HAVING count(*) > 0"
 
 
 def row_count_per_file(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Break each date's row count down by file, which shows short, oversized and late files."""
+    """Break each date's row count down by file, which shows short, oversized and late files.
+
+    Per `date` and `file_id`: its rows as `result`, their `share` of the date's, and `uploaded_at`.
+    """
     return file_shares(Snapshot(spark, snapshot_dir).transaction_files())
 
 
@@ -44,7 +50,11 @@ GROUP BY folder_date, file_id
 
 
 def date_control_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Give each date's row count and exact amount totals, to be reconciled with the sender."""
+    """Give each date's row count and exact amount totals, to be reconciled with the sender.
+
+    Per `date`: `row_count`, the number of `amounts` that are filled in, `amount_sum` with refunds,
+    and `fraud_amount_sum` over the rows labelled 1. A sum of no amounts is null.
+    """
     return control_totals(Snapshot(spark, snapshot_dir).transactions())
 
 
@@ -60,7 +70,11 @@ GROUP BY folder_date
 
 
 def file_inventory(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count each input folder's files: with rows, without rows, unreadable and ignored."""
+    """Count each input folder's files: with rows, without rows, unreadable and ignored.
+
+    Per `folder`, also one that no job reads: `is_date`, `row_files`, `rowless_files`,
+    `unreadable_files`, `ignored_files` and `last_upload`.
+    """
     return folder_inventory(Snapshot(spark, snapshot_dir).files())
 
 

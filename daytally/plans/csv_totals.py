@@ -18,7 +18,11 @@ WHERE ends_with(file_name, '.csv') AND file_name[1] NOT IN ('_', '.')
 
 
 def csv_file_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Break the CSV sum down by file, with each file's skipped, unusable and summed lines."""
+    """Break the CSV sum down by file, with each file's skipped, unusable and summed lines.
+
+    Per `file_name`: `line_count`, which is `skipped` plus `null_values` plus `summed`, and the
+    file's part of the total as `result`.
+    """
     return file_totals(Snapshot(spark, snapshot_dir).csv_lines())
 
 
@@ -35,7 +39,11 @@ GROUP BY file_name
 
 
 def copied_csv_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Find the CSV files that were uploaded again under another name and so inflate the sum."""
+    """Find the CSV files that were uploaded again under another name and so inflate the sum.
+
+    Per copy: `file_name`, the earliest file with the same lines as `copy_of`, and what the copy
+    adds to the total as `result`.
+    """
     return copied_files(Snapshot(spark, snapshot_dir).csv_lines())
 
 

@@ -15,25 +15,40 @@ FIRST_SCORED_DATE = date(2020, 3, 1)
 
 
 def approx_label_shares(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Estimate the share of each label value to within 0.005."""
+    """Estimate the share of each label value to within 0.005.
+
+    Per `tx_fraud`: `share`, from a random sample whose size does not grow with the data. Very rare
+    values may be absent.
+    """
     return approx_value_shares(Snapshot(spark, snapshot_dir).transactions(), LABEL, error=0.005)
 
 
 def approx_frequent_terminals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Find the terminals with at least 0.5% of all rows, without counting every terminal."""
+    """Find the terminals with at least 0.5% of all rows, without counting every terminal.
+
+    Per such `terminal_id`: a `count` that is off by less than 0.1% of all rows.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions()
     return frequent_values(transactions, "terminal_id", min_share=0.005, error=0.001)
 
 
 def approx_distinct_per_date(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Estimate each date's distinct transactions, customers and terminals to within 5%."""
+    """Estimate each date's distinct transactions, customers and terminals to within 5%.
+
+    Per `date`: the exact `row_count`, and the estimates `transaction_ids`, `customers` and
+    `terminals`.
+    """
     return distinct_per_date(Snapshot(spark, snapshot_dir).transactions())
 
 
 def fraud_label_model(
     spark: SparkSession, snapshot_dir: str, first_scored: str | date = FIRST_SCORED_DATE
 ) -> DataFrame:
-    """Learn the fraud label from the earlier date folders and score every row of the later ones."""
+    """Learn the fraud label from the earlier date folders and score every row of the later ones.
+
+    Per later row: its `date`, `transaction_id`, `tx_amount` and `tx_fraud`, and as `score` its
+    estimated chance of being a fraud, in which its own label plays no part.
+    """
     scored = score_later_dates(Snapshot(spark, snapshot_dir).transactions(), first_scored)
     return scored.select("date", "transaction_id", "tx_amount", LABEL, "score")
 
@@ -41,5 +56,9 @@ def fraud_label_model(
 def fraud_model_quality(
     spark: SparkSession, snapshot_dir: str, first_scored: str | date = FIRST_SCORED_DATE
 ) -> DataFrame:
-    """Measure the fraud baseline on the dates it did not learn from, against the amount alone."""
+    """Measure the fraud baseline on the dates it did not learn from, against the amount alone.
+
+    One row: `labelled_rows`, `frauds`, `expected_frauds`, and the areas under the ROC curve
+    `model_auc` and `amount_auc`.
+    """
     return score_quality(fraud_label_model(spark, snapshot_dir, first_scored))

@@ -14,7 +14,10 @@ from daytally.sources.snapshot import Snapshot
 
 
 def label_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count the rows of each label value over all transactions."""
+    """Count the rows of each label value over all transactions.
+
+    Per `tx_fraud`: `count`. Null and unknown codes are values like 0 and 1, so no row is left out.
+    """
     return labels.value_counts(Snapshot(spark, snapshot_dir).transactions())
 
 
@@ -22,7 +25,11 @@ LABEL_COUNTS_SQL = "SELECT tx_fraud, count(*) AS count FROM tx_records GROUP BY
 
 
 def label_counts_per_date(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Give the count and the share of each label value in each date folder."""
+    """Give the count and the share of each label value in each date folder.
+
+    Per `date` and `tx_fraud`: `count` and `share`. A jump in a share points to a badly labelled
+    delivery.
+    """
     return labels.value_counts_per_date(Snapshot(spark, snapshot_dir).transactions())
 
 
@@ -37,7 +44,10 @@ GROUP BY folder_date, tx_fraud
 
 
 def label_counts_either_spelling(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count the labels of each date's latest delivery, under whichever name it has them."""
+    """Count the labels of each date's latest delivery, under whichever name it has them.
+
+    Per `label`: `count`, and its parts `as_tx_fraud` and `as_fraud_tx`.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     reissued = snapshot.reissued()
     first = not_replaced(snapshot.transactions(), reissued)
@@ -57,7 +67,11 @@ GROUP BY label
 
 
 def terminal_label_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count the rows, frauds and unlabelled rows of each terminal."""
+    """Count the rows, frauds and unlabelled rows of each terminal.
+
+    Per `terminal_id`: `count`, `frauds`, `unlabelled` (neither 0 nor 1), and the `fraud_share` of
+    its labelled rows.
+    """
     return labels.fraud_counts(Snapshot(spark, snapshot_dir).transactions(), "terminal_id")
 
 
@@ -73,7 +87,11 @@ GROUP BY terminal_id
 
 
 def label_column_guard(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Try both label names on both exports: count the values, or list the columns there are."""
+    """Try both label names on both exports: count the values, or list the columns there are.
+
+    Per `dataset` and `label_name`: if the column is `found`, the `count` of each `label_value`; if
+    not, one row with the `available` columns.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     exports = {"tx_records": snapshot.transactions(), "tx_reissued": snapshot.reissued()}
     attempts = (

@@ -31,7 +31,11 @@ FULL JOIN (SELECT folder_date, count(*) AS new_rows FROM tx_reissued GROUP BY fo
 
 
 def reissue_diff(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Explain how each redelivered date differs from its first delivery."""
+    """Explain how each redelivered date differs from its first delivery.
+
+    Per redelivered `date`: `old_rows`, `new_rows`, how many were `kept`, `removed` and `added`, and
+    the `fraud_change` in rows labelled 1. A changed row is both removed and added.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     return delivery_diff(snapshot.transactions(), snapshot.reissued())
 
@@ -56,7 +60,11 @@ FROM (SELECT *,
 def reissue_table_replace(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the first and then the later export into one table by date, and return that table."""
+    """Load the first and then the later export into one table by date, and return that table.
+
+    A redelivered date is replaced whole. Its label is stored as `tx_fraud` like the others', and
+    the columns that it adds are null in the other dates.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     first, reissued = snapshot.transactions(), snapshot.reissued()
     output = output or work_folder(spark, "transactions")
@@ -76,7 +84,10 @@ FROM ({LATEST_DELIVERIES_SQL})
 def row_count_rerun_upsert(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store all dates' counts, then only the redelivered ones', each with the `run` it is from."""
+    """Store all dates' counts, then only the redelivered ones', each with the `run` it is from.
+
+    Returns the stored table: `date`, `result` and `run`, which is 2 for the redelivered dates.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     table = DatedTable(spark, output or work_folder(spark, "row-counts"))
     for run, delivery in enumerate((snapshot.transactions(), snapshot.reissued()), start=1):
@@ -93,7 +104,11 @@ FROM ({ROWS_PER_DELIVERY_SQL})
 def write_once_row_counts(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish both exports' counts without ever replacing one, and tell how redeliveries fared."""
+    """Publish both exports' counts without ever replacing one, and tell how redeliveries fared.
+
+    For readers who must never see a result change. Per redelivered `date`: the `outcome` (written
+    or refused) and the `result` that is stored in the end.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     results = DailyResults(spark, output or work_folder(spark, "write-once"))
     results.publish_once(count_per_date(snapshot.transactions()))

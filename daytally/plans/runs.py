@@ -59,7 +59,11 @@ GROUP BY request_id, requested_at, r.date
 
 
 def job_argument_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Judge the arguments of every job call, and give the paths of the accepted ones."""
+    """Judge the arguments of every job call, and give the paths of the accepted ones.
+
+    Per `request_id`: the `verdict` (unknown_job, no_bucket, bad_date or ok), `input_path` and
+    `output_path`. Arguments are taken as typed, so a padded date is a bad one.
+    """
     return runs.check_arguments(Snapshot(spark, snapshot_dir).requests())
 
 
@@ -76,7 +80,11 @@ FROM (SELECT *, if(verdict = 'ok', 's3a://' || bucket_arg, NULL) AS root
 
 
 def hourly_csv_sum_runs(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Give the total of every run of the CSV sum, over the files that had arrived by its start."""
+    """Give the total of every run of the CSV sum, over the files that had arrived by its start.
+
+    Per valid call: `request_id`, `requested_at`, how many `files` it saw, and their sum as
+    `result`.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     return runs.csv_sum_runs(snapshot.requests(), snapshot.csv_lines())
 
@@ -96,7 +104,11 @@ GROUP BY request_id, requested_at
 
 
 def hourly_row_count_runs(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Give the outcome of every row count run, over the files that had arrived by its start."""
+    """Give the outcome of every row count run, over the files that had arrived by its start.
+
+    Per valid call: `request_id`, `date`, the `status` that its folder had then (ok, empty, missing
+    or error) and, if that was ok, the count as `result`.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     return runs.row_count_runs(snapshot.requests(), snapshot.arrivals()).drop("requested_at")
 
@@ -105,7 +117,11 @@ HOURLY_ROW_COUNT_RUNS_SQL = f"SELECT request_id, date, status, result FROM ({ROW
 
 
 def published_row_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Tell which run's count stands for each date, and how many runs have failed since."""
+    """Tell which run's count stands for each date, and how many runs have failed since.
+
+    A failed run leaves the earlier result in place. Per `date` that ever succeeded: the
+    `request_id` and `result` of its last success, and `failed_since`.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     return runs.standing_results(runs.row_count_runs(snapshot.requests(), snapshot.arrivals()))
 
@@ -122,7 +138,11 @@ QUALIFY failed_since = min(failed_since) OVER (PARTITION BY date)
 
 
 def published_count_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Tell for each date whether its published count still matches what its folder holds."""
+    """Tell for each date whether its published count still matches what its folder holds.
+
+    Per `date`: the `published` count, the folder's final `status` and `result`, and a `verdict`
+    (current, outdated, unpublished or unverifiable).
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     arrivals = stored_copy(snapshot.arrivals(), "arrivals")
     published = runs.standing_results(runs.row_count_runs(snapshot.requests(), arrivals))
@@ -143,7 +163,11 @@ LEFT JOIN ({PUBLISHED_ROW_COUNTS_SQL}) p USING (date)
 def stale_date_recount(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Find the dates that got rows after their last run, and publish their counts anew."""
+    """Find the dates that got rows after their last run, and publish their counts anew.
+
+    Per such `date`: `last_run`, the `late_rows` that came after it, and the full count as `result`.
+    The results of other dates in `output` are not touched.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     stale = pinned(runs.stale_dates(snapshot.requests(), snapshot.row_arrivals()))
     DailyResults(spark, output or work_folder(spark, "recount")).publish(stale)
@@ -162,7 +186,10 @@ HAVING late_rows > 0
 def unrequested_date_backfill(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the counts of the dates that were uploaded but that no valid call ever named."""
+    """Publish the counts of the dates that were uploaded but that no valid call ever named.
+
+    Returns `date` and `result` of each. The results of other dates in `output` are not touched.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     counts = count_per_date(snapshot.transactions())
     missed = pinned(runs.unrequested_dates(snapshot.requests(), counts))

@@ -17,7 +17,11 @@ _KEY_ORDER = ", ".join(f"{name} NULLS LAST" for name in TRANSACTION_COLUMNS)
 
 
 def ordered_sample(spark: SparkSession, snapshot_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Take the first transactions in the order of all columns, the same ones in every run."""
+    """Take the first transactions in the order of all columns, the same ones in every run.
+
+    A plain limit returns whatever is read first. Here the order is ascending with nulls last, so it
+    does not matter how the rows are spread over files.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions().drop("date")
     return first_rows(transactions, TRANSACTION_COLUMNS, size)
 
@@ -26,7 +30,10 @@ ORDERED_SAMPLE_SQL = f"SELECT {_COLUMNS} FROM tx_records ORDER BY {_KEY_ORDER} L
 
 
 def sample_label_bias(spark: SparkSession, snapshot_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Set the labels of the ordered sample beside those of all rows, to show what it misses."""
+    """Set the labels of the ordered sample beside those of all rows, to show what it misses.
+
+    Per `tx_fraud`: `sample_count`, `count`, `sample_share` and `share`.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions()
     return compare_with_sample(transactions, first_rows(transactions, TRANSACTION_COLUMNS, size))
 
@@ -43,7 +50,10 @@ FROM (SELECT tx_fraud, count(*) AS count FROM tx_records GROUP BY tx_fraud) t
 
 
 def sample_per_label(spark: SparkSession, snapshot_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Take the first transactions of each label value, so that rare frauds are seen too."""
+    """Take the first transactions of each label value, so that rare frauds are seen too.
+
+    The order is that of `ordered_sample`, and each row has its `position` within its label.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions().drop("date")
     return first_rows_per_group(transactions, LABEL, TRANSACTION_COLUMNS, size)
 
@@ -59,7 +69,10 @@ QUALIFY position <= 5
 def sample_per_date(
     spark: SparkSession, snapshot_dir: str, output: str | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Store the first transactions of every date, in the order of all columns."""
+    """Store the first transactions of every date, in the order of all columns.
+
+    Returns the stored rows, each with its `date` and its `position` within that date.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions()
     return exports.export_daily_samples(transactions, output or work_folder(spark, "samples"), size)
 
@@ -80,7 +93,11 @@ def random_sample_export(
     fraction: float = exports.SAMPLE_FRACTION,
     seed: int = exports.SAMPLE_SEED,
 ) -> DataFrame:
-    """Store a random sample of all dates, for trying jobs out on a small scale."""
+    """Store a random sample of all dates, for trying jobs out on a small scale.
+
+    Every row is drawn with the chance `fraction`, and the same files and `seed` draw the same rows.
+    Returns the stored rows with their `date`.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions()
     output = output or work_folder(spark, "random-sample")
     return exports.export_random_sample(transactions, output, fraction, seed)
@@ -92,7 +109,10 @@ def capped_file_write(
     output: str | None = None,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> DataFrame:
-    """Export all transactions by date in files of limited size, and describe those files."""
+    """Export all transactions by date in files of limited size, and describe those files.
+
+    Per `date`, read back from the export: `rows_written`, `files`, and `max_rows` in one file.
+    """
     transactions = Snapshot(spark, snapshot_dir).transactions()
     output = output or work_folder(spark, "export")
     return exports.export_capped(transactions, output, max_rows_per_file)

@@ -1,5 +1,6 @@
 """The command line: every command runs, and the exit code tells whether it did its work."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -149,6 +150,13 @@ def test_an_empty_or_missing_bucket_is_refused(spark, caplog):
         main(["csv-sum"])
 
 
+@pytest.mark.parametrize("command, names", [("inspect", INSPECTIONS), ("stream", STREAMS)])
+def test_help_describes_every_name(capsys, command, names):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    assert re.findall(r"^([a-z-]+)\n    \S", capsys.readouterr().out, re.MULTILINE) == list(names)
+
+
 def test_snapshot_reports(spark, snapshot_dir, tmp_path, capsys):
     snapshot = ["--snapshot", snapshot_dir("sf0.001")]
     assert main(["report", "label_counts", *snapshot]) == 0
