@@ -136,6 +136,7 @@ def _fit_regression(training: DataFrame) -> tuple[float, dict[str, float]]:
     regression = LogisticRegression(
         labelCol=LABEL, weightCol="weight", regParam=1 / rows.total(), tol=1e-5
     )
+    # The cells are so few that more tasks would only slow each iteration down.
     fitted = regression.fit(cells.withColumn("features", array_to_vector(features)).coalesce(1))
     return fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
 
