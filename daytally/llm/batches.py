@@ -6,6 +6,7 @@ memory in proportion to the larger of a chunk and the longest text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 from typing import Iterator
@@ -13,7 +14,8 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
@@ -67,6 +69,19 @@ def slices(values: pa.Array, sizes: pa.Array, size: int) -> Iterator[pa.Array]:
     return (values[start:stop] for start, stop in pairwise([*starts, len(values)]))
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. Unlike a plain broadcast, this takes its code along."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _sql_type(arrow_type: pa.DataType) -> str:
     if pa.types.is_list(arrow_type):
         return f"ARRAY<{_sql_type(arrow_type.value_type)}>"

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm.corpus import read_documents
+from daytally.llm.bpe import encode_documents
+from daytally.llm.bpe_vocabulary import Vocabulary
+from daytally.llm.corpus import is_held_out, read_documents, read_table
+from daytally.llm.language import LanguageModel, identify_languages
+from daytally.llm.licenses import fit_license_classifier, scan_licenses
 from daytally.llm.mixing import Mix, mix_sources
+from daytally.llm.pii import find_pii, fit_pii_tagger
+from daytally.llm.pii_patterns import PATTERN_KINDS
+from daytally.llm.quality_classifier import fit_quality_classifier, score_documents
 from daytally.llm.quality_rules import judge_documents
 from daytally.llm.simhash import near_duplicate_groups
 
 # The sources weigh 1, 2 and 3 in turn and share as many words as the corpus has.
 STANDARD_MIX = Mix(weights=(1, 2, 3), budget_share=1.0, max_epochs=3)
+MIN_QUALITY_SCORE = 0.3
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +39,58 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = judge_documents(read_documents(spark, folder))
     return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    encoded = encode_documents(read_documents(spark, folder), Vocabulary.load(), round_trip=True)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. The held-out documents show how far to trust it."""
+    docs = read_documents(spark, folder).withColumn("held_out", is_held_out())
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learned quality score. The labels of held-out documents play no part."""
+    docs = read_documents(spark, folder).withColumn("held_out", is_held_out())
+    model = fit_quality_classifier(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return score_documents(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The strictest licence that each document declares, and all notices found in it."""
+    docs = read_documents(spark, folder)
+    scanned = scan_licenses(docs, fit_license_classifier(docs))
+    return scanned.select("doc_id", "license_family", "license", "usage", "notices")
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those from patterns."""
+    docs = read_documents(spark, folder)
+    by_pattern = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(by_pattern, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    return find_pii(docs, fit_pii_tagger(docs)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
