@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytally.llm.bpe import encode_documents
 from daytally.llm.bpe_vocabulary import Vocabulary
 from daytally.llm.corpus import is_held_out, read_documents, read_table
-from daytally.llm.language import LanguageModel, identify_languages
+from daytally.llm.language import fit_language_model, identify_languages
 from daytally.llm.licenses import fit_license_classifier, scan_licenses
 from daytally.llm.mixing import Mix, mix_sources
 from daytally.llm.pii import find_pii, fit_pii_tagger
@@ -56,7 +56,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. The held-out documents show how far to trust it."""
     docs = read_documents(spark, folder).withColumn("held_out", is_held_out())
-    model = LanguageModel.fit(docs.where("NOT held_out"))
+    model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
