@@ -70,19 +70,20 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `near_duplicate_groups`: that with the lowest id.
 
     Null ids come last, and a digest of the text decides between equal ids. Of rows that agree in
-    both id and text, any one stays. The texts are shuffled once, by id and digest.
+    both id and text, any one stays. The texts are shuffled once, by a digest of the two.
     """
     doc_id, text = named(id_col), text_of(text_col)
-    identity = record(unnamed=doc_id.isNull(), id=doc_id, digest=F.unhex(F.md5(text)))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.md5(text), doc_id.cast("string"))))
+    identity = record(unnamed=doc_id.isNull(), id=doc_id, digest=digest)
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
     members = stored_copy(docs.select(identity.alias("member"), fingerprint), "simhashes")
     key, copy = unused_name(docs, "member"), unused_name(docs, "copy")
     groups = _grouped_fingerprints(members, max_distance).groupBy("label")
-    keepers = groups.agg(F.min("member").alias(key)).select(key)
+    keepers = groups.agg(F.min("member").digest.alias(key)).select(key)
 
     # Spark applies this limit before the shuffle too, so a much repeated row loads no one task.
     number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    unique = docs.withColumn(key, identity).withColumn(copy, number).where(F.col(copy) == 1)
+    unique = docs.withColumn(key, digest).withColumn(copy, number).where(F.col(copy) == 1)
     return unique.join(keepers, key, "left_semi").drop(key, copy)
 
 
