@@ -21,6 +21,7 @@ TOKEN = r"[\p{L}\p{N}]+"
 SPELLINGS = ("licence", "license")
 
 _EXAMPLES_PER_WORDING = 48
+_SHORTEST_EXCERPT = 10
 _CALIBRATION_SHARE = 0.25
 _PENALTY = 0.05
 # A paragraph of the corpus that has this much of a template is no example of ordinary text.
@@ -99,12 +100,20 @@ def _examples(
     wordings: list[tuple[str, int]], ordinary: list[str], draw: random.Random
 ) -> Iterator[tuple[str, int]]:
     for text, label in wordings * _EXAMPLES_PER_WORDING:
-        notice = text if text.endswith(".") else draw.choice(FRAMES).format(text)
+        notice = _excerpt(text, draw) if text.endswith(".") else draw.choice(FRAMES).format(text)
         beside = draw.choice(ordinary) if ordinary and draw.random() < 0.4 else ""
         yield f"{beside} {notice}", label
     yield from ((paragraph, 0) for paragraph in [*ordinary, *[""] * _EXAMPLES_PER_WORDING])
 
 
+def _excerpt(sentence: str, draw: random.Random) -> str:
+    """A stretch of the sentence, since long notices are often cut or reworded."""
+    words = sentence.split()
+    length = draw.randint(min(_SHORTEST_EXCERPT, len(words)), len(words))
+    start = draw.randint(0, len(words) - length)
+    return " ".join(words[start : start + length])
+
+
 def _regression(design: _Design) -> np.ndarray:
     def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
         loss, errors = _cross_entropy(design.times(flat.reshape(design.width, -1)), design.labels)
