@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from daytally.functions.cells import named
 
-# A word is a run of anything but ASCII white space. `bytes.split` finds the same words.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def text_of(name: str) -> Column:
     """The named column as text, with null read as the empty text."""

@@ -12,19 +12,24 @@ documents themselves are judged where they lie.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.frames import literal_frame, stored_copy
 from daytally.functions.cells import named
-from daytally.llm.columns import WORD, record, text_of, unused_name, with_fields
+from daytally.llm.batches import map_texts
+from daytally.llm.columns import record, text_of, unused_name, with_fields
 from daytally.llm.prefix_sums import with_total_before
 
 _LEAST_QUALITY = 1e-9
 _RANDOM_BITS = 52
+_CLUTTER = (string.punctuation + string.digits).encode()
+_MEASURES = pa.struct({"size": pa.int64(), "quality": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -111,9 +116,9 @@ def _decide(docs: DataFrame, mix: Mix) -> tuple[DataFrame, str]:
 def _draw(mix: Mix) -> Column:
     """A document's `size` and its `key`: an exponential variate divided by its quality."""
     text = text_of(mix.text_col)
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    size = named(mix.size_col) if mix.size_col else F.size(words)
-    quality = named(mix.quality_col).cast("double") if mix.quality_col else _quality(text, words)
+    measures = map_texts(lambda texts: list(map(_size_and_quality, texts)), text, _MEASURES)
+    size = named(mix.size_col) if mix.size_col else measures["size"]
+    quality = named(mix.quality_col).cast("double") if mix.quality_col else measures["quality"]
     bits = F.xxhash64(F.lit(mix.seed), named(mix.id_col), text)
     uniform = (F.shiftrightunsigned(bits, 64 - _RANDOM_BITS) + 0.5) / 2**_RANDOM_BITS
     return record(
@@ -122,10 +127,12 @@ def _draw(mix: Mix) -> Column:
     )
 
 
-def _quality(text: Column, words: Column) -> Column:
-    variety = F.try_divide(F.size(F.array_distinct(words)), F.size(words))
-    clutter = F.try_divide(F.regexp_count(text, F.lit(r"[\p{Punct}\d]")), F.length(text))
-    return F.sqrt(variety) * F.pow(1 - clutter, 4)
+def _size_and_quality(text: str) -> tuple[int, float]:
+    data = text.encode()
+    if not (words := data.split()):
+        return 0, 0.0
+    variety, tidiness = len(set(words)) / len(words), len(data.translate(None, _CLUTTER)) / len(data)
+    return len(words), math.sqrt(variety) * tidiness**4
 
 
 def _targets(draws: DataFrame, mix: Mix) -> DataFrame:
