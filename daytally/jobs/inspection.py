@@ -103,7 +103,7 @@ INSPECTIONS: dict[str, Inspection] = {
     "labels": _of_transactions(labels.value_counts),
     "labels-per-date": _of_transactions(labels.value_counts_per_date),
     "labels-per-terminal": _of_transactions(labels.fraud_counts),
-    "label-shares": _of_transactions(estimates.approx_value_shares),
+    "label-shares": _of_transactions(labels.value_shares),
     "frequent-terminals": _of_transactions(estimates.frequent_values),
     "distinct-ids": _of_transactions(estimates.distinct_per_date),
 }

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.cells import named
-from daytally.operators.labels import value_shares
-from daytally.schemas import LABEL
 
 DISTINCT_IDS = {
     "transaction_id": "transaction_ids",
@@ -23,20 +21,6 @@ _HLL_BITS = 14
 _MERGE_GROUPS = 256
 
 
-def approx_value_shares(
-    rows: DataFrame, label: str = LABEL, error: float = 0.005, risk: float = 1e-9, seed: int = 0
-) -> DataFrame:
-    """Each value's `share`, off by more than `error` with a chance of at most `risk`.
-
-    The size of the sample follows from the Dvoretzky-Kiefer-Wolfowitz inequality and depends on
-    neither the number of rows nor the number of values. Smaller inputs are counted exactly.
-    """
-    needed = 2 * math.log(2 / risk) / error**2
-    labels = rows.select(named(label))
-    total = labels.count()
-    return value_shares(labels.sample(needed / total, seed) if total > needed else labels, label)
-
-
 def frequent_values(
     rows: DataFrame, name: str = "terminal_id", min_share: float = 0.005, error: float = 0.001
 ) -> DataFrame:

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from daytally.frames import pinned, stored_copy
 from daytally.functions.dates import require_date
-from daytally.operators.estimates import frequent_values
 from daytally.operators.lookup import lookup_join
-from daytally.schemas import LABEL
+from daytally.schemas import LABEL, TRANSACTION_COLUMNS
 
 # All that the regression knows of a transaction: about 4,000 combinations, however many rows.
 _TRAITS = (
@@ -46,9 +45,6 @@ _FEATURES = {
     "atm": "channel_no = 3",
     "unknown_channel": "channel_no = 0",
 }
-_IDENTITY = "xxhash64(transaction_id, tx_datetime, terminal_id, tx_amount) AS identity"
-# Copies of one transaction can bend the fit only from about this share of all rows on.
-_FLOOD_SHARE = 0.002
 # Every terminal starts as if it had had this many frauds, all of them expected.
 _PRIOR_FRAUDS = 3.0
 
@@ -63,11 +59,11 @@ class FraudModel:
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> FraudModel:
-        """Learn from the rows labelled 0 or 1, in three passes that shuffle only summaries."""
-        training = _weighted(_labelled(transactions))
+        """Learn from the rows labelled 0 or 1. Exact copies of a transaction count as one."""
+        training = stored_copy(_without_copies(_labelled(transactions)), "training-rows")
         intercept, slopes = _fit_regression(training)
-        expected = F.sum(F.col("weight") * _chance(_log_odds(intercept, slopes)))
-        risk = (F.expr(f"sum(weight * {LABEL})") + _PRIOR_FRAUDS) / (expected + _PRIOR_FRAUDS)
+        expected = F.sum(_chance(_log_odds(intercept, slopes)))
+        risk = (F.sum(LABEL) + _PRIOR_FRAUDS) / (expected + _PRIOR_FRAUDS)
         risks = training.dropna(subset="terminal_id").groupBy("terminal_id").agg(risk.alias("risk"))
         return cls(intercept, slopes, stored_copy(risks, "terminal-risks"))
 
@@ -113,19 +109,16 @@ def _labelled(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col(LABEL).isin(0, 1))
 
 
-def _weighted(labelled: DataFrame) -> DataFrame:
-    """Terminal, label, traits and a `weight` by which a flood of copies counts as one row."""
-    rows = labelled.selectExpr(_IDENTITY, "terminal_id", LABEL, *_TRAITS)
-    # At most 2 / _FLOOD_SHARE transactions can be that frequent.
-    floods = pinned(frequent_values(rows, "identity", _FLOOD_SHARE, error=_FLOOD_SHARE / 2))
-    counted = rows.join(F.broadcast(floods), "identity", "left")
-    return counted.withColumn("weight", F.expr("1 / coalesce(count, 1)")).drop("identity", "count")
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """Terminal, label and traits of each distinct transaction. A hash stands for its columns."""
+    identity = f"xxhash64({', '.join(TRANSACTION_COLUMNS)}) AS identity"
+    return labelled.selectExpr(identity, "terminal_id", LABEL, *_TRAITS).distinct().drop("identity")
 
 
 def _fit_regression(training: DataFrame) -> tuple[float, dict[str, float]]:
     """Fit on the counts of equal traits, so that the iterations never return to the rows."""
-    traits_and_label = training.drop("terminal_id", "weight").columns
-    cells = pinned(training.groupBy(*traits_and_label).agg(F.sum("weight").alias("weight")))
+    traits_and_label = training.drop("terminal_id").columns
+    cells = pinned(training.groupBy(*traits_and_label).agg(F.count("*").alias("weight")))
     rows = Counter()
     for label, weight in cells.select(LABEL, "weight").collect():
         rows[label] += weight

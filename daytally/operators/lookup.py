@@ -20,13 +20,19 @@ def lookup_join(
 ) -> DataFrame:
     """Left join `rows` with a stored `lookup` table that has one narrow row per key.
 
-    A lookup of up to `max_broadcast_rows` is broadcast. Of a larger one only the entries of the
-    `hot_keys` most used keys are. The other rows are shuffled, and none of their keys can hold
-    more than one in `hot_keys` of all rows.
+    A lookup of up to `max_broadcast_rows` is broadcast. A larger one takes a `hot_key_join`.
     """
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), key, "left")
+    return hot_key_join(rows, lookup, key, hot_keys)
 
+
+def hot_key_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """The same join, broadcasting only the entries of the `hot_keys` most used keys.
+
+    The other rows are shuffled, and none of their keys can hold more than one in `hot_keys` of all
+    rows. Both sides are read more than once.
+    """
     most_used = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(hot_keys)
     hot = F.broadcast(stored_copy(most_used.select(F.col(key).alias("_hot_key")), "hot-keys"))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.operators.estimates import approx_value_shares, distinct_per_date, frequent_values
+from daytally.operators.estimates import distinct_per_date, frequent_values
 from daytally.operators.fraud_model import score_later_dates, score_quality
+from daytally.operators.labels import value_shares
 from daytally.schemas import LABEL
 from daytally.sources.snapshot import Snapshot
 
@@ -15,12 +16,12 @@ FIRST_SCORED_DATE = date(2020, 3, 1)
 
 
 def approx_label_shares(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Estimate the share of each label value to within 0.005.
+    """Give the share of each label value, in place of a guess from a few rows.
 
-    Per `tx_fraud`: `share`, from a random sample whose size does not grow with the data. Very rare
-    values may be absent.
+    Per `tx_fraud`: `share`, with an error of zero at every size. A sample of rows would read the
+    whole column too, and one pass that counts it shuffles only a row per task and value.
     """
-    return approx_value_shares(Snapshot(spark, snapshot_dir).transactions(), LABEL, error=0.005)
+    return value_shares(Snapshot(spark, snapshot_dir).transactions(), LABEL)
 
 
 def approx_frequent_terminals(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.operators.estimates import approx_value_shares, distinct_per_date, frequent_values
+from daytally.operators.estimates import distinct_per_date, frequent_values
+from daytally.operators.labels import value_shares
 from daytally.plans import estimates
 from daytally.sources.snapshot import Snapshot
 from tests.support import JAN_19
@@ -51,13 +52,12 @@ def test_reports_are_within_their_errors(spark, snapshot_dir, snapshot):
     assert_distinct_counts_are_close(estimates.approx_distinct_per_date(spark, folder), rows)
 
 
-def test_shares_of_a_large_input_come_from_a_sample_even_if_labels_are_clustered(spark):
-    number = F.col("id")
-    label = F.when(number < 100_000, 1).when(number < 130_000, None).otherwise(0)
-    rows = spark.range(5_000_000).select(label.alias("tx_fraud"))
-    estimate = approx_value_shares(rows)
-    assert_shares_are_close(estimate, rows, 0.005)
-    assert dict(estimate.collect())[1] != 0.02
+@pytest.mark.parametrize("size", [500, 5_000_000])
+def test_shares_are_exact_at_every_size_even_if_labels_are_clustered(spark, size):
+    place = F.col("id") / size
+    label = F.when(place < 0.02, 1).when(place < 0.03, None).otherwise(0)
+    shares = value_shares(spark.range(size).select(label.alias("tx_fraud")))
+    assert dict(shares.collect()) == {1: 0.02, None: 0.01, 0: 0.97}
 
 
 def test_frequent_values_are_found_among_far_more_values_than_the_sketch_holds(spark):
