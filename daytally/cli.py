@@ -26,7 +26,7 @@ from daytally.sinks.parquet import write_table
 from daytally.sources.date_folders import Dates
 from daytally.sources.object_store import ObjectStore
 from daytally.storage import Folder
-from daytally.streaming.jobs import STREAMS
+from daytally.streaming.jobs import STREAMS, start_broken_file_log
 from daytally.streaming.runner import StreamSettings, run_stream
 
 log = logging.getLogger("daytally")
@@ -94,7 +94,9 @@ def _empty_check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _count_all(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store the row counts of all date folders as one table."""
+    """Store the row counts of all date folders as one table, or replace those of some."""
+    if args.date:
+        return count_table.recount_dates(spark, _bucket(spark, args), args.date)
     job = count_table.count_resumably if args.resumable else count_table.count_all_dates
     return job(spark, _bucket(spark, args))
 
@@ -164,7 +166,8 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a result up to date by reading only the files that are new."""
     settings = StreamSettings(every=args.every, skip_broken=args.skip_broken)
-    run_stream(STREAMS[args.name], spark, _bucket(spark, args), settings)
+    beside = [start_broken_file_log] if args.skip_broken and args.name != "csv-sum" else []
+    run_stream(STREAMS[args.name], spark, _bucket(spark, args), settings, beside)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -278,8 +281,11 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, *bucket, *table)
     add("refresh", _refresh, *bucket, some_dates, *table)
     add("empty-check", _empty_check, *bucket, *table)
-    resumable = _option("--resumable", action="store_true", help="keep dates that are finished")
-    add("count-all", _count_all, *bucket, resumable, *table)
+    scope = ArgumentParser(add_help=False)
+    either = scope.add_mutually_exclusive_group()
+    either.add_argument("--resumable", action="store_true", help="keep dates that are finished")
+    either.add_argument("--date", help="replace only these dates", **several)
+    add("count-all", _count_all, *bucket, scope, *table)
     sample_path = _option("--output", help="default: sample_data.parquet in the output folder")
     add("sample-file", _sample_file, *preview, sample_path, file_cap)
     add("preview", _preview, *preview)

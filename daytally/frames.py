@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.conversion import LocalDataToArrowConversion
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from daytally.storage import literal_path, work_folder
 
@@ -15,12 +14,10 @@ from daytally.storage import literal_path, work_folder
 def literal_frame(
     spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str
 ) -> DataFrame:
-    """A DataFrame of a few values, such as dates or paths. Arrow spares it the Python workers."""
+    """A DataFrame of a few plain values, such as dates. Arrow spares it the Python workers."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = list(rows)
-    if not rows:
-        return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-    return spark.createDataFrame(LocalDataToArrowConversion.convert(rows, schema, False), schema)
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), schema.names), schema)
 
 
 def pinned(summary: DataFrame) -> DataFrame:

@@ -16,11 +16,14 @@ def named(name: str) -> Column:
 
 
 def preview_cell(field: T.StructField, width: int | None = None) -> Column:
-    """A value as one line of text, never null, of at most `width` code points if given."""
+    """A value as one line of text, never null, of at most `width` code points if given.
+
+    Only a cell of limited width leaves out the fractions of a second.
+    """
     if width is not None and width <= len(_ELLIPSIS):
         raise ValueError(f"A cell must be wider than {len(_ELLIPSIS)} characters, not {width}")
     text = named(field.name).cast("string")
-    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+    if width is not None and isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
         text = F.substring_index(text, ".", 1)
     for character, escape in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))

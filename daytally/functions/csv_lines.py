@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ _INTEGER = "[+-]?[0-9]+"
 # Nearly all lines look like this. They need neither splitting nor a check of their range.
 _USUAL_LINE = r"\A-?[0-9]{1,9}\z"
 
+# A number up to the first comma, or in quotes. At the end of a line the closing one may be cut off.
+_LENIENT_LINE = rf'\A(?:{_INTEGER}(?:,|\z)|"{_INTEGER}(?:"[ \t]*(?:,|\z)|\\?\z))'
+_ANY_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x10000))))
+_ASCII_DIGITS = "".join(str(unicodedata.decimal(digit)) for digit in _ANY_DIGITS)
+
 
 def is_skipped(line: Column) -> Column:
     """Blank lines and lines whose first character starts a comment give no row."""
@@ -27,3 +34,14 @@ def line_value(line: Column) -> Column:
     return F.when(line.rlike(_USUAL_LINE), line.cast("int")).when(
         is_integer, F.btrim(field, F.lit('"')).try_cast("int")
     )
+
+
+def lenient_line_value(line: Column) -> Column:
+    """`line_value`, but as forgiving as Spark's CSV reader.
+
+    That also takes the digits of other scripts, blanks after a closing quote, and a cut-off `"12`.
+    """
+    plain = F.translate(line, _ANY_DIGITS, _ASCII_DIGITS)
+    return F.when(line.rlike(_USUAL_LINE), line.cast("int")).when(
+        plain.rlike(_LENIENT_LINE), F.regexp_extract(plain, _INTEGER, 0).try_cast("int")
+    )

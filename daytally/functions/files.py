@@ -24,19 +24,22 @@ def is_data_file(name: Column, extension: str) -> Column:
     return name.endswith(f".{extension}") & ~name.startswith("_") & ~name.startswith(".")
 
 
-def lies_in(encoded_name: str) -> Column:
-    """Whether the row's file lies directly in a folder of this name."""
-    return _folder_ends_with(f"/{encoded_name}")
+def lies_in(folder_uri: str) -> Column:
+    """Whether the row's file lies directly in the folder of this percent-encoded address."""
+    return _lies_below(folder_uri, 0)
 
 
-def lies_in_date_folder_of(encoded_name: str) -> Column:
-    """Whether the row's file lies directly in a date folder whose parent has this name."""
-    return _folder_ends_with(f"/{encoded_name}/", DATE_WIDTH) & folder_date().isNotNull()
+def lies_in_date_folder_of(folder_uri: str) -> Column:
+    """Whether the row's file lies directly in a date folder of the folder of this address."""
+    return _lies_below(folder_uri, DATE_WIDTH + 1) & folder_date().isNotNull()
 
 
 def folder_date() -> Column:
     """The date of the folder that holds the row's file. Spark prunes files by a filter on it."""
-    return _folder_bytes(DATE_WIDTH).cast("string").try_cast("date")
+    # This runs for every row, and cutting by position is many times cheaper than seeking slashes.
+    start = -(F.octet_length(FILE_NAME) + 1 + DATE_WIDTH)
+    name = F.substring(F.col(FILE_PATH).cast("binary"), start, DATE_WIDTH)
+    return name.cast("string").try_cast("date")
 
 
 def parent_date(path: Column | str) -> Column:
@@ -50,14 +53,15 @@ def plain_name(encoded: Column) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _folder_ends_with(text: str, skip: int = 0) -> Column:
-    return _folder_bytes(len(text.encode()), skip) == F.lit(text.encode())
+def _lies_below(folder_uri: str, between: int) -> Column:
+    """Whether the file's path is the folder's, then so many bytes, then the file's name."""
+    before_name = F.octet_length(FILE_PATH) - F.octet_length(FILE_NAME)
 
+    def follows(prefix: str) -> Column:
+        return (before_name == len(prefix.encode()) + between) & F.col(FILE_PATH).startswith(prefix)
 
-def _folder_bytes(width: int, skip: int = 0) -> Column:
-    """The `width` bytes before the last `skip` bytes in the path of the file's folder.
-
-    This runs for every row, and cutting by position is many times cheaper than seeking slashes.
-    """
-    start = -(F.octet_length(FILE_NAME) + 1 + skip + width)
-    return F.substring(F.col(FILE_PATH).cast("binary"), start, width)
+    # Spark spells an address without a host in both ways: `file:/a` and `file:///a`.
+    short = folder_uri.replace(":///", ":/", 1) + "/"
+    if "://" in short:
+        return follows(short)
+    return follows(short) | follows(short.replace(":/", ":///", 1))

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.bucket import Bucket
-from daytally.frames import pinned
+from daytally.frames import literal_frame, pinned
 from daytally.schemas import DATED_RESULT_SCHEMA
 from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.placement import spread_summary
 from daytally.sinks.resumable_counts import ResumableCounts
-from daytally.sources.date_folders import count_folder_rows, list_dates
+from daytally.sources.date_folders import Dates, count_folder_rows, list_dates
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,23 @@ def count_all_dates(spark: SparkSession, bucket: Bucket) -> DataFrame:
     return table.read(DATED_RESULT_SCHEMA)
 
 
+def recount_dates(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
+    """Replace or add only these dates' counts in the table of `count_all_dates`, and return it.
+
+    A date without a folder keeps its count. One whose folder now has no rows gets a null count,
+    which the returned table leaves out.
+    """
+    table = DatedTable(spark, bucket.output(TABLE_NAME))
+    days = list_dates(spark, bucket.date_folders, dates)
+    if not days:
+        raise FileNotFoundError(f"None of these dates has a folder in {bucket.date_folders}")
+    found = dict(count_folder_rows(spark, bucket.date_folders, days).collect())
+    counts = literal_frame(spark, ((day, found.get(day)) for day in days), DATED_RESULT_SCHEMA)
+    table.replace_dates(counts)
+    log.info("Stored the row counts of %d dates in %s", len(days), table.path)
+    return table.read(DATED_RESULT_SCHEMA).dropna()
+
+
 def count_resumably(
     spark: SparkSession,
     bucket: Bucket,

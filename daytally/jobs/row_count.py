@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from daytally.operators.checks import audit_results
 from daytally.operators.runs import row_count_requests
 from daytally.sinks.daily_results import DailyResults
 from daytally.sinks.parquet import read_result
-from daytally.sources.date_folders import Dates, PartitionedFolder, list_dates
+from daytally.sources.date_folders import Dates, list_dates
 from daytally.sources.folder_health import folder_status
 
 log = logging.getLogger(__name__)
@@ -117,8 +115,8 @@ def require_readable(outcomes: DataFrame) -> DataFrame:
 
 
 def _inspect(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
-    """Count the folders now and log how each fared."""
-    outcomes = _isolated_status(spark, bucket, sorted({require_date(day) for day in dates}))
+    """Count the folders now and log how each fared. A fault that is no file's is raised."""
+    outcomes = sorted(folder_status(spark, bucket.date_folders, dates).collect())
     for outcome in outcomes:
         source = f"{bucket.date_folders}/{outcome.date}"
         if outcome.status == OK:
@@ -131,21 +129,6 @@ def _inspect(spark: SparkSession, bucket: Bucket, dates: Dates) -> DataFrame:
     return literal_frame(spark, outcomes, _OUTCOME_SCHEMA)
 
 
-def _isolated_status(spark: SparkSession, bucket: Bucket, dates: list[date]) -> list[Row]:
-    """The `folder_status` of the dates, where no failure reaches beyond its own date.
-
-    Broken files do not make it fail. If something else does, such as a folder that may not be
-    read, the dates are halved until the one at fault stands alone.
-    """
-    try:
-        return sorted(folder_status(spark, bucket.date_folders, dates).collect())
-    except (PySparkException, Py4JJavaError, PartitionedFolder) as failure:
-        if len(dates) <= 1:
-            return [Row(date=day, status=ERROR, result=None, error=str(failure)) for day in dates]
-    halves = dates[: len(dates) // 2], dates[len(dates) // 2 :]
-    return [outcome for half in halves for outcome in _isolated_status(spark, bucket, half)]
-
-
 def _having(outcomes: DataFrame, *statuses: str) -> DataFrame:
     return outcomes.where(F.col("status").isin(*statuses))
 

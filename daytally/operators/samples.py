@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daytally.frames import literal_frame, pinned_if_small
+from daytally.frames import pinned, pinned_if_small
 from daytally.functions.cells import named, preview_cell
 from daytally.functions.files import FILE_NAME, ROW_INDEX
 
@@ -21,7 +21,7 @@ _BUCKETS_PER_SAMPLE_ROW = 8
 def any_rows(rows: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """Whichever `size` rows are read first. They are fetched once, so they stay the same."""
     # Unlike a limit inside a plan, `take` stops at the first files that hold enough rows.
-    return literal_frame(rows.sparkSession, rows.take(require_size(size)), rows.schema)
+    return pinned(rows.sparkSession.createDataFrame(rows.take(require_size(size)), rows.schema))
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], size: int = SAMPLE_SIZE) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.bucket import ROW_COUNT_SUFFIX
@@ -65,24 +65,15 @@ class DailyResults:
         return list(filter(None, (as_date(name.removesuffix(ROW_COUNT_SUFFIX)) for name in names)))
 
     def _store(self, counts: Mapping[date, int | None], replace: bool) -> dict[date, bool]:
-        if not counts:
-            return {}
-        # Spark cannot give partitions these names. New results are written together as
-        # partitions and then renamed; only the others need a write of their own.
-        taken = set(self._begun(counts))
-        new = {day: rows for day, rows in counts.items() if rows and day not in taken}
-        with self._folder.staging() as staging:
-            if new:
-                staged = literal_frame(self._spark, new.items(), DATED_RESULT_SCHEMA)
-                DatedTable(self._spark, self._folder / staging).replace_all(staged)
-
-            def store(day: date) -> bool:
-                if day in new and self._folder.move_if_free(f"{staging}/date={day}", _name(day)):
-                    self._folder.touch(_marker(day))
-                    return True
-                return self._write(day, counts[day], replace)
-
-            written = for_each_date(self._spark, store, sorted(counts))
+        taken = set() if replace else set(self.dates(counts))
+        wanted = {day: rows for day, rows in sorted(counts.items()) if day not in taken}
+        written = dict.fromkeys(sorted(counts), False)
+        if wanted:
+            # Spark cannot give partitions these names. So all are written together and then moved.
+            with self._folder.staging() as staging:
+                self._stage(wanted, staging)
+                install = partial(self._install, staging, wanted, replace)
+                written |= for_each_date(self._spark, install, wanted)
         for day, done in written.items():
             if done:
                 log.info("Stored %s", self.path(day))
@@ -90,16 +81,35 @@ class DailyResults:
                 log.warning("Refused to replace %s", self.path(day))
         return written
 
-    def _write(self, day: date, rows: int | None, replace: bool) -> bool:
-        result = literal_frame(self._spark, [(rows,)] if rows else [], RESULT_SCHEMA)
-        try:
-            write_table(result, self.path(day), replace=replace)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_ALREADY_EXISTS":
+    def _stage(self, counts: Mapping[date, int | None], staging: str) -> None:
+        """Write a folder `date=...` with one file for each date, in two Spark jobs at most."""
+        if with_rows := [(day, rows) for day, rows in counts.items() if rows]:
+            staged = literal_frame(self._spark, with_rows, DATED_RESULT_SCHEMA)
+            DatedTable(self._spark, self._folder / staging).replace_all(staged)
+        if empty := [day for day, rows in counts.items() if not rows]:
+            self._write(None, self._folder / f"{staging}/empty")
+            copy = partial(self._folder.copy, f"{staging}/empty")
+            for_each_date(self._spark, lambda day: copy(f"{staging}/date={day}"), empty)
+
+    def _install(
+        self, staging: str, counts: Mapping[date, int | None], replace: bool, day: date
+    ) -> bool:
+        folder, staged, name = self._folder, f"{staging}/date={day}", _name(day)
+        if not folder.move_if_free(staged, name):
+            if not replace and folder.exists(_marker(day)):
                 return False
-            raise
+            (new,), earlier = folder.visible_entries(staged), folder.visible_entries(name)
+            if list(earlier.values()) == [True] and name not in earlier:
+                folder.overwrite_file(f"{staged}/{new}", f"{name}/{min(earlier)}")
+            else:
+                # Anything but a folder with one file was left by a stopped or a foreign writer.
+                self._write(counts[day], self.path(day))
+        folder.touch(_marker(day))
         return True
 
+    def _write(self, rows: int | None, path: str) -> None:
+        write_table(literal_frame(self._spark, [(rows,)] if rows else [], RESULT_SCHEMA), path)
+
 
 def _name(day: date) -> str:
     return f"{day}{ROW_COUNT_SUFFIX}"

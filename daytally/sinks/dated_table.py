@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions.cells import named
-from daytally.functions.files import FILE_NAME
+from daytally.functions.files import DATE_WIDTH
 from daytally.sinks.parquet import capped_writer
-from daytally.storage import literal_path
+from daytally.sources.footers import FileIndex, all_readable
+from daytally.storage import Folder, literal_path
 from daytally.tuning import quick_listing
 
 
@@ -38,12 +39,14 @@ class DatedTable:
         return rows.select("date", *(named(name) for name in rows.columns if name != "date"))
 
     def file_sizes(self) -> DataFrame:
-        """Per `date`, from the stored files: `rows_written`, `files` and the fullest's rows."""
-        per_file = self.read("date DATE").groupBy("date", FILE_NAME).count()
-        return per_file.groupBy("date").agg(
-            F.sum("count").alias("rows_written"),
+        """Per `date`, from the stored footers: `rows_written`, `files` and the fullest's rows."""
+        folders = (name for name in Folder(self.spark, self.path).subfolders() if "date=" in name)
+        files = all_readable(FileIndex(self.spark, self.path).footers(folders)).where("rows > 0")
+        day = F.right("folder", F.lit(DATE_WIDTH)).try_cast("date").alias("date")
+        return files.groupBy(day).agg(
+            F.sum("rows").alias("rows_written"),
             F.count("*").alias("files"),
-            F.max("count").alias("max_rows"),
+            F.max("rows").alias("max_rows"),
         )
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:

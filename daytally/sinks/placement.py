@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,11 +87,21 @@ def _deal(rows: DataFrame, date_rows: Mapping[date, int], writers: int) -> DataF
         zip(date_rows, accumulate(date_rows.values(), initial=0), date_rows.values()),
         "_date DATE, _start BIGINT, _length BIGINT",
     )
-    columns = [named(name) for name in rows.columns]
-    # Sorted first, so that a task which is run again sends every row to the same writer.
-    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*columns), *columns)
-    numbered = in_fixed_order.withColumn("_number", F.monotonically_increasing_id())
-    placed = numbered.join(F.broadcast(stretches), F.expr("date <=> _date"), "left")
+    placed = _with_lots(rows).join(F.broadcast(stretches), F.expr("date <=> _date"), "left")
     writer_rows = math.ceil(sum(date_rows.values()) / writers)
-    writer = F.expr(f"int((_start + pmod(xxhash64(_number), _length)) div {writer_rows})")
-    return placed.repartitionById(writers, writer).select(*columns)
+    writer = F.expr(f"int((_start + pmod(_lot, _length)) div {writer_rows})")
+    return placed.repartitionById(writers, writer).select(*map(named, rows.columns))
+
+
+def _with_lots(rows: DataFrame) -> DataFrame:
+    """Add `_lot`, a hash that differs between copies and is the same if a task is run again.
+
+    It is that of the row's place in its file. Only rows that have none are sorted to be given one.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        return rows.withColumn("_lot", F.xxhash64(file["file_path"], file["row_index"]))
+    except AnalysisException:
+        columns = [named(name) for name in rows.columns]
+        in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*columns), *columns)
+        return in_fixed_order.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))

@@ -1,12 +1,16 @@
-"""Read a folder of CSV files that hold one integer per line, `#` comments and no header."""
+"""Read a folder of CSV files that hold one integer per line, `#` comments and no header.
+
+The files are read as text. A CSV parser would split every surplus field, only to drop it, and fails
+on a line that has too many.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from daytally.functions.csv_lines import COMMENT, line_value
+from daytally.functions.csv_lines import is_skipped, lenient_line_value, line_value
 from daytally.functions.files import FILE_NAME, data_file_glob, lies_in, plain_name
 from daytally.storage import Folder, literal_path
 
@@ -18,41 +22,35 @@ _FILE_OPTIONS = {"pathGlobFilter": data_file_glob("csv"), "recursiveFileLookup":
 # With Spark's usual 4 MB, one task would get all of the larger files and finish last.
 CSV_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
 
-_SCHEMA = "field INT, irregular_line STRING"
-_CSV_OPTIONS = {
-    "comment": COMMENT,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "irregular_line",
-    # Only 0 to 9 are digits. Decoded as UTF-8, those of every other script would be taken too.
-    "encoding": "ISO-8859-1",
-    # Quoted lines are left to `line_value`: the reader would take a cut-off `"12` for a number.
-    "quote": "",
-    # A line with more fields than this fails the read, even in permissive mode.
-    "maxColumns": "1000000",
-}
-
-
-def read_typed_csv(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_typed_csv(spark: SparkSession, folder: str, *, lenient: bool = False) -> DataFrame:
     """One row (`file_name`, `field`) per line that is neither blank nor a comment.
 
-    Surplus fields are dropped and a malformed value becomes null.
+    Surplus fields are dropped and a malformed value becomes null. See `lenient_line_value` for what
+    else `lenient` takes for a number.
     """
-    return load_typed_csv(spark.read, folder)
+    return load_typed_csv(spark.read, folder, lenient=lenient)
 
 
-def load_typed_csv(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def load_typed_csv(
+    reader: DataFrameReader | DataStreamReader, folder: str, *, lenient: bool = False
+) -> DataFrame:
     """`read_typed_csv` through a given reader, which may be that of a stream."""
-    reader = reader.schema(_SCHEMA).options(**_CSV_OPTIONS, **_FILE_OPTIONS)
-    field = F.coalesce("field", line_value(F.col("irregular_line"))).alias("field")
-    return _by_file(reader.csv(literal_path(folder)), folder, field)
+    line, value = F.col("line_text"), lenient_line_value if lenient else line_value
+    lines = _load_lines(reader, folder).where(~is_skipped(line))
+    return lines.select("file_name", value(line).alias("field"))
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (`file_name`, `line_text`) per line of the same files, as it stands there."""
-    lines = spark.read.options(**_FILE_OPTIONS).text(literal_path(folder))
-    return _by_file(lines, folder, F.col("value").alias("line_text"))
+    """One row (`file_name`, `line_text`) per line of the same files, as it stands there.
+
+    A byte order mark at the start of a file tells its encoding and is no part of the first line.
+    """
+    return _load_lines(spark.read, folder)
 
 
-def _by_file(lines: DataFrame, folder: str, value: Column) -> DataFrame:
-    own_files = lines.where(lies_in(Folder(lines.sparkSession, folder).encoded_name))
-    return own_files.select(plain_name(F.col(FILE_NAME)).alias("file_name"), value)
+def _load_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    lines = reader.options(**_FILE_OPTIONS).text(literal_path(folder))
+    own_files = lines.where(lies_in(Folder(lines.sparkSession, folder).uri))
+    name = plain_name(F.col(FILE_NAME)).alias("file_name")
+    return own_files.select(name, F.col("value").alias("line_text"))

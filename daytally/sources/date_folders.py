@@ -6,32 +6,23 @@ folders are handed to it, and the date is taken from each file's path.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterable
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daytally.concurrency import for_each_date
 from daytally.frames import literal_frame
 from daytally.functions.dates import as_date, require_date
-from daytally.functions.files import FILE_NAME, FILE_TIME, data_file_glob, folder_date, plain_name
-from daytally.storage import Folder, listed_files, literal_path
-from daytally.tuning import quick_listing, session_with
+from daytally.functions.files import folder_date
+from daytally.sources.footers import PARQUET_FILES, FileIndex, all_readable
+from daytally.storage import Folder, literal_path
+from daytally.tuning import quick_listing
 
 Dates = Iterable[str | date]
 
-# Reading a footer costs the same for a file of any size. With these settings a task takes up to 64
-# whole files, where the usual ones would start a task for every 128 MB that nobody reads.
-FOOTER_TASKS = {
-    "spark.sql.files.openCostInBytes": "1g",
-    "spark.sql.files.maxPartitionBytes": "64g",
-}
-
 
 class PartitionedFolder(ValueError):
     """A date folder has `key=value` subfolders, for which Spark would pass over all other files."""
@@ -68,71 +59,65 @@ def read_dates(
     return rows.select(folder_date().alias("date"), "*")
 
 
-def scan_footers(
-    spark: SparkSession, base: str, dates: Dates | None, *, skip_broken: bool = False
+def file_footers(
+    spark: SparkSession, base: str, dates: Dates | None = None, *, with_columns: bool = False
 ) -> DataFrame:
-    """The rows of date folders without any column, so that only the files' footers are read."""
-    with quick_listing(spark):
-        session = session_with(spark, FOOTER_TASKS)
-    reader = session.read.schema(T.StructType()).option("ignoreCorruptFiles", skip_broken)
-    return _load(reader, _folders(spark, base, dates))
+    """The `FileIndex.footers` of the given date folders (default: all), each with its `date`."""
+    folders = map(str, list_dates(spark, base, dates))
+    files = FileIndex(spark, base).footers(folders, with_columns=with_columns)
+    return files.withColumn("date", F.col("folder").cast("date"))
+
+
+def sum_file_rows(files: DataFrame) -> DataFrame:
+    """`date` and `result` of every date whose files have `rows`."""
+    return files.where("rows > 0").groupBy("date").agg(F.sum("rows").alias("result"))
 
 
 def count_folder_rows(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
-    """`date` and `result`, the number of rows, of every folder that has rows."""
-    by_date = scan_footers(spark, base, dates).groupBy(folder_date().alias("date"))
-    return by_date.agg(F.count("*").alias("result"))
+    """`date` and `result` of every folder that has rows. An unreadable file fails the count."""
+    return sum_file_rows(all_readable(file_footers(spark, base, dates)))
 
 
 def count_file_rows(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
     """`date`, `file_id` (its name), `rows` and `uploaded_at` of every file that has rows."""
-    file = folder_date().alias("date"), FILE_NAME, F.col(FILE_TIME).alias("uploaded_at")
-    counts = scan_footers(spark, base, dates).groupBy(*file).agg(F.count("*").alias("rows"))
-    name = plain_name(F.col("file_name")).alias("file_id")
-    return counts.select("date", name, "rows", "uploaded_at")
+    files = all_readable(file_footers(spark, base, dates)).where("rows > 0")
+    return files.select("date", F.col("file_name").alias("file_id"), "rows", "uploaded_at")
 
 
 def first_file(spark: SparkSession, base: str, day: str | date) -> str:
     """The path of the folder's Parquet file with the lowest name. No file is opened."""
-    paths = listed_files(_load(spark.read.schema(T.StructType()), _folders(spark, base, [day])))
-    if not paths:
+    files = FileIndex(spark, base).listing(map(str, list_dates(spark, base, [day])))
+    first = files.where("error IS NULL").select("file_name").orderBy("file_name").first()
+    if first is None:
         raise FileNotFoundError(f"There is no Parquet file in {base}/{day}")
-    return min(map(unquote, paths))
+    return f"{base}/{day}/{first.file_name}"
 
 
 def folder_schemas(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
-    """One row (`date`, `col_name`, `position`, `data_type`) per column stored in a folder."""
-
-    def stored_fields(day: date) -> list[T.StructField]:
-        rows = _read_stored(spark, [literal_path(f"{base}/{day}")], merge_schema=True)
-        return [] if rows is None else rows.schema.fields
+    """One row (`date`, `col_name`, `position`, `data_type`) per column stored in a folder.
 
-    schemas = for_each_date(spark, stored_fields, list_dates(spark, base, dates))
-    columns = (
-        (day, field.name, position, field.dataType.simpleString())
-        for day, fields in schemas.items()
-        for position, field in enumerate(fields, start=1)
-    )
-    ddl = "date DATE, col_name STRING, position INT, data_type STRING"
-    return literal_frame(spark, columns, ddl)
+    Columns are numbered as they first appear in the folder's files. One that the files store under
+    two types has a row for each.
+    """
+    files = all_readable(file_footers(spark, base, dates, with_columns=True))
+    stored = files.select("date", "file_name", F.posexplode("columns").alias("place", "stored"))
+    columns = stored.groupBy("date", "stored").agg(F.min(F.struct("file_name", "place")).alias("at"))
+    position = F.row_number().over(Window.partitionBy("date").orderBy("at")).alias("position")
+    return columns.select("date", "stored.col_name", position, "stored.data_type")
 
 
 def _folders(spark: SparkSession, base: str, dates: Dates | None) -> list[str]:
     return [literal_path(f"{base}/{day}") for day in list_dates(spark, base, dates)]
 
 
-def _load(reader: DataFrameReader, folders: list[str]) -> DataFrame:
-    rows = reader.parquet(*folders, pathGlobFilter=data_file_glob("parquet"))
-    for parent in {posixpath.dirname(path) for path in listed_files(rows)}:
-        if as_date(posixpath.basename(parent)) is None:
-            raise PartitionedFolder(f"A file in {parent} does not lie directly in a date folder")
-    return rows
-
-
 def _read_stored(spark: SparkSession, folders: list[str], merge_schema: bool) -> DataFrame | None:
     """The rows of the folders, or None if they hold no file to take a schema from."""
+    # Under an empty schema, the only columns are those that Spark takes from subfolders' names.
+    bare = spark.read.schema(T.StructType()).parquet(*folders, pathGlobFilter=PARQUET_FILES)
+    if keys := bare.columns:
+        raise PartitionedFolder(f"A file below {keys[0]}= does not lie directly in a date folder")
     try:
-        return _load(spark.read.option("mergeSchema", merge_schema), folders)
+        return spark.read.parquet(*folders, pathGlobFilter=PARQUET_FILES, mergeSchema=merge_schema)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None

@@ -1,44 +1,18 @@
 """Tell readable, empty, missing and broken date folders apart, for all dates at once.
 
 One broken upload fails any scan that includes it, and a scan that skips broken files gives a
-count that is too low without saying so. So the counts of a skipping scan are set against its own
-file listing, and a look at the footers of the files that gave no row tells broken ones from
-merely empty ones. The number of Spark jobs does not depend on the number of dates or files.
+count that is too low without saying so. So each file is judged by its own footer.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
-from urllib.parse import unquote
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.frames import literal_frame
 from daytally.functions.dates import require_date
-from daytally.functions.files import FILE_NAME, folder_date, parent_date, plain_name
 from daytally.functions.status import status_and_result
-from daytally.sources.date_folders import Dates, count_folder_rows, scan_footers
-from daytally.storage import listed_files, literal_path
-from daytally.tuning import quick_listing
-
-# A valid file without rows is little more than its schema. A larger file that gives no row is
-# reported as unreadable without being fetched.
-MAX_ROWLESS_BYTES = 16 * 1024 * 1024
-
-_FILE = ["date", "file_name"]
-
-
-@dataclass(frozen=True)
-class _Tally:
-    """What a skipping scan found. `in_pieces` are the dates with a file that tasks had to share."""
-
-    rows: dict[date, int]
-    in_pieces: set[date]
-    paths_without_rows: list[str]
+from daytally.sources.date_folders import Dates, file_footers
 
 
 def files_without_rows(spark: SparkSession, base: str, dates: Dates | None = None) -> DataFrame:
@@ -46,7 +20,8 @@ def files_without_rows(spark: SparkSession, base: str, dates: Dates | None = Non
 
     `error` tells why the file cannot be read, and is null for a valid file that is just empty.
     """
-    return _diagnose(spark, _tally(spark, base, dates).paths_without_rows)
+    files = file_footers(spark, base, dates).where("error IS NOT NULL OR rows = 0")
+    return files.select("date", "file_name", "error")
 
 
 def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
@@ -55,80 +30,11 @@ def folder_status(spark: SparkSession, base: str, dates: Dates) -> DataFrame:
     `result` is the number of rows of a folder that is ok; `error` names an unreadable file.
     """
     dates = {require_date(day) for day in dates}
-    tally = _tally(spark, base, dates)
-    first_error = F.min(F.concat("file_name", F.lit(": "), "error"))
-    diagnosed = _diagnose(spark, tally.paths_without_rows)
-    errors = dict(diagnosed.groupBy("date").agg(first_error).collect())
-
-    # A file that one task reads is counted whole or not at all. Of a larger one, a passing fault
-    # could have skipped a piece unnoticed, so its date is counted again without skipping.
-    unsure = [day for day in tally.in_pieces if not errors.get(day)]
-    rows = tally.rows | dict(count_folder_rows(spark, base, unsure).collect() if unsure else [])
-
-    folders = literal_frame(
-        spark,
-        ((day, rows.get(day), day in errors, errors.get(day)) for day in dates),
-        "date DATE, rows BIGINT, has_rowless BOOLEAN, error STRING",
+    wanted = literal_frame(spark, zip(dates), "date DATE").coalesce(1)
+    files = file_footers(spark, base, dates).unionByName(wanted, allowMissingColumns=True)
+    folders = files.groupBy("date").agg(
+        F.sum("rows").alias("rows"),
+        F.min(F.concat("file_name", F.lit(": "), "error")).alias("error"),
     )
-    outcome = status_and_result(F.col("rows"), F.col("has_rowless"), F.col("error").isNotNull())
+    outcome = status_and_result(F.col("rows"), F.isnotnull("rows"), F.isnotnull("error"))
     return folders.select("date", *outcome, "error")
-
-
-def _tally(spark: SparkSession, base: str, dates: Dates | None) -> _Tally:
-    scan = scan_footers(spark, base, dates, skip_broken=True)
-    counted = scan.groupBy(folder_date().alias("date"), FILE_NAME).agg(
-        F.count("*").alias("rows"),
-        F.expr("bool_or(_metadata.file_block_length < _metadata.file_size) AS in_pieces"),
-    )
-    # Only the scan's own listing shows files of zero bytes: every reader passes them over.
-    files = _files(spark, listed_files(scan)).join(counted, _FILE, "left")
-    # One row per date comes back, and the names of the files that have to be opened next.
-    found = (
-        files.groupBy("date", F.expr("if(rows IS NULL, file_name, NULL) AS suspect"))
-        .agg(F.sum("rows").alias("rows"), F.bool_or("in_pieces").alias("in_pieces"))
-        .collect()
-    )
-    return _Tally(
-        {row.date: row.rows for row in found if row.rows},
-        {row.date for row in found if row.in_pieces},
-        [f"{base}/{row.date}/{unquote(row.suspect)}" for row in found if row.suspect],
-    )
-
-
-def _diagnose(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        return literal_frame(spark, [], "date DATE, file_name STRING, error STRING")
-    with quick_listing(spark):
-        contents = spark.read.load([literal_path(path) for path in paths], "binaryFile")
-    opened = contents.where(F.col("length") <= MAX_ROWLESS_BYTES).select(
-        folder_date().alias("date"),
-        plain_name(F.col(FILE_NAME)).alias("file_name"),
-        "length",
-        _footer_error(F.col("content")).alias("error"),
-    )
-    error = F.expr("if(length IS NULL, 'no readable Parquet footer', error) AS error")
-    return _files(spark, paths).join(opened, _FILE, "left").select(*_FILE, error)
-
-
-def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return literal_frame(spark, zip(paths), "path STRING").select(
-        parent_date("path").alias("date"), F.substring_index("path", "/", -1).alias("file_name")
-    )
-
-
-def _footer_error(content: Column) -> Column:
-    """Why these bytes are not a valid Parquet file without rows; null if they are one."""
-
-    # Nested functions are sent by value, so the executors need no copy of this package.
-    def error_of(file: pa.Buffer) -> str | None:
-        try:
-            rows = pq.read_metadata(pa.BufferReader(file)).num_rows
-        except (pa.ArrowException, OSError, ValueError) as error:
-            return str(error)
-        return f"none of its {rows} rows could be read" if rows else None
-
-    @F.arrow_udf("string")
-    def footer_error(files: pa.Array) -> pa.Array:
-        return pa.array([error_of(file.as_buffer()) for file in files], pa.string())
-
-    return footer_error(content)

@@ -1,7 +1,8 @@
 """The few folder operations that the DataFrame API lacks.
 
 They go through the session's Hadoop file systems, so they reach the same stores with the same
-credentials as `spark.read` does.
+credentials as `spark.read` does. PySpark has no public way to those, and this module is the only
+one that reaches past it into the JVM.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -27,8 +28,8 @@ class Folder:
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._hadoop_path = self._hadoop.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(path).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(path).getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -40,9 +41,21 @@ class Folder:
         return self._files.makeQualified(self._entry())
 
     @property
-    def encoded_name(self) -> str:
-        """The folder's own name, percent-encoded as in Spark's file metadata."""
-        return posixpath.basename(self._absolute().toUri().getRawPath())
+    def uri(self) -> str:
+        """The folder's full address, percent-encoded as in Spark's file metadata."""
+        return self._absolute().toUri().toString().rstrip("/")
+
+    @property
+    def resolved_uri(self) -> str:
+        """Where the folder really lies, behind any mount table or link."""
+        existing, below = self._absolute(), "."
+        while existing.getParent() and not self._files.exists(existing):
+            existing, below = existing.getParent(), f"./{existing.getName()}/{below}"
+        return self._hadoop_path(self._files.resolvePath(existing), below).toUri().toASCIIString()
+
+    def setting(self, key: str) -> str | None:
+        """One of the Hadoop settings with which the folder is reached."""
+        return self._settings.getTrimmed(key)
 
     def overlaps(self, other: Folder) -> bool:
         """Whether the two are the same folder, or one lies somewhere below the other."""
@@ -72,6 +85,11 @@ class Folder:
         matches = self._files.listStatus(self._entry(), self._hadoop.GlobFilter(glob))
         return any(entry.isFile() for entry in matches)
 
+    def visible_entries(self, name: str) -> dict[str, bool]:
+        """The names that Spark would read in a subfolder of few entries, and which are files."""
+        entries = self._files.listStatus(self._entry(name), self._hadoop.GlobFilter("[!_.]*"))
+        return {entry.getPath().getName(): entry.isFile() for entry in entries}
+
     def make(self, name: str = "") -> None:
         """Create the folder, or the named folder in it."""
         self._files.mkdirs(self._entry(name))
@@ -86,6 +104,19 @@ class Folder:
             return False
         return self._files.rename(self._entry(source), self._entry(target))
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder to a name that is free."""
+        paths = self._files, self._entry(source), self._files, self._entry(target)
+        self._hadoop.FileUtil.copy(*paths, False, False, self._settings)
+
+    def overwrite_file(self, source: str, target: str) -> None:
+        """Make a new file the next version of an existing one. Readers see either version whole."""
+        new, old = (self._files.resolvePath(self._entry(name)) for name in (source, target))
+        options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(old.toUri(), self._settings)
+        context.rename(new, old, options)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a hidden subfolder, yield its name and remove it afterwards."""
@@ -118,11 +149,6 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared).temporary(f"daytally-{purpose}")
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """`scan.inputFiles()`, at a speed that suits a listing of very many files."""
-    return _as_texts(scan.sparkSession, scan._jdf.inputFiles())
-
-
 def literal_path(path: str) -> str:
     """Escape a path for `spark.read`, which takes brackets, braces and stars as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

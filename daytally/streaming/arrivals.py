@@ -1,12 +1,14 @@
-"""The date folders of a bucket as a stream of rows."""
+"""The date folders of a bucket as a stream of rows, or of files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from daytally.functions.files import data_file_glob, folder_date, lies_in_date_folder_of
+from daytally.functions.files import folder_date, lies_in_date_folder_of
+from daytally.sources.footers import BINARY_FILE_SCHEMA, PARQUET_FILES, FileIndex, as_listing
 from daytally.storage import Folder, literal_path
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -14,8 +16,18 @@ _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 def stream_date_folders(reader: DataStreamReader, base: str, schema: T.StructType) -> DataFrame:
     """The rows that arrive in new and existing date folders, with the folder's `date` in front."""
-    folders = f"{literal_path(base)}/{_DATE_GLOB}"
-    rows = reader.schema(schema).parquet(folders, pathGlobFilter=data_file_glob("parquet"))
+    rows = _load(reader.format("parquet").schema(schema), base)
+    return rows.select(folder_date().alias("date"), "*")
+
+
+def stream_footers(reader: DataStreamReader, base: str) -> DataFrame:
+    """One row per arriving file, as `file_footers` gives them."""
+    files = as_listing(_load(reader.format("binaryFile").schema(BINARY_FILE_SCHEMA), base))
+    opened = FileIndex(files.sparkSession, base).with_footers(files)
+    return opened.withColumn("date", F.col("folder").cast("date"))
+
+
+def _load(reader: DataStreamReader, base: str) -> DataFrame:
+    rows = reader.load(f"{literal_path(base)}/{_DATE_GLOB}", pathGlobFilter=PARQUET_FILES)
     # Spark applies this to the listing: files in subfolders or in 2020-02-30 are never opened.
-    in_date_folder = lies_in_date_folder_of(Folder(rows.sparkSession, base).encoded_name)
-    return rows.where(in_date_folder).select(folder_date().alias("date"), "*")
+    return rows.where(lies_in_date_folder_of(Folder(rows.sparkSession, base).uri))

@@ -16,21 +16,24 @@ from pyspark.sql.streaming import StreamingQuery
 from daytally.bucket import Bucket
 from daytally.functions.cells import named
 from daytally.functions.dates import start_of_hour
-from daytally.operators.counts import count_per_date, sum_column
+from daytally.operators.counts import sum_column
 from daytally.operators.redelivery import with_usual_label
 from daytally.schemas import DATED_RESULT_SCHEMA, LABEL, REISSUED_LABEL, TRANSACTION_SCHEMA
 from daytally.sinks.dated_table import DatedTable
 from daytally.sinks.parquet import write_result, write_table
 from daytally.sinks.placement import spread_summary
 from daytally.sources.csv_files import load_typed_csv
+from daytally.sources.date_folders import sum_file_rows
+from daytally.sources.footers import all_readable
 from daytally.storage import Folder, literal_path
-from daytally.streaming.arrivals import stream_date_folders
+from daytally.streaming.arrivals import stream_date_folders, stream_footers
 from daytally.streaming.runner import CATCH_UP, Stream, StreamSettings
 from daytally.tuning import quick_listing
 
 ROW_COUNTS_NAME = "live_row_counts"
 LABEL_COUNTS_NAME = "hourly_label_counts"
 TRANSACTIONS_NAME = "transactions"
+BROKEN_FILES_NAME = "broken_files"
 
 
 def start_csv_sum(
@@ -44,20 +47,21 @@ def start_csv_sum(
         write_result(batch, bucket.csv_total)
 
     writer = total.writeStream.outputMode("complete").foreachBatch(store)
-    return settings.start(spark, writer, _checkpoint(bucket, "csv_sum"))
+    return settings.start(writer, _checkpoint(bucket, "csv_sum"))
 
 
 def start_row_counts(
     spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
     """Keep a table of row counts by date. A batch rewrites only the dates that got rows."""
-    counts = count_per_date(_transactions(spark, bucket, settings))
+    files = stream_footers(settings.reader(spark), bucket.date_folders)
+    counts = sum_file_rows(files if settings.skip_broken else all_readable(files))
 
     def store(changed: DataFrame, _: int) -> None:
         DatedTable(spark, bucket.output(ROW_COUNTS_NAME)).replace_dates(spread_summary(changed))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store)
-    return settings.start(spark, writer, _checkpoint(bucket, ROW_COUNTS_NAME))
+    return settings.start(writer, _checkpoint(bucket, ROW_COUNTS_NAME))
 
 
 def read_row_counts(spark: SparkSession, bucket: Bucket) -> DataFrame:
@@ -81,7 +85,7 @@ def start_hourly_label_counts(
             batch.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return settings.start(spark, writer, _checkpoint(bucket, LABEL_COUNTS_NAME))
+    return settings.start(writer, _checkpoint(bucket, LABEL_COUNTS_NAME))
 
 
 def read_hourly_label_counts(spark: SparkSession, bucket: Bucket) -> DataFrame:
@@ -103,7 +107,7 @@ def start_ingest(
     rows = _transactions(spark, bucket, settings, schema)
     writer = rows.writeStream.format("parquet").partitionBy("date")
     writer = writer.option("path", bucket.output(TRANSACTIONS_NAME))
-    return settings.start(spark, writer, _checkpoint(bucket, TRANSACTIONS_NAME))
+    return settings.start(writer, _checkpoint(bucket, TRANSACTIONS_NAME))
 
 
 def read_ingested(
@@ -116,6 +120,16 @@ def read_ingested(
     return rows.select("date", *map(named, schema.names))
 
 
+def start_broken_file_log(
+    spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
+) -> StreamingQuery:
+    """Append `date`, `file_name`, `uploaded_at` and `error` of each file that arrives broken."""
+    files = stream_footers(settings.reader(spark), bucket.date_folders)
+    broken = files.where("error IS NOT NULL").select("date", "file_name", "uploaded_at", "error")
+    writer = broken.writeStream.format("parquet").option("path", bucket.output(BROKEN_FILES_NAME))
+    return settings.start(writer, _checkpoint(bucket, BROKEN_FILES_NAME))
+
+
 STREAMS: dict[str, Stream] = {
     "csv-sum": start_csv_sum,
     "row-counts": start_row_counts,

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from daytally.bucket import Bucket
-from daytally.tuning import overridden, quick_listing
+from daytally.tuning import quick_listing, session_with
 
 _EVERY_FILE_ONCE = {
     # By default Spark passes over files that were modified a week before the newest one it saw.
@@ -18,7 +18,6 @@ _EVERY_FILE_ONCE = {
     # Without this, Spark 4.1 reads a batch's files once more for each name like `a[1].csv` in it.
     "recursiveFileLookup": "true",
 }
-_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -26,19 +25,24 @@ class StreamSettings:
     """Without `every` (such as "10 minutes"), a stream takes in what has arrived and stops.
 
     `state_partitions` counts only at a stream's first start. The streams keep one row per date or
-    hour, so a state as wide as the cluster's shuffles would mostly write empty files.
+    hour, so a state as wide as the cluster's shuffles would mostly write empty files. Spark takes
+    this width from the session, so the stream runs in a copy of the caller's. With None it runs in
+    the caller's own, and is then among its `streams.active`.
 
     A file that cannot be read stops the stream until it is uploaded again. With `skip_broken` the
-    stream goes on without what it could not read, and never returns to that file.
+    stream goes on without what it could not read, and never returns to that file;
+    `start_broken_file_log` keeps the list of those.
     """
 
     every: str | None = None
     files_per_batch: int = 10_000
-    state_partitions: int = 4
+    state_partitions: int | None = 4
     skip_broken: bool = False
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes in each arriving file exactly once."""
+        if self.state_partitions is not None:
+            spark = session_with(spark, {"spark.sql.shuffle.partitions": self.state_partitions})
         return spark.readStream.options(
             maxFilesPerTrigger=self.files_per_batch,
             ignoreCorruptFiles=self.skip_broken,
@@ -46,14 +50,10 @@ class StreamSettings:
             **_EVERY_FILE_ONCE,
         )
 
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str
-    ) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a stream, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        # A stream copies this setting when it starts, so it can be put back at once.
-        with _starting, overridden(spark, {"spark.sql.shuffle.partitions": self.state_partitions}):
-            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 CATCH_UP = StreamSettings()
@@ -62,8 +62,17 @@ Stream = Callable[[SparkSession, Bucket, StreamSettings], StreamingQuery]
 
 
 def run_stream(
-    start: Stream, spark: SparkSession, bucket: Bucket, settings: StreamSettings = CATCH_UP
+    start: Stream,
+    spark: SparkSession,
+    bucket: Bucket,
+    settings: StreamSettings = CATCH_UP,
+    beside: Sequence[Stream] = (),
 ) -> None:
-    """Start or resume a stream and wait for its end."""
-    with quick_listing(spark):
-        start(spark, bucket, settings).awaitTermination()
+    """Start or resume a stream, and any `beside` it, and wait for their end."""
+    with quick_listing(spark), ExitStack() as running:
+        streams = []
+        for start_one in (start, *beside):
+            streams.append(start_one(spark, bucket, settings))
+            running.callback(streams[-1].stop)
+        for stream in streams:
+            stream.awaitTermination()

@@ -15,15 +15,17 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 16
 
 
-def overridden(spark: SparkSession, settings: Settings) -> AbstractContextManager[None]:
-    """Apply the settings for one step."""
-    return _applied(spark, settings, {key: spark.conf.get(key, None) for key in settings})
-
-
-def defaults(spark: SparkSession, settings: Settings) -> AbstractContextManager[None]:
-    """Like `overridden`, for only those of the settings that the session leaves open."""
+@contextmanager
+def defaults(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """For one step, apply those of the settings that the session leaves open."""
     left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return _applied(spark, left_open, dict.fromkeys(left_open))
+    try:
+        for key, value in left_open.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -48,17 +50,3 @@ def session_with(spark: SparkSession, settings: Settings) -> SparkSession:
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: Settings, afterwards: Settings) -> Iterator[None]:
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in afterwards.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

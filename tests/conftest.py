@@ -12,6 +12,13 @@ from tests.support import LocalBucket
 GIVEN_SNAPSHOTS = ("sf0.001", "sf0.01", "sf0.1")
 
 
+def data_folder() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        wanted = ", ".join(GIVEN_SNAPSHOTS)
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {wanted}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
@@ -37,7 +44,7 @@ def snapshot_dir(tmp_path_factory):
 
     def folder(name: str) -> str:
         if name in GIVEN_SNAPSHOTS:
-            return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+            return str(data_folder() / name)
         if name not in built:
             built[name] = snapshots.write(tmp_path_factory.mktemp(name), **snapshots.BUILT[name]())
         return built[name]

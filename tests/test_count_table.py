@@ -3,9 +3,15 @@
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-
-from daytally.jobs.count_table import RESUMABLE_TABLE_NAME, count_all_dates, count_resumably
+from pyspark.errors import SparkRuntimeException
+
+from daytally.cli import main
+from daytally.jobs.count_table import (
+    RESUMABLE_TABLE_NAME,
+    count_all_dates,
+    count_resumably,
+    recount_dates,
+)
 from daytally.sinks.resumable_counts import ResumableCounts
 from tests.support import CUT_OFF_UPLOAD, FEB_18, JAN_19, MAR_19, bag, file_versions, transactions
 
@@ -29,11 +35,25 @@ def test_table_has_one_partition_per_date_with_rows(spark, filled):
     assert partitions == {"date=2020-01-19", "date=2020-02-18"}
 
 
-def test_a_failed_count_keeps_the_earlier_table(spark, filled):
+def test_named_dates_are_recounted_and_no_others(spark, filled):
     count_all_dates(spark, filled)
-    before = file_versions(filled.output_folder)
+    untouched = file_versions(filled.output("row_counts/date=2020-02-18"))
+    filled.put_rows(JAN_19, "b.parquet", transactions(5))
     filled.put_bytes(FEB_18, "b.parquet", CUT_OFF_UPLOAD)
-    with pytest.raises(Py4JJavaError, match="b.parquet"):
+    filled.put_rows(MAR_19, "a.parquet", [])
+
+    assert main(["count-all", "--date", "2020-01-19", "--bucket", filled.root]) == 0
+    assert bag(recount_dates(spark, filled, [MAR_19])) == bag([(JAN_19, 6), (FEB_18, 2)])
+    assert file_versions(filled.output("row_counts/date=2020-02-18")) == untouched
+    assert main(["count-all", "--date", "1999-01-01", "--bucket", filled.root]) == 1
+
+
+@pytest.mark.parametrize("content", [CUT_OFF_UPLOAD, b""], ids=["cut off", "zero bytes"])
+def test_a_failed_count_keeps_the_earlier_table(spark, filled, content):
+    count_all_dates(spark, filled)
+    before = file_versions(filled.output_folder)
+    filled.put_bytes(FEB_18, "b.parquet", content)
+    with pytest.raises(SparkRuntimeException, match="b.parquet"):
         count_all_dates(spark, filled)
     assert file_versions(filled.output_folder) == before
 
@@ -41,7 +61,7 @@ def test_a_failed_count_keeps_the_earlier_table(spark, filled):
 def test_restart_keeps_finished_dates_and_replaces_an_unfinished_one(spark, filled):
     table = Path(filled.output(RESUMABLE_TABLE_NAME))
     filled.put_bytes(FEB_18, "a.parquet", CUT_OFF_UPLOAD)
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(SparkRuntimeException):
         count_resumably(spark, filled, dates_per_step=1)
     (table / "date=2020-02-18").mkdir()
     (table / "date=2020-02-18/part-0.parquet").write_bytes(CUT_OFF_UPLOAD)

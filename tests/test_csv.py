@@ -13,6 +13,7 @@ from daytally.jobs.csv_sum import quarantine_bad_lines, sum_csv
 from daytally.operators.counts import sum_column
 from daytally.sinks.parquet import read_result
 from daytally.sources.csv_files import read_csv_lines, read_typed_csv
+from daytally.streaming.jobs import start_csv_sum
 from tests.snapshots import COUNTING_CSV_NAMES, CSV_LINES, IGNORED_CSV_NAMES, SKIPPED_CSV_LINES
 from tests.support import bag
 
@@ -44,10 +45,32 @@ def test_reader_and_line_rule_agree_on_every_short_line(spark, bucket):
     assert bag(kept.select(line_value(text))) == expected
 
 
+def test_a_lenient_read_takes_the_numbers_that_sparks_csv_reader_takes(spark, bucket):
+    more = {'"5': 5, '"5" ': 5, '"5"\t,x': 5, '"-5\\': -5, '"5,6': None}
+    more |= {"１２": 12, "1٢": 12, "𝟓": None}
+    lines = {line: value for line, value in (CSV_LINES | more).items() if len(line) < 100}
+    for number, line in enumerate(lines):
+        bucket.put_csv(f"{number}.csv", line)
+    expected = bag((f"{number}.csv", value) for number, value in enumerate(lines.values()))
+    assert bag(read_typed_csv(spark, bucket.csv_folder, lenient=True)) == expected
+
+
+def test_batch_and_stream_share_one_line_rule_and_one_folder(spark, bucket):
+    bucket.put_csv("wide.csv", "3" + "," * 2_000_000)
+    bucket.put_csv("marks.csv", "\ufeff10", "\f", "\x1a")
+    bucket.put_csv("backup/input_data/a.csv", "100")
+    fields = read_typed_csv(spark, bucket.csv_folder).select("field")
+    assert bag(fields) == bag(zip([3, 10, None, None]))
+    start_csv_sum(spark, bucket).awaitTermination()
+    assert bag(read_result(spark, bucket.csv_total)) == bag(sum_csv(spark, bucket)) == bag([(13,)])
+
+
 @pytest.mark.parametrize("read", [read_typed_csv, read_csv_lines])
 def test_only_visible_csv_files_are_read_under_their_plain_names(spark, bucket, read):
     for name in (*COUNTING_CSV_NAMES, *IGNORED_CSV_NAMES, "old/a.csv", "year=2019/a.csv"):
         bucket.put_csv(name, "1")
+    for nested in ("x", "backup/input_data", bucket.csv_folder.lstrip("/")):
+        bucket.put_csv(f"{nested}/a.csv", "1")
     assert bag(read(spark, bucket.csv_folder).select("file_name")) == bag(zip(COUNTING_CSV_NAMES))
 
 

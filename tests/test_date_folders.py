@@ -1,6 +1,6 @@
 """Finding and reading plain date folders."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pytest
@@ -11,7 +11,16 @@ from daytally.operators.columns import mark_shared_columns
 from daytally.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from daytally.sources import date_folders
 from daytally.sources.folder_health import files_without_rows
-from tests.support import CUT_OFF_UPLOAD, FEB_18, JAN_19, LATER_EXPORT, MAR_19, bag, transaction
+from tests.support import (
+    CUT_OFF_UPLOAD,
+    FEB_18,
+    JAN_19,
+    LATER_EXPORT,
+    MAR_19,
+    bag,
+    counted_jobs,
+    transaction,
+)
 
 NOT_DATES = (
     "",
@@ -90,7 +99,7 @@ def test_a_plain_subfolder_is_ignored_and_a_partition_folder_is_an_error(spark,
     assert bag(read(spark, bucket.date_folders).select("date")) == bag([(JAN_19,)])
     bucket.put_rows(JAN_19, "shop=1/a.parquet", [transaction()])
     with pytest.raises(Exception, match="does not lie directly in a date folder|CONFLICTING"):
-        read(spark, bucket.date_folders)
+        read(spark, bucket.date_folders).collect()
 
 
 def test_files_are_counted_under_their_plain_names(spark, bucket):
@@ -132,3 +141,34 @@ def test_schemas_come_from_the_files_and_are_compared_by_name_and_type(spark, bu
             (FEB_18, "id", 2, "bigint", True),
         ]
     )
+
+
+def test_reported_types_are_those_that_spark_reads(spark, bucket):
+    types = [
+        *(pa.bool_(), pa.int8(), pa.int16(), pa.uint8(), pa.uint16(), pa.uint32(), pa.uint64()),
+        *(pa.float32(), pa.float64(), pa.date32(), pa.decimal128(30, 4), pa.large_string()),
+        *(pa.binary(), pa.binary(4), pa.timestamp("ms"), pa.timestamp("us", "UTC")),
+        *(pa.dictionary(pa.int8(), pa.string()), pa.map_(pa.string(), pa.list_(pa.int64()))),
+        pa.struct({"a": pa.int32(), "b": pa.large_list(pa.string())}),
+    ]
+    schema = pa.schema((f"column{number}", stored) for number, stored in enumerate(types))
+    bucket.put_rows(JAN_19, "a.parquet", [{}], schema)
+    rows = date_folders.read_date(spark, bucket.date_folders, JAN_19)
+    rows.write.parquet(f"{bucket.date_folders}/{FEB_18}")
+    assert bag(date_folders.folder_schemas(spark, bucket.date_folders)) == bag(
+        (day, name, position, data_type)
+        for day in (JAN_19, FEB_18)
+        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+    )
+
+
+def test_schemas_of_more_dates_take_no_more_spark_jobs(spark, bucket):
+    def jobs_for(days):
+        for number in range(days):
+            bucket.put_rows(JAN_19 + timedelta(number), "a.parquet", [])
+        with counted_jobs(spark) as jobs:
+            schemas = date_folders.folder_schemas(spark, bucket.date_folders).collect()
+        assert len(schemas) == days * len(TRANSACTION_COLUMNS)
+        return len(jobs)
+
+    assert jobs_for(2) >= jobs_for(30)

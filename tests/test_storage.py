@@ -12,6 +12,7 @@ from daytally.concurrency import for_each_date
 from daytally.jobs.csv_sum import sum_csv
 from daytally.jobs.row_count import count_dates
 from daytally.jobs.sampling import sample_first_file
+from daytally.sources.arrow_stores import s3_files
 from daytally.sources.object_store import ObjectStore
 from daytally.storage import SHARED_FOLDER_SETTING, Folder, work_folder
 from tests.support import CUT_OFF_UPLOAD, FEB_18, JAN_19, LocalBucket, bag, transactions
@@ -55,6 +56,20 @@ def test_store_settings_apply_to_one_bucket_and_keys_stay_out_of_logs():
     assert "made-up" not in repr(STORE)
 
 
+def test_tasks_get_the_endpoint_and_credentials_of_their_bucket(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.s3a.endpoint", "https://elsewhere.invalid")
+    STORE.connect(session, Bucket("deliveries"))
+    _, (sent,) = s3_files(Folder(session, str(tmp_path)), "deliveries").__reduce__()
+    assert {
+        "endpoint_override": STORE.endpoint,
+        "region": STORE.region,
+        "force_virtual_addressing": False,
+        "access_key": STORE.access_key,
+        "secret_key": STORE.secret_key,
+    }.items() <= sent.items()
+
+
 def test_half_a_key_pair_or_a_local_bucket_is_refused():
     with pytest.raises(ValueError, match="both"):
         ObjectStore(access_key="made-up-id")

@@ -139,8 +139,11 @@ def test_a_stream_gets_past_a_broken_file_only_on_request(spark, bucket, is_with
         run_stream(jobs.start_row_counts, spark, bucket)
     if is_withdrawn:
         broken.unlink()
-    run_stream(jobs.start_row_counts, spark, bucket, StreamSettings(skip_broken=True))
+    skipping = StreamSettings(skip_broken=True)
+    run_stream(jobs.start_row_counts, spark, bucket, skipping, [jobs.start_broken_file_log])
     assert bag(jobs.read_row_counts(spark, bucket)) == bag([(JAN_19, 2)])
+    logged = spark.read.parquet(bucket.output(jobs.BROKEN_FILES_NAME)).select("date", "file_name")
+    assert logged.collect() == ([] if is_withdrawn else [(JAN_19, "b.parquet")])
 
 
 def test_results_are_empty_before_the_first_file(spark, bucket):
@@ -175,7 +178,6 @@ def test_a_running_stream_picks_up_new_folders_and_leaves_the_session_as_it_was(
     stream = jobs.start_row_counts(spark, bucket, StreamSettings("100 milliseconds", 10, 2))
     try:
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-        assert [active.id for active in spark.streams.active] == [stream.id]
         for day in (JAN_19, FEB_18):
             upload = bucket.put_rows(day, "a.tmp", transactions(2))
             upload.rename(upload.with_suffix(".parquet"))
@@ -186,3 +188,13 @@ def test_a_running_stream_picks_up_new_folders_and_leaves_the_session_as_it_was(
     finally:
         stream.stop()
     assert bag(stored_counts(spark, bucket)) == bag([(JAN_19, 2), (FEB_18, 2)])
+
+
+def test_starting_a_stream_never_changes_the_callers_session(spark, bucket, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda key, _: pytest.fail(f"{key} was set"))
+    jobs.start_row_counts(spark, bucket).awaitTermination()
+    stream = jobs.start_row_counts(spark, bucket, StreamSettings("1 hour", state_partitions=None))
+    try:
+        assert [active.id for active in spark.streams.active] == [stream.id]
+    finally:
+        stream.stop()
