@@ -30,6 +30,7 @@ READ_ONLY = _by_name(
     labels.label_counts_per_date,
     labels.label_counts_either_spelling,
     labels.terminal_label_counts,
+    labels.amount_summary_per_label,
     labels.label_column_guard,
     samples.ordered_sample,
     samples.sample_label_bias,
@@ -52,6 +53,7 @@ STORING = _by_name(
     redelivery.row_count_rerun_upsert,
     redelivery.write_once_row_counts,
     redelivery.reissue_table_replace,
+    redelivery.latest_transaction_merge,
     samples.sample_per_date,
     samples.random_sample_export,
     samples.capped_file_write,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators import labels
+from daytally.operators.amounts import amount_summary
 from daytally.operators.redelivery import not_replaced
 from daytally.schemas import LABEL, REISSUED_LABEL
 from daytally.sources.snapshot import Snapshot
@@ -86,6 +87,27 @@ GROUP BY terminal_id
 """
 
 
+def amount_summary_per_label(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Compare the amounts of fraud and other transactions, by exact figures over all rows.
+
+    Per `tx_fraud`: the number of non-null `amounts`, their `lowest`, the percentiles `p25`, `p50`,
+    `p75` and `p99`, their `highest` and their `mean`. Each percentile is an amount that occurs.
+    """
+    return amount_summary(Snapshot(spark, snapshot_dir).transactions())
+
+
+AMOUNT_SUMMARY_PER_LABEL_SQL = """
+SELECT tx_fraud, n AS amounts, sorted[1] AS lowest,
+       sorted[(25 * n + 99) // 100] AS p25, sorted[(50 * n + 99) // 100] AS p50,
+       sorted[(75 * n + 99) // 100] AS p75, sorted[(99 * n + 99) // 100] AS p99,
+       sorted[n] AS highest, total::DOUBLE / n AS mean
+FROM (SELECT tx_fraud, count(tx_amount) AS n, sum(tx_amount) AS total,
+             list(tx_amount ORDER BY tx_amount NULLS LAST) AS sorted
+      FROM tx_records
+      GROUP BY tx_fraud)
+"""
+
+
 def label_column_guard(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Try both label names on both exports: count the values, or list the columns there are.
 

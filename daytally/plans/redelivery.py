@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.frames import literal_frame
+from daytally.functions.dates import require_date
 from daytally.jobs.exports import load_delivery
 from daytally.operators.counts import count_per_date
 from daytally.operators.redelivery import delivery_diff, with_usual_label
+from daytally.schemas import TRANSACTION_COLUMNS
 from daytally.sinks.daily_results import DailyResults
 from daytally.sinks.dated_table import DatedTable
+from daytally.sinks.latest_transactions import LatestTransactions
 from daytally.sinks.placement import spread_summary
 from daytally.sources.snapshot import Snapshot
 from daytally.storage import work_folder
 
+SECOND_LOAD_FROM = date(2020, 1, 21)
+
 LATEST_DELIVERIES_SQL = """
 SELECT folder_date AS date, * EXCLUDE (folder_date, file_id, uploaded_at)
 FROM (SELECT * FROM tx_records ANTI JOIN tx_reissued USING (folder_date)
@@ -81,6 +88,33 @@ FROM ({LATEST_DELIVERIES_SQL})
 """
 
 
+def latest_transaction_merge(
+    spark: SparkSession,
+    snapshot_dir: str,
+    output: str | None = None,
+    second_load_from: str | date = SECOND_LOAD_FROM,
+) -> DataFrame:
+    """Merge the uploads, in two loads, into a table with the latest version of each transaction.
+
+    Resent and amended transactions then count once. Returns the stored table: `date`, the
+    transaction's columns and `uploaded_at`. Rows without an id are stored apart from it.
+    """
+    uploads, cut = Snapshot(spark, snapshot_dir).uploads(), require_date(second_load_from)
+    is_early = F.col("uploaded_at").cast("date") < cut
+    table = LatestTransactions(spark, output or work_folder(spark, "latest"))
+    table.merge(uploads.where(is_early), f"before-{cut}")
+    table.merge(uploads.where(~is_early), f"from-{cut}")
+    return table.read()
+
+
+LATEST_TRANSACTION_MERGE_SQL = f"""
+SELECT DISTINCT ON (transaction_id) folder_date AS date, * EXCLUDE (folder_date, file_id)
+FROM tx_records
+WHERE transaction_id IS NOT NULL
+ORDER BY uploaded_at DESC, folder_date, {", ".join(TRANSACTION_COLUMNS)}
+"""
+
+
 def row_count_rerun_upsert(
     spark: SparkSession, snapshot_dir: str, output: str | None = None
 ) -> DataFrame:

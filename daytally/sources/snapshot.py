@@ -36,6 +36,10 @@ class Snapshot:
         """The transactions as first delivered, with their folder's `date` in front."""
         return self._dated("tx_records").drop(*_FILE_COLUMNS)
 
+    def uploads(self) -> DataFrame:
+        """The `transactions`, each with the time at which it arrived as `uploaded_at`."""
+        return self._dated("tx_records").drop("file_id")
+
     def reissued(self) -> DataFrame:
         """The transactions of dates that were delivered again, with `date` in front."""
         return self._dated("tx_reissued").drop(*_FILE_COLUMNS)

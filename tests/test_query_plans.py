@@ -13,6 +13,7 @@ SCANS = {
     "row_count": [""],
     "label_counts": ["tx_fraud"],
     "label_counts_per_date": ["tx_fraud folder_date"],
+    "amount_summary_per_label": ["tx_amount tx_fraud"],
     "terminal_label_counts": ["terminal_id tx_fraud"],
     "date_control_totals": ["tx_amount tx_fraud folder_date"],
     "daily_volume_check": ["folder_date"],
@@ -67,10 +68,9 @@ def test_bounds_reach_the_parquet_scan(plan_of, name, pushed):
     assert pushed in plan_of(name)
 
 
-def test_counting_folders_reads_no_column(spark, bucket):
+def test_counting_folders_scans_no_rows(spark, bucket):
     bucket.put_rows(JAN_19, "a.parquet", transactions(3))
-    plan = final_plan(count_folder_rows(spark, bucket.date_folders))
-    assert scanned_columns(plan, "parquet") == [""]
+    assert "FileScan" not in final_plan(count_folder_rows(spark, bucket.date_folders))
 
 
 def test_a_filter_on_the_date_keeps_other_folders_unopened(spark, bucket):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytally.operators import checks, counts, csv_totals, estimates, labels, profile, runs
+from daytally.operators.amounts import amount_summary
 from daytally.operators.redelivery import delivery_diff
 from daytally.operators.samples import first_rows_per_group
 from daytally.schemas import TRANSACTION_COLUMNS
@@ -16,6 +17,7 @@ ON_TRANSACTIONS = {
     "control totals": counts.control_totals,
     "labels per date": labels.value_counts_per_date,
     "labels per terminal": labels.fraud_counts,
+    "amount summary": amount_summary,
     "top values": profile.top_values,
     "repeated ids": checks.repeated_ids,
     "redelivery": lambda rows: delivery_diff(rows, rows),
