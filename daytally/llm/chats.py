@@ -17,6 +17,7 @@ from daytally.frames import stored_copy
 from daytally.functions.cells import named
 from daytally.llm import quotes
 from daytally.llm.columns import record, text_of
+from daytally.operators.lookup import hot_key_join
 
 MAX_TURNS = 64
 DEFAULT_ROLE = "user"
@@ -52,18 +53,18 @@ def link_conversations(
     parsed = messages.select(F.inline(F.array(fields)))
 
     replies = stored_copy(_replies(stored_copy(_passages(parsed), "passages")), "replies")
-    places = replies.join(_chain_places(replies), "message", "left")
-    own = parsed.select("message", "role", quotes.own_text(F.col("lines")).alias("text"))
-    placed = own.repartition("message").distinct().join(places, "message", "left")
+    places = replies.join(_chain_places(replies), "message", "left").select(
+        _id("message").alias("message_id"), _id("head").alias("head"), "position", "parent"
+    )
+    unquoted = quotes.own_text(F.col("lines")).alias("text")
+    own = parsed.select(_id("message").alias("message_id"), "message.*", "role", unquoted)
+    placed = own.dropDuplicates(["message_id"]).join(places, "message_id", "left")
     return placed.select(
-        _id(F.coalesce("head", "message")).alias("conversation_id"),
+        F.coalesce("head", "message_id").alias("conversation_id"),
         F.coalesce("position", F.lit(0)).alias("position"),
-        _id(F.col("message")).alias("message_id"),
-        _id(F.col("parent")).alias("reply_to"),
-        "message.thread",
-        "message.order",
-        "role",
-        "text",
+        "message_id",
+        _id("parent").alias("reply_to"),
+        *("thread", "order", "role", "text"),
     )
 
 
@@ -104,7 +105,7 @@ def _replies(passages: DataFrame) -> DataFrame:
     # One row per passage, however many wrote it. The more did, the less it says of the source.
     written = passages.where("depth = 0").groupBy("hash")
     originals = written.agg(F.min("message").alias("original"), F.count("*").alias("writers"))
-    quoted = passages.where("depth > 0").join(originals, "hash")
+    quoted = hot_key_join(passages.where("depth > 0"), stored_copy(originals, "originals"), "hash")
     earlier = quoted.where("original.thread <=> message.thread AND original < message")
     sources = earlier.groupBy("message", "original", "depth").agg(
         F.sum(F.expr("length * 1000L div writers")).alias("evidence")
@@ -132,5 +133,5 @@ def _chain_places(replies: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, settled, looking)
 
 
-def _id(message: Column) -> Column:
-    return F.lower(F.hex(message.digest))
+def _id(message: str) -> Column:
+    return F.lower(F.hex(F.col(message).digest))

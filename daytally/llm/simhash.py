@@ -18,6 +18,7 @@ from daytally.llm.byte_index import link_fingerprints, node_of
 from daytally.llm.columns import record, text_of, unused_name
 from daytally.llm.components import connected_components
 from daytally.llm.shingles import require_length, shingle_hashes
+from daytally.operators.lookup import hot_key_join
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -52,11 +53,10 @@ def near_duplicate_groups(
     fingerprint = simhash(text_of(text_col), shingle_words).alias("fingerprint")
     members = stored_copy(docs.select(named(id_col).alias("member"), fingerprint), "simhashes")
     groups = stored_copy(_grouped_fingerprints(members, max_distance), "groups")
-    names = groups.groupBy("label").agg(F.min("member").alias("component_id"))
-    components = groups.join(names, "label").select("fingerprint", "component_id")
-    return members.join(components, "fingerprint").select(
-        F.col("member").alias("doc_id"), "fingerprint", "component_id"
-    )
+    names = stored_copy(groups.groupBy("label").agg(F.min("member").alias("component_id")), "names")
+    components = hot_key_join(groups, names, "label").select("fingerprint", "component_id")
+    placed = hot_key_join(members, stored_copy(components, "components"), "fingerprint")
+    return placed.select(F.col("member").alias("doc_id"), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
