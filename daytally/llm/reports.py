@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus folder, with one row of results per document."""
+"""Each operator applied to a whole corpus folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm.bpe import encode_documents
 from daytally.llm.bpe_vocabulary import Vocabulary
+from daytally.llm.chats import format_chats, link_conversations
 from daytally.llm.corpus import is_held_out, read_documents, read_table
 from daytally.llm.language import fit_language_model, identify_languages
 from daytally.llm.licenses import fit_license_classifier, scan_licenses
@@ -16,6 +17,7 @@ from daytally.llm.pii_patterns import PATTERN_KINDS
 from daytally.llm.quality_classifier import fit_quality_classifier, score_documents
 from daytally.llm.quality_rules import judge_documents
 from daytally.llm.simhash import near_duplicate_groups
+from daytally.llm.sketches import sketch_documents
 
 # The sources weigh 1, 2 and 3 in turn and share as many words as the corpus has.
 STANDARD_MIX = Mix(weights=(1, 2, 3), budget_share=1.0, max_epochs=3)
@@ -94,3 +96,27 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's sketch, from which its overlap with any other can be estimated."""
+    return sketch_documents(read_documents(spark, folder)).select("doc_id", "sketch")
+
+
+def quoted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of `conversations` as chats, in the order in which they quote each other."""
+    return format_chats(link_conversations(read_table(spark, folder, "conversations")))
+
+
+REPORTS = (
+    quality_verdicts,
+    quality_scores,
+    language_predictions,
+    license_findings,
+    personal_data_findings,
+    simhash_groups,
+    document_sketches,
+    source_mix,
+    bpe_round_trip,
+    quoted_chats,
+)
