@@ -1,13 +1,14 @@
 """Filter documents by rules whose reliability is learned without labels (weak supervision).
 
-Every rule votes good, votes bad or abstains. How often the rules agree tells how accurate each is:
-expectation-maximisation estimates that from the number of documents with each pattern of votes, over
-the whole corpus. A document stays if its posterior probability of being good is high enough, so one
-failed rule no longer rejects a text that better rules vouch for.
+Every rule votes good, votes bad or abstains. How the rules agree tells how accurate each is on good
+and on bad documents: expectation-maximisation (Dawid and Skene, 1979) estimates that from the number
+of documents with each pattern of votes, over the whole corpus. A document stays if its posterior
+probability of being good is high enough, so one failed rule does not reject a text that others pass.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -27,10 +28,8 @@ MAX_REPEAT_PERCENT = 50
 # Bounds the patterns of votes that are fetched for the estimate: 3 to this power.
 MAX_RULES = 12
 
-# Each rule starts as if it had cast this many votes with this accuracy.
-_PRIOR_VOTES, _PRIOR_ACCURACY = 20, 0.8
-# No rule is turned against its own vote, and none is trusted blindly.
-_ACCURACY_RANGE = (0.5, 0.99)
+# Every rule starts as if it had cast these votes (bad, abstain, good) on bad and on good documents.
+_PRIOR_VOTES = np.array([[1, 1, 0.1], [0.1, 1, 1]])
 _MAX_STEPS, _TOLERANCE = 1000, 1e-9
 
 Rule = Callable[[Column], Column]
@@ -64,15 +63,26 @@ RULES: Mapping[str, Rule] = {
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The estimated share of good documents, and how often each rule is right when it votes."""
+    """The estimated share of good documents, and how each rule behaves.
+
+    A rule's `chances` are those of voting bad, abstaining and voting good (columns), on a bad and
+    on a good document (rows).
+    """
 
     good_share: float
-    accuracies: Mapping[str, float]
+    chances: Mapping[str, np.ndarray]
+
+    def accuracy(self, rule: str) -> float:
+        """How often the rule is right when it votes."""
+        on_bad, on_good = self.chances[rule] * [[1 - self.good_share], [self.good_share]]
+        return (on_bad[0] + on_good[2]) / (1 - on_bad[1] - on_good[1])
 
     def probability(self, votes: Column) -> Column:
         """The posterior probability that a document with this struct of votes is good."""
-        evidence = (votes[rule] * float(_logit(right)) for rule, right in self.accuracies.items())
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(float(_logit(self.good_share))))))
+        log_odds = F.lit(_logit(self.good_share))
+        for rule, chances in self.chances.items():
+            log_odds += F.get(F.lit(_evidence(chances).tolist()), votes[rule] - BAD)
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def judge_documents(
@@ -114,9 +124,9 @@ def fit_label_model(votes: DataFrame) -> LabelModel:
     if not 0 < len(votes.columns) <= MAX_RULES:
         raise ValueError(f"There must be 1 to {MAX_RULES} rules, not {len(votes.columns)}")
     tally = sorted(votes.groupBy(*map(named, votes.columns)).agg(F.count("*")).collect())
-    table = np.array(tally, float).reshape(-1, len(votes.columns) + 1)
-    good_share, accuracies = _expectation_maximisation(table[:, :-1], table[:, -1])
-    return LabelModel(good_share, dict(zip(votes.columns, accuracies.tolist())))
+    table = np.array(tally, np.int64).reshape(-1, len(votes.columns) + 1)
+    good_share, chances = _expectation_maximisation(table[:, :-1], table[:, -1])
+    return LabelModel(good_share, dict(zip(votes.columns, chances)))
 
 
 def _verdict(
@@ -131,18 +141,30 @@ def _verdict(
 
 
 def _expectation_maximisation(patterns: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
-    good_share, accuracies = 0.5, np.full(patterns.shape[1], _PRIOR_ACCURACY)
-    cast = counts @ np.abs(patterns) + _PRIOR_VOTES
+    """The share of good documents and each rule's chances, starting from a plain vote."""
+    cast = np.eye(3)[patterns - BAD]
+    good = 1 / (1 + np.exp(-2.0 * patterns.sum(axis=1)))
     for _ in range(_MAX_STEPS):
-        good = counts / (1 + np.exp(-_logit(good_share) - patterns @ _logit(accuracies)))
-        right = good @ (patterns == GOOD) + (counts - good) @ (patterns == BAD)
-        previous = np.append(accuracies, good_share)
-        accuracies = np.clip((right + _PRIOR_VOTES * _PRIOR_ACCURACY) / cast, *_ACCURACY_RANGE)
-        good_share = float(good.sum() + 1) / float(counts.sum() + 2)
-        if np.abs(np.append(accuracies, good_share) - previous).max() < _TOLERANCE:
+        documents = counts * np.stack([1 - good, good])
+        votes = np.einsum("cp,prv->rcv", documents, cast) + _PRIOR_VOTES
+        chances = votes / votes.sum(axis=2, keepdims=True)
+        good_share = float((documents[1].sum() + 1) / (counts.sum() + 2))
+        log_odds = _logit(good_share) + np.einsum("prv,rv->p", cast, _evidence(chances))
+        previous, good = good, 1 / (1 + np.exp(-log_odds))
+        if np.abs(good - previous).max(initial=0) < _TOLERANCE:
             break
-    return good_share, accuracies
+    return good_share, chances
+
+
+def _evidence(chances: np.ndarray) -> np.ndarray:
+    """What each vote adds to the log-odds of good.
+
+    No vote counts for the opposite of itself, and passing a rule is never worse than failing it.
+    Else a corpus that is mostly junk could make one kind of junk the model of a good text.
+    """
+    ratios = np.log(chances[..., 1, :] / chances[..., 0, :])
+    return np.maximum.accumulate(ratios.clip([-np.inf, -np.inf, 0], [0, np.inf, np.inf]), axis=-1)
 
 
-def _logit(probability: float | np.ndarray) -> np.ndarray:
-    return np.log(probability / (1 - probability))
+def _logit(probability: float) -> float:
+    return math.log(probability / (1 - probability))

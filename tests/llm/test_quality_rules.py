@@ -55,7 +55,7 @@ def test_accuracies_are_found_without_labels(spark):
         for n, right in enumerate(accuracies.values(), start=1)
     )
     model = fit_label_model(truth.select(*(v.otherwise(-truth.truth) for v in votes)).toDF(*accuracies))
-    assert model.accuracies == pytest.approx(accuracies, abs=0.02)
+    assert {rule: model.accuracy(rule) for rule in accuracies} == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
 
 
