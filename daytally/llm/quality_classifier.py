@@ -22,6 +22,8 @@ from daytally.llm.training import SampleBound, labelled_sample, text_keys
 
 TRAINING_SAMPLE = SampleBound(rows=2_000, characters=6_000_000)
 
+# Beyond these digits, a marginal depends on which texts were computed beside it.
+_DIGITS = 9
 _SCORES = pa.struct([("score", pa.float64()), ("line_scores", pa.list_(pa.float64()))])
 
 
@@ -60,9 +62,9 @@ def score_documents(docs: DataFrame, model: LineCrf, *, text_col: str = "text")
     def scores(texts: list[str]) -> list[tuple[float, np.ndarray]]:
         lines = describe_lines(texts)
         borders = np.cumsum(lines.counts)[:-1]
-        good = np.split(model.marginals(lines).clip(0, 1), borders)
+        good = np.split(model.marginals(lines).round(_DIGITS), borders)
         return [
-            (min(marginals @ lengths / max(lengths.sum(), 1), 1.0), marginals)
+            ((marginals * lengths).sum() / max(lengths.sum(), 1), marginals)
             for marginals, lengths in zip(good, np.split(lines.lengths, borders))
         ]
 
