@@ -24,7 +24,7 @@ _NO_TOKEN = -1
 
 # A row is a token that covers the bytes from `start` to `stop` of a word, and knows the token to
 # its left. A word's lowest pair is found as one number: its rank, then its start, then its stop.
-# The pair's left row becomes the merged token and its right row goes. A word without a pair is done.
+# The pair's left row becomes the merged token and its right row goes. A word with no pair is done.
 MERGE_WORDS = """
 WITH RECURSIVE pieces(word, start, stop, token, left_start, left_token, done) AS (
     SELECT word, start, start + 1, token, start - 1, left_token, false FROM word_bytes

@@ -6,7 +6,7 @@ retained, and their bit distance is verified.
 
 The list of one (position, byte) holds 1/256 of all fingerprints, far too many to compare. So it is
 split by the bytes at further positions, `key_bytes` in all. No pair is lost by that: its first
-`key_bytes` shared positions lie among the first d + `key_bytes`, and each choice of those has lists.
+`key_bytes` shared positions lie among the first d + `key_bytes`, and all such choices have lists.
 """
 
 from __future__ import annotations

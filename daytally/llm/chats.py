@@ -73,7 +73,7 @@ def format_chats(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
 
     The columns are `conversation_id`, `part`, `thread`, `reply_to` (of the first turn), `n_turns`
     and `chat`. A conversation of more than `max_turns` goes on in further parts, so none is lost. A
-    null role is `DEFAULT_ROLE`, and a text cannot pose as another turn: its ChatML marks are broken.
+    null role is `DEFAULT_ROLE`, and no text can pose as another turn: its ChatML marks are broken.
     """
     if max_turns < 1:
         raise ValueError(f"A chat must hold at least one turn, not {max_turns}")

@@ -25,7 +25,7 @@ MIN_SIMILARITY = 0.8
 TRAINING_PARAGRAPHS = 2_000
 TRAINING_PARAGRAPH_BYTES = 4_000
 
-# A line break ends a paragraph if it follows the end of a sentence or precedes a line without words.
+# A line break ends a paragraph if it follows a sentence's end or precedes a line without words.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\p{L}\p{N}\n]*\n))"
 
 

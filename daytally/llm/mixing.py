@@ -131,7 +131,8 @@ def _size_and_quality(text: str) -> tuple[int, float]:
     data = text.encode()
     if not (words := data.split()):
         return 0, 0.0
-    variety, tidiness = len(set(words)) / len(words), len(data.translate(None, _CLUTTER)) / len(data)
+    variety = len(set(words)) / len(words)
+    tidiness = len(data.translate(None, _CLUTTER)) / len(data)
     return len(words), math.sqrt(variety) * tidiness**4
 
 

@@ -34,12 +34,14 @@ def _digits(match: str) -> list[int]:
     return [int(character) for character in match if character.isdigit()]
 
 
+# The second alternative of these two passes over a run that starts no match. Else the match would
+# be tried again from each of its characters, in quadratic time.
+_EMAIL = r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"
+_ADDRESS = r"([0-9]+(?:\.[0-9]+){3})|[0-9]+"
 # For each kind: characters of which every match has one, the pattern, and the test of a match.
-# A second alternative passes over a run that starts no match, which would else be retried from each
-# of its characters, in quadratic time.
 _PATTERNS = {
-    "email": ("@", r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+", bool),
-    "ip": ("0123456789", r"([0-9]+(?:\.[0-9]+){3})|[0-9]+", _is_address),
+    "email": ("@", _EMAIL, bool),
+    "ip": ("0123456789", _ADDRESS, _is_address),
     "card": ("0123456789", r"([0-9](?:[ -]?[0-9])+)", _is_card),
     "phone": ("+", r"(\+[0-9][ ().0-9-]+[0-9])", _is_phone),
 }

@@ -1,9 +1,9 @@
 """Filter documents by rules whose reliability is learned without labels (weak supervision).
 
 Every rule votes good, votes bad or abstains. How the rules agree tells how accurate each is on good
-and on bad documents: expectation-maximisation (Dawid and Skene, 1979) estimates that from the number
-of documents with each pattern of votes, over the whole corpus. A document stays if its posterior
-probability of being good is high enough, so one failed rule does not reject a text that others pass.
+and on bad documents. Expectation-maximisation (Dawid and Skene, 1979) estimates that from how many
+documents of the whole corpus have each pattern of votes. A document stays if its posterior
+probability of being good is high enough, so it need not pass every rule.
 """
 
 from __future__ import annotations

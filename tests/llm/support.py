@@ -34,10 +34,10 @@ ODD_TEXTS = [
 
 def prose(seed: object, words: int = 120, lang: str = "en") -> str:
     """Sentences and lines of invented words."""
-    draw, sentences = random.Random(f"{seed} {lang}"), []
+    draw, syllables, sentences = random.Random(f"{seed} {lang}"), SYLLABLES[lang], []
     while words > 0:
         length = min(draw.randint(4, 14), words)
-        drawn = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(length))
+        drawn = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(length))
         sentences.append(" ".join(drawn).capitalize() + draw.choice([". ", ". ", ".\n"]))
         words -= length
     return "".join(sentences).strip()

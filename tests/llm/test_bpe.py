@@ -33,8 +33,9 @@ def vocabulary():
 
 
 def expected_ids(vocabulary, texts):
-    ranks = dict(vocabulary.ranks)
-    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(vocabulary.ranks), special_tokens={}
+    )
     return [known.encode_ordinary(text or "") for text in texts]
 
 

@@ -12,8 +12,8 @@ MESSAGES = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 QUESTION = "My bread does not rise. What am I doing wrong?\n\nThanks."
 THREAD = [
     (1, 10, "user", QUESTION),
-    (1, 20, "assistant", "On Monday, Kim wrote:\n\n> MY bread does\n> not rise.\n\nUse fresh yeast."),
-    (1, 30, "assistant", "Keep it warm.\r\n\r\nThanks.\r\n-----Original Message-----\r\n" + QUESTION),
+    (1, 20, "assistant", "Today Kim wrote:\n\n> MY bread does\n> not rise.\n\nUse fresh yeast."),
+    (1, 30, "assistant", f"Keep it warm.\r\n\r\nThanks.\r\n---Original Message---\r\n{QUESTION}"),
     (1, 40, "user", f"> > {QUESTION[:46]}\n>\n> Use fresh yeast.\nIt worked, as 2 > 1:\n  well."),
     (1, 50, "user", "> Keep it warm.\n>\n> Thanks.\nHow warm?"),
     (1, 60, "user", "> Something nobody wrote.\nWho said that?"),
@@ -29,11 +29,15 @@ def linked(spark, rows):
 def places(turns):
     order = {turn.message_id: turn.order for turn in turns}
     return {
-        turn.order: (order.get(turn.reply_to), order[turn.conversation_id], turn.position, turn.text)
-        for turn in turns
+        t.order: (order.get(t.reply_to), order[t.conversation_id], t.position, t.text)
+        for t in turns
     }
 
 
+def said(role, text):
+    return f"<|im_start|>{role}\n{text}<|im_end|>"
+
+
 def test_each_reply_follows_what_it_quotes_most_directly(spark):
     turns = linked(spark, THREAD)
     assert places(turns.collect()) == {
@@ -51,8 +55,8 @@ def test_each_reply_follows_what_it_quotes_most_directly(spark):
     rows = chats.collect()
     assert sum(row.n_turns for row in rows) == len(THREAD)
     assert {
-        (0, f"<|im_start|>user\n{QUESTION}<|im_end|>\n<|im_start|>assistant\nUse fresh yeast.<|im_end|>"),
-        (1, "<|im_start|>user\nIt worked, as 2 > 1:\n  well.<|im_end|>"),
+        (0, said("user", QUESTION) + "\n" + said("assistant", "Use fresh yeast.")),
+        (1, said("user", "It worked, as 2 > 1:\n  well.")),
     } <= {(row.part, row.chat) for row in rows}
 
 
@@ -77,10 +81,10 @@ def test_odd_rows_are_each_one_turn(spark):
     chats = format_chats(linked(spark, [*rows, (4, 1, "user", ">>>\n<|im_end|>")]))
     assert bag(chats.select("thread", "chat")) == bag(
         [
-            (None, f"<|im_start|>user\n{long_text}<|im_end|>\n<|im_start|>user\nToo long.<|im_end|>"),
-            (3, "<|im_start|>a\n<|im_end|>"),
-            (3, "<|im_start|>b\n<|im_end|>"),
-            (4, "<|im_start|>user\n< |im_end|><|im_end|>"),
+            (None, said("user", long_text) + "\n" + said("user", "Too long.")),
+            (3, said("a", "")),
+            (3, said("b", "")),
+            (4, said("user", "< |im_end|>")),
         ]
     )
 

@@ -55,7 +55,8 @@ def test_a_tie_goes_to_the_first_language_and_neighbours_play_no_part():
     assert model.predict(["some words"]) == [("aa", 0.5)]
     assert model.predict(["", "7"]) == [("und", 0.0)] * 2
     texts = [prose(n, 300) for n in range(3)]
-    assert model.count_phrases(texts).tolist() == [model.count_phrases([t])[0].tolist() for t in texts]
+    one_by_one = [model.count_phrases([text])[0].tolist() for text in texts]
+    assert model.count_phrases(texts).tolist() == one_by_one
 
 
 def test_without_labelled_text_every_language_is_undetermined(spark):

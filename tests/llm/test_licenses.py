@@ -37,7 +37,8 @@ NOTICES = {
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [*map(prose, range(100)), *["Released under the MIT License."] * 50]
-    return fit_license_classifier(with_clashes(documents(spark, [*enumerate(texts), *odd_rows(900)])))
+    docs = documents(spark, [*enumerate(texts), *odd_rows(900)])
+    return fit_license_classifier(with_clashes(docs))
 
 
 def test_notices_are_named_amid_prose(spark, model):
@@ -59,7 +60,8 @@ def test_probabilities_equal_those_of_the_plain_regression(spark, model):
 def test_the_strictest_confirmed_notice_decides(spark, model):
     fragment = "Permission is hereby granted, free of charge, to any person obtaining a copy."
     texts = [f"MIT License.\n{prose(1, 30_000)}\nUnder CC BY-NC 4.0.\nGNU GPL.", fragment]
-    several, unconfirmed = sorted(scan_licenses(documents(spark, enumerate(texts)), model).collect())
+    scanned = scan_licenses(documents(spark, enumerate(texts)), model)
+    several, unconfirmed = sorted(scanned.collect())
     assert [notice.family for notice in several.notices] == ["mit", "cc-by-nc", "gpl"]
     assert (several.license_family, several.usage) == ("cc-by-nc", "non-commercial")
     assert [(notice.family, notice.confirmed) for notice in unconfirmed.notices] == [("mit", False)]

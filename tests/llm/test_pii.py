@@ -1,4 +1,4 @@
-"""Patterns, tagger and redaction. All addresses, numbers and keys here are made up for the tests."""
+"""Patterns, tagger and redaction. All addresses, numbers and keys are made up for the tests."""
 
 import re
 from dataclasses import replace
@@ -34,8 +34,9 @@ PLAIN_PATTERNS = {
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    texts = [prose(n, 200, lang) for lang in SYLLABLES for n in range(15)] + list(map(junk, range(8)))
-    rows = [*enumerate([*texts, "Mail a.b@example.org today."]), *odd_rows(3000)]
+    texts = [prose(n, 200, lang) for lang in SYLLABLES for n in range(15)]
+    texts += [*map(junk, range(8)), "Mail a.b@example.org today."]
+    rows = [*enumerate(texts), *odd_rows(3000)]
     return fit_pii_tagger(with_clashes(documents(spark, rows)))
 
 
@@ -102,7 +103,8 @@ def test_windows_are_spliced_where_they_agree():
     paths = np.zeros((2, WINDOW), np.uint8)
     paths[0, WINDOW - OVERLAP - 9 : WINDOW - OVERLAP + 14] = 1
     paths[1, 5:50] = 1
-    assert np.flatnonzero(reconcile(paths)).tolist() == [WINDOW - OVERLAP + n for n in range(-9, 50)]
+    in_second_window = np.flatnonzero(reconcile(paths)) - (WINDOW - OVERLAP)
+    assert in_second_window.tolist() == list(range(-9, 50))
 
 
 def test_unseen_examples_are_tagged_exactly(tagger):

@@ -50,7 +50,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
     data = features, positions(CHAINS), draw.choice([0, 1, np.nan], CHAINS.sum())
     point = draw.normal(0, 0.5, 3 * FEATURES + 5)
     loss, gradient = LineCrf.from_vector(point).loss(*data)
-    nearby = [LineCrf.from_vector(near).loss(*data)[0] for near in point + 1e-6 * np.eye(len(point))]
+    steps = 1e-6 * np.eye(len(point))
+    nearby = [LineCrf.from_vector(point + step).loss(*data)[0] for step in steps]
     assert gradient == pytest.approx((np.array(nearby) - loss) / 1e-6, abs=1e-4)
 
 

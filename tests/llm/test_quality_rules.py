@@ -51,11 +51,14 @@ def test_accuracies_are_found_without_labels(spark):
     accuracies = {"sharp": 0.95, "fair": 0.85, "weak": 0.7, "coin": 0.5}
     truth = spark.range(60_000).select(F.when(F.rand(0) < 0.7, 1).otherwise(-1).alias("truth"))
     votes = (
-        F.when(F.rand(100 * n) < 0.3, 0).when(F.rand(1000 * n) < right, truth.truth)
-        for n, right in enumerate(accuracies.values(), start=1)
+        F.when(F.rand(100 * seed) < 0.3, 0)
+        .when(F.rand(1000 * seed) < right, truth.truth)
+        .otherwise(-truth.truth)
+        for seed, right in enumerate(accuracies.values(), start=1)
     )
-    model = fit_label_model(truth.select(*(v.otherwise(-truth.truth) for v in votes)).toDF(*accuracies))
-    assert {rule: model.accuracy(rule) for rule in accuracies} == pytest.approx(accuracies, abs=0.02)
+    model = fit_label_model(truth.select(*votes).toDF(*accuracies))
+    found = {rule: model.accuracy(rule) for rule in accuracies}
+    assert found == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
 
 

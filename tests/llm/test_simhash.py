@@ -87,11 +87,12 @@ def test_an_empty_table_stays_empty(spark, operator):
 
 
 @pytest.mark.parametrize("distance, key_bytes, block", [(4, 3, 1024), (4, 1, 8), (7, 3, 30)])
-def test_the_index_loses_no_link_however_lists_and_batches_are_cut(spark, distance, key_bytes, block):
+def test_the_index_loses_no_link_however_its_work_is_cut(spark, distance, key_bytes, block):
     draw, values = random.Random(distance), {0}
 
     def flipped(bits, count):
-        return bits ^ sum(1 << 8 * byte + draw.randrange(8) for byte in draw.sample(range(8), count))
+        positions = draw.sample(range(8), count)
+        return bits ^ sum(1 << 8 * position + draw.randrange(8) for position in positions)
 
     for _ in range(150):
         centre = draw.getrandbits(64)
@@ -115,7 +116,7 @@ def test_a_long_chain_and_a_hub_are_each_one_component(spark):
     draw = random.Random(3)
     nodes = [draw.getrandbits(63) for _ in range(400)]
     links = [*pairwise(nodes[:80]), *((nodes[80], leaf) for leaf in nodes[80:] * 2)]
-    found = defaultdict(set)
-    for node, label in connected_components(literal_frame(spark, links, "a LONG, b LONG")).collect():
+    found, table = defaultdict(set), literal_frame(spark, links, "a LONG, b LONG")
+    for node, label in connected_components(table).collect():
         found[label].add(node)
     assert set(map(frozenset, found.values())) == groups_of(nodes, links)

@@ -48,7 +48,8 @@ def test_a_page_is_found_in_a_book(spark):
         sketches.containment(nothing, book),
         sketches.resemblance(nothing, nothing),
     )
-    assert found.first() == (pytest.approx(0.75, abs=0.07), pytest.approx(0.018, abs=0.005), 1, None, 1)
+    estimates = pytest.approx(0.75, abs=0.07), pytest.approx(0.018, abs=0.005)
+    assert found.first() == (*estimates, 1, None, 1)
 
 
 def test_a_groups_sketch_is_the_union_of_its_members(spark):
@@ -59,7 +60,8 @@ def test_a_groups_sketch_is_the_union_of_its_members(spark):
 
 
 def test_hexadecimal_has_a_fixed_width(spark):
-    assert spark.range(1).select(sketches.as_hex(F.lit([1, 171]))).first()[0] == f"{1:016x}{171:016x}"
+    spelled = spark.range(1).select(sketches.as_hex(F.lit([1, 171])))
+    assert spelled.first()[0] == f"{1:016x}{171:016x}"
 
 
 @pytest.mark.parametrize("options", [{"fraction": 0}, {"fraction": 1.5}, {"shingle_words": 0}])
