@@ -7,6 +7,8 @@ tagger and the tokenizer read less.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from daytally.llm.simhash import drop_near_duplicates
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighted quality rules reject, null and empty texts among them."""
+    """Drop the documents that the weighted quality rules reject, such as null and empty texts."""
     return drop_low_quality(docs)
 
 
@@ -32,7 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount `n_chars`. Every row stays, and null stays null."""
+    """Replace personal data by marks and recount `n_chars`. All rows stay, and null stays null."""
     redacted = redact_pii(docs, fit_pii_tagger(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -45,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text (null: empty) by `token_ids`, `n_tokens`, and whether they are `lossless`."""
+    """Replace the text (null: empty) by `token_ids`, `n_tokens`, and whether that is `lossless`."""
     encoded = encode_documents(docs, Vocabulary.load(), round_trip=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.withColumn("lossless", lossless).drop("text", "decoded")
@@ -70,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored_copy(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--corpus", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder that does not exist yet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("daytally corpus pipeline").getOrCreate()
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
