@@ -26,7 +26,8 @@ def amount_summary(
     where they are read, and only these counts are summed up in order: by band, then within bands.
     """
     amount, n = F.col("tx_amount"), F.col("n")
-    counts = transactions.groupBy(named(label).alias("value"), amount).agg(F.count(amount).alias("n"))
+    equal_amounts = transactions.groupBy(named(label).alias("value"), amount)
+    counts = equal_amounts.agg(F.count(amount).alias("n"))
     banded = counts.withColumn("band", F.coalesce(F.floor(amount / _BAND_WIDTH), F.lit(0)))
     of_label = Window.partitionBy("of_value")
     bands = banded.groupBy(F.col("value").alias("of_value"), F.col("band").alias("of_band")).agg(

@@ -27,7 +27,9 @@ def lookup_join(
     return hot_key_join(rows, lookup, key, hot_keys)
 
 
-def hot_key_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+def hot_key_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
     """The same join, broadcasting only the entries of the `hot_keys` most used keys.
 
     The other rows are shuffled, and none of their keys can hold more than one in `hot_keys` of all

@@ -77,9 +77,9 @@ class LatestTransactions:
 def _changes(stored: DataFrame, load: DataFrame) -> DataFrame:
     """The load's rows that win (`is_new`), and the stored rows that lose."""
     arriving = load.withColumn("is_new", F.lit(True)).withColumn("rank", _rank()).where("rank = 1")
-    rivals = stored.join(load.select(_ID).distinct(), _ID, "semi").withColumn("is_new", F.lit(False))
-    contest = arriving.drop("rank").unionByName(rivals).withColumn("rank", _rank())
-    return contest.where("is_new = (rank = 1)").drop("rank")
+    rivals = stored.join(load.select(_ID).distinct(), _ID, "semi")
+    versions = arriving.drop("rank").unionByName(rivals.withColumn("is_new", F.lit(False)))
+    return versions.withColumn("rank", _rank()).where("is_new = (rank = 1)").drop("rank")
 
 
 def _rank() -> Column:

@@ -101,7 +101,8 @@ def folder_schemas(spark: SparkSession, base: str, dates: Dates | None = None) -
     """
     files = all_readable(file_footers(spark, base, dates, with_columns=True))
     stored = files.select("date", "file_name", F.posexplode("columns").alias("place", "stored"))
-    columns = stored.groupBy("date", "stored").agg(F.min(F.struct("file_name", "place")).alias("at"))
+    first_place = F.min(F.struct("file_name", "place")).alias("at")
+    columns = stored.groupBy("date", "stored").agg(first_place)
     position = F.row_number().over(Window.partitionBy("date").orderBy("at")).alias("position")
     return columns.select("date", "stored.col_name", position, "stored.data_type")
 

@@ -56,7 +56,7 @@ class FileIndex:
             self._files = None
 
     def listing(self, folders: Iterable[str]) -> DataFrame:
-        """`folder`, `file_name`, `uploaded_at` and `error` of the files, none of which is opened."""
+        """`folder`, `file_name`, `uploaded_at` and `error` of each file. None is opened."""
         files = self._files
         if files is None:
             paths = [literal_path(f"{self._base}/{folder}") for folder in folders]

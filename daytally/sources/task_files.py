@@ -41,7 +41,7 @@ _PATH_ERRORS = (FileNotFoundError, PermissionError)
 
 
 def list_folder(files: FileSystem, folder: str, glob: str) -> Iterator[dict]:
-    """The matching files directly in a folder, and as errors whatever keeps Spark from reading it."""
+    """The matching files directly in a folder, and as errors what keeps Spark from reading it."""
     try:
         entries = files.get_file_info(FileSelector(folder))
     except _PATH_ERRORS as error:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from daytally.sinks.latest_transactions import QUARANTINE_NAME, TABLE_NAME, LatestTransactions
 from tests.support import FEB_18, JAN_19, MAR_19, bag, dated_frame, file_versions, transaction
 
-FIRST = [transaction(1), transaction(1, tx_memo="a"), transaction(2, date=FEB_18), transaction(None)]
+FIRST = [transaction(1), transaction(1, tx_memo="a"), transaction(2, date=FEB_18), {}]
 SECOND = [transaction(1, date=MAR_19, tx_memo=None)] * 2 + [transaction(None)] * 2
 
 
