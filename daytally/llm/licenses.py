@@ -39,8 +39,11 @@ def fit_license_classifier(
 ) -> LicenseModel:
     """Train on the templates, and on at most `max_paragraphs` of the documents, chosen by hash."""
     doc_id, paragraph = named(id_col).alias("id"), F.explode(_paragraphs(text_col)).alias("text")
-    short = docs.select(doc_id, paragraph).where(F.octet_length("text") <= TRAINING_PARAGRAPH_BYTES)
-    drawn = short.select(F.xxhash64("id", "text").alias("lot"), "text").orderBy("lot", "text")
+    # About as many documents as paragraphs are wanted. Else every task would offer its own share.
+    one_in = max(docs.count() // max_paragraphs, 1)
+    few = docs.where(F.pmod(F.xxhash64(named(id_col), text_of(text_col)), F.lit(one_in)) == 0)
+    short = few.select(doc_id, paragraph).where(F.octet_length("text") <= TRAINING_PARAGRAPH_BYTES)
+    drawn = short.select(F.xxhash64("text", "id").alias("lot"), "text").orderBy("lot", "text")
     return LicenseModel.fit([row.text for row in drawn.take(max_paragraphs)], templates)
 
 
