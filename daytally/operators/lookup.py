@@ -30,12 +30,12 @@ def lookup_join(
 def hot_key_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot_keys: int = HOT_KEYS
 ) -> DataFrame:
-    """The same join, broadcasting only the entries of the `hot_keys` most used keys.
+    """The same join, broadcasting only the entries of keys with over one in `hot_keys` rows.
 
-    The other rows are shuffled, and none of their keys can hold more than one in `hot_keys` of all
-    rows. Both sides are read more than once.
+    There are fewer than `hot_keys` of those. The other rows are shuffled. Both sides are read more
+    than once.
     """
-    most_used = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(hot_keys)
+    most_used = rows.groupBy(key).count().where(F.col("count") > rows.count() // hot_keys)
     hot = F.broadcast(stored_copy(most_used.select(F.col(key).alias("_hot_key")), "hot-keys"))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     hot_entries = F.broadcast(lookup.join(hot, is_hot, "semi"))
