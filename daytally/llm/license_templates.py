@@ -118,7 +118,7 @@ OTHER_NAMES = (
     "General Terms of Use, version 2",
     "Community License 4.0",
     "same license as the project",
-    "Drivers must carry a valid license at all times.",
+    "Anglers must carry a valid license at all times.",
     "The general public has a right to know.",
     "She studied at MIT and now maintains the Apache web server on GNU and BSD systems.",
     "All seats are reserved, and the rights to the film were sold.",

@@ -14,6 +14,7 @@ _SHAPE_NUMBERS = bytes.maketrans(SHAPES, bytes(range(len(SHAPES))))
 _SHAPE_PAIRS = len(SHAPES) ** 2
 # Shares are taken as if a line had this many more characters or words, so a short one says little.
 _EXTRA_CHARACTERS, _EXTRA_WORDS = 10, 3
+_LINES_AT_ONCE = 10_000
 
 FEATURES = _SHAPE_PAIRS + 4
 
@@ -37,23 +38,23 @@ def describe_lines(texts: list[str]) -> Lines:
     by_text = list(map(split_lines, texts))
     lines = list(chain.from_iterable(by_text))
     lengths = np.fromiter(map(len, lines), np.int64)
-    repeated_words = np.fromiter(map(_repeated_share, lines), np.float32)
-    columns = [
-        np.sqrt(_shape_pairs(lines, lengths) / np.float32(lengths + _EXTRA_CHARACTERS)[:, None]),
-        np.log1p(lengths, dtype=np.float32) / 5,
-        repeated_words,
-        repeated_words**2,
-        np.fromiter(chain.from_iterable(map(_are_repeated, by_text)), np.float32),
-    ]
-    return Lines(np.fromiter(map(len, by_text), np.int64), lengths, np.column_stack(columns))
-
-
-def _shape_pairs(lines: list[str], lengths: np.ndarray) -> np.ndarray:
+    features = np.empty((len(lines), FEATURES), np.float32)
+    for start in range(0, len(lines), _LINES_AT_ONCE):
+        part = slice(start, start + _LINES_AT_ONCE)
+        features[part, :_SHAPE_PAIRS] = np.sqrt(_shape_pair_shares(lines[part], lengths[part]))
+    repeated_words = np.fromiter(map(_repeated_share, lines), float)
+    is_repeated = np.fromiter(chain.from_iterable(map(_are_repeated, by_text)), float)
+    others = np.log1p(lengths) / 5, repeated_words, repeated_words**2, is_repeated
+    features[:, _SHAPE_PAIRS:] = np.column_stack(others)
+    return Lines(np.fromiter(map(len, by_text), np.int64), lengths, features)
+
+
+def _shape_pair_shares(lines: list[str], lengths: np.ndarray) -> np.ndarray:
     shape = np.frombuffer(shape_of(" ".join(["", *lines, ""])).translate(_SHAPE_NUMBERS), np.uint8)
     cells = np.repeat(np.arange(len(lines)) * _SHAPE_PAIRS, lengths + 1)
     cells += shape[:-1] * len(SHAPES) + shape[1:]
-    counts = np.bincount(cells, minlength=len(lines) * _SHAPE_PAIRS)
-    return counts.reshape(-1, _SHAPE_PAIRS).astype(np.float32)
+    counts = np.bincount(cells, minlength=len(lines) * _SHAPE_PAIRS).reshape(-1, _SHAPE_PAIRS)
+    return counts / (lengths + _EXTRA_CHARACTERS)[:, None]
 
 
 def _repeated_share(line: str) -> float:
