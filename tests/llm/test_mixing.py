@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from daytally.frames import literal_frame
 from daytally.llm.mixing import Mix, _draw, mix_sources, resample
