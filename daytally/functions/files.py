@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # What Spark knows of each row that it reads from a file. Path and name are percent-encoded.
 FILE_PATH = "_metadata.file_path"
 FILE_NAME = "_metadata.file_name"
-FILE_TIME = "_metadata.file_modification_time"
 ROW_INDEX = "_metadata.row_index"
 
 DATE_WIDTH = len("YYYY-MM-DD")
