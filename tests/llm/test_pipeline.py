@@ -61,6 +61,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert bag(decoded) == bag((row.doc_id, row.text) for row in mixed)
 
 
+def test_later_stages_cope_with_rows_that_the_filters_would_have_dropped(spark):
+    docs = with_clashes(documents(spark, odd_rows(2000))).withColumn("n_chars", F.length("text"))
+    assert bag(corpus_pipeline.redact_personal_data(spark, docs, "")) == bag(docs)
+    # A single source gets the whole budget: exactly one epoch.
+    with_words = docs.where(F.col("text").rlike(r"\S"))
+    assert bag(corpus_pipeline.mix_to_weights(spark, docs, "")) == bag(with_words)
+    encoded = corpus_pipeline.tokenize(spark, docs, "").selectExpr("n_tokens > 0", "lossless")
+    assert bag(encoded) == bag((bool(text), True) for _, text in odd_rows(2000))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
