@@ -8,6 +8,8 @@ tagger and the tokenizer read less.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +24,36 @@ from daytally.llm.quality_rules import drop_low_quality
 from daytally.llm.reports import STANDARD_MIX
 from daytally.llm.simhash import drop_near_duplicates
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Spark hands Python up to 64 MB at a time, and holds several copies of that outside its heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Unless the session has its own batch size, set one. It stays, since a stage is lazy."""
+
+    @wraps(stage)
+    def with_setting(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return with_setting
+
+
+@_in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the weighted quality rules reject, such as null and empty texts."""
     return drop_low_quality(docs)
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: that with the lowest id, and once even if repeated."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks and recount `n_chars`. All rows stay, and null stays null."""
     redacted = redact_pii(docs, fit_pii_tagger(docs))
@@ -41,11 +62,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@_in_small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows as the standard mix takes copies. Null is a source too."""
     return resample(docs, STANDARD_MIX)
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text (null: empty) by `token_ids`, `n_tokens`, and whether that is `lossless`."""
     encoded = encode_documents(docs, Vocabulary.load(), round_trip=True)
