@@ -3,6 +3,9 @@
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns they were given. The cheap filters come first, so that the
 tagger and the tokenizer read less.
+
+Each stage reads very long texts whole, passes further columns through whatever their names, and
+leaves an empty table empty. Nulls, ties and repeated rows fare as its operator's docstring says.
 """
 
 from __future__ import annotations
