@@ -7,6 +7,7 @@ memory in proportion to the larger of a chunk and the longest text.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 from typing import Iterator
@@ -70,16 +71,19 @@ def slices(values: pa.Array, sizes: pa.Array, size: int) -> Iterator[pa.Array]:
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size. Unlike a plain broadcast, this takes its code along."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+    """Broadcast a model of bounded size, compressed and with its code."""
+    packed = zlib.compress(cloudpickle.dumps(model), level=1)
+    return spark.sparkContext.broadcast(_ResultOf(pickle.loads, _ResultOf(zlib.decompress, packed)))
 
 
-class _WithCode:
-    def __init__(self, value: object) -> None:
-        self._value = value
+class _ResultOf:
+    """Becomes `function(argument)` where it is unpickled."""
+
+    def __init__(self, function: Callable, argument: object) -> None:
+        self._call = function, (argument,)
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        return self._call
 
 
 def _sql_type(arrow_type: pa.DataType) -> str:
