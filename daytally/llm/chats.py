@@ -2,8 +2,11 @@
 
 Quoted passages are hashed and joined to the message of the same thread that first wrote them. A
 message's first reply continues its conversation, and each further reply opens a new one. So every
-turn answers the turn before it, and no message is used twice. Only built-in Spark functions run,
-and no thread is ever gathered in one task.
+turn answers the turn before it, and no message is used twice.
+
+The texts are parsed once. A reply that quotes a message whole is linked by a single hash, and only
+the other replies are joined sentence by sentence. Only built-in Spark functions run, and no thread
+is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from daytally.frames import stored_copy
 from daytally.functions.cells import named
 from daytally.llm import quotes
-from daytally.llm.columns import record, text_of
+from daytally.llm.columns import record, text_of, with_fields
 from daytally.operators.lookup import hot_key_join
 
 MAX_TURNS = 64
@@ -24,6 +27,8 @@ DEFAULT_ROLE = "user"
 # The marks around a turn in the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+_IS_EARLIER = "original.thread <=> message.thread AND original < message"
+
 
 def link_conversations(
     messages: DataFrame,
@@ -38,31 +43,22 @@ def link_conversations(
     The columns are `conversation_id` (that of its first message), `position` (from 0),
     `message_id`, `reply_to`, `thread`, `order`, `role` and `text`; no other input column is read.
 
-    A message replies to an earlier one that it quotes least deeply; among those, to the one that it
-    quotes most, and then to the latest. One that quotes nothing known opens a conversation. Null is
-    a thread of its own, a null order comes first, and equal orders go by `message_id`. A null text
-    is empty, very long ones are read whole, repeated rows are one message, and an empty table gives
-    an empty one.
+    A message replies to an earlier one that it quotes least deeply. If that level is exactly the
+    own words of a message, it is the first such; else the one that it quotes most, and then the
+    latest. One that quotes nothing known opens a conversation. Null is a thread of its own, a null
+    order comes first, and equal orders go by `message_id`. A null text is empty, very long ones are
+    read whole, repeated rows are one message, and an empty table gives an empty one.
     """
     thread, order, role = named(thread_col), named(order_col), named(role_col).cast("string")
-    text = text_of(text_col)
-    digest = F.md5(F.to_json(record(thread=thread, order=order, role=role, text=F.md5(text))))
-    # Within a thread, comparing two of these tells which message is the earlier.
-    message = record(thread=thread, order=order, digest=F.unhex(digest))
-    fields = record(message=message, role=role, lines=quotes.parse_lines(text))
-    parsed = messages.select(F.inline(F.array(fields)))
-
-    replies = stored_copy(_replies(stored_copy(_passages(parsed), "passages")), "replies")
-    places = replies.join(_chain_places(replies), "message", "left").select(
-        _id("message").alias("message_id"), _id("head").alias("head"), "position", "parent"
-    )
-    unquoted = quotes.own_text(F.col("lines")).alias("text")
-    own = parsed.select(_id("message").alias("message_id"), "message.*", "role", unquoted)
-    placed = own.dropDuplicates(["message_id"]).join(places, "message_id", "left")
-    return placed.select(
-        F.coalesce("head", "message_id").alias("conversation_id"),
+    parsed = stored_copy(_parsed(messages, thread, order, role, text_of(text_col)), "messages")
+    replies = _replies(parsed)
+    links = replies.selectExpr("message.digest", "parent.digest AS parent")
+    places = links.join(_chain_places(replies), "digest", "left")
+    own = parsed.select("message.*", "role", "text").dropDuplicates(["digest"])
+    return own.join(places, "digest", "left").select(
+        _id(F.coalesce("head", "digest")).alias("conversation_id"),
         F.coalesce("position", F.lit(0)).alias("position"),
-        "message_id",
+        _id("digest").alias("message_id"),
         _id("parent").alias("reply_to"),
         *("thread", "order", "role", "text"),
     )
@@ -88,25 +84,61 @@ def format_chats(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     )
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """`message`, `depth`, `hash` and `length` of every passage, own or quoted."""
-    paragraphs = parsed.select("message", F.inline(quotes.paragraphs(F.col("lines"))))
-    passage = F.explode(quotes.passages(F.col("text"))).alias("passage")
-    return paragraphs.select("message", "depth", passage).select(
-        "message",
-        "depth",
-        F.xxhash64("message.thread", "passage").alias("hash"),
-        F.length("passage").alias("length"),
-    )
+def _parsed(
+    messages: DataFrame, thread: Column, order: Column, role: Column, text: Column
+) -> DataFrame:
+    """Each `message` with its `role`, its own `text`, its `passages` and two hashes of those."""
+    digest = F.md5(F.to_json(record(thread=thread, order=order, role=role, text=F.md5(text))))
+    # Within a thread, comparing two of these tells which message is the earlier.
+    message = record(thread=thread, order=order, digest=F.unhex(digest))
+    fields = record(message=message, role=role, lines=quotes.parse_lines(text))
+    lines, passages = F.col("lines"), F.col("passages")
+    content = record(text=quotes.own_text(lines), passages=quotes.passages(lines))
+    read = with_fields(messages.select(F.inline(F.array(fields))), content).drop("lines")
+    hashes = {"own": quotes.own_hash(passages), "quotation": quotes.quotation_hash(passages)}
+    return read.withColumns(hashes)
 
 
-def _replies(passages: DataFrame) -> DataFrame:
+def _replies(parsed: DataFrame) -> DataFrame:
     """The `parent` of each `message` that quotes an earlier one."""
-    # One row per passage, however many wrote it. The more did, the less it says of the source.
-    written = passages.where("depth = 0").groupBy("hash")
-    originals = written.agg(F.min("message").alias("original"), F.count("*").alias("writers"))
-    quoted = hot_key_join(passages.where("depth > 0"), stored_copy(originals, "originals"), "hash")
-    earlier = quoted.where("original.thread <=> message.thread AND original < message")
+    quoting = stored_copy(_parents_quoted_whole(parsed), "replies")
+    linked, unlinked = quoting.where("parent IS NOT NULL"), quoting.where("parent IS NULL")
+    if unlinked.isEmpty():
+        return linked
+    in_part = _parents_quoted_in_part(parsed, stored_copy(unlinked.select("message"), "unlinked"))
+    return linked.unionByName(stored_copy(in_part, "replies"))
+
+
+def _parents_quoted_whole(parsed: DataFrame) -> DataFrame:
+    """Each `message` that quotes, with its `parent` if it quotes that whole, and else null."""
+
+    def keyed(name: str) -> DataFrame:
+        return parsed.where(F.col(name).isNotNull()).select("message", _key(name))
+
+    originals = stored_copy(_first_writers(keyed("own")), "originals")
+    found = hot_key_join(keyed("quotation"), originals, "key")
+    parent = F.when(F.expr(_IS_EARLIER), F.col("original")).alias("parent")
+    return found.select("message", parent).distinct()
+
+
+def _parents_quoted_in_part(parsed: DataFrame, unlinked: DataFrame) -> DataFrame:
+    """The `parent` of each unlinked `message` that quotes a sentence of an earlier one.
+
+    Both semi joins follow an aggregation, which leaves them no hot key. Spark moves them before it
+    where their other side is small enough to broadcast.
+    """
+
+    def sentences(rows: DataFrame) -> DataFrame:
+        listed = rows.select("message", F.inline("passages"))
+        return listed.select("message", "depth", "length", _key("hash"))
+
+    distinct = parsed.groupBy("message").agg(F.first("passages").alias("passages"))
+    quoted = sentences(distinct.join(unlinked, "message", "semi")).where("depth > 0")
+    quoted = stored_copy(quoted, "quoted")
+    wanted = stored_copy(quoted.select("key").distinct(), "wanted")
+    originals = _first_writers(sentences(parsed).where("depth = 0")).join(wanted, "key", "semi")
+    earlier = hot_key_join(quoted, stored_copy(originals, "originals"), "key").where(_IS_EARLIER)
+    # The more messages wrote a sentence, the less it says of the source.
     sources = earlier.groupBy("message", "original", "depth").agg(
         F.sum(F.expr("length * 1000L div writers")).alias("evidence")
     )
@@ -114,24 +146,35 @@ def _replies(passages: DataFrame) -> DataFrame:
     return sources.groupBy("message").agg(F.max(claim).original.alias("parent"))
 
 
+def _key(hash_col: str) -> Column:
+    return F.xxhash64("message.thread", hash_col).alias("key")
+
+
+def _first_writers(written: DataFrame) -> DataFrame:
+    """One row per `key`: the `original` message, and the number of its `writers`."""
+    first = F.min("message").alias("original")
+    return written.groupBy("key").agg(first, F.count("*").alias("writers"))
+
+
 def _chain_places(replies: DataFrame) -> DataFrame:
-    """For each first reply, the `head` of its chain of first replies and its `position` there.
+    """By a first reply's `digest`, the `head` of its chain of first replies and its `position`.
 
     Every step doubles how far back a message has looked, so a chain of a million takes twenty. In a
     chain no two open messages look at the same one, which leaves the joins without a hot key.
     """
-    first = replies.groupBy(F.col("parent").alias("head")).agg(F.min("message").alias("message"))
-    looking = stored_copy(first.selectExpr("message", "head", "1L AS position"), "chains")
+    by_parent = replies.groupBy(F.col("parent.digest").alias("head"))
+    first = by_parent.agg(F.min("message").alias("reply"))
+    looking = stored_copy(first.selectExpr("reply.digest", "head", "1L AS position"), "chains")
     settled, reach = [], 1
     while not (open_ones := looking.where(F.col("position") == reach)).isEmpty():
         known = reduce(DataFrame.unionByName, settled, looking).toDF("head", "beyond", "further")
         settled.append(looking.where(F.col("position") < reach))
         advanced = open_ones.join(known, "head", "left").selectExpr(
-            "message", "nvl(beyond, head) AS head", "position + nvl(further, 0) AS position"
+            "digest", "nvl(beyond, head) AS head", "position + nvl(further, 0) AS position"
         )
         looking, reach = stored_copy(advanced, "chains"), 2 * reach
     return reduce(DataFrame.unionByName, settled, looking)
 
 
-def _id(message: str) -> Column:
-    return F.lower(F.hex(F.col(message).digest))
+def _id(digest: Column | str) -> Column:
+    return F.lower(F.hex(digest))

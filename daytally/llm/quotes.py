@@ -1,67 +1,105 @@
-"""Tell a message's own words from those that it quotes, with built-in Spark functions only."""
+"""Tell a message's own words from those that it quotes, with built-in Spark functions only.
+
+Where possible, texts are changed by plain replacements and split at single characters. Regular
+expressions cost several times as much, and `split` compiles its pattern anew for every value.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daytally.llm.columns import record
 
-_QUOTE_MARKS = r"\A[ \t>]*"
+_QUOTE_MARKS = " \t>"
 # All that follows such a line is quoted, though it has no marks.
 _ORIGINAL_BELOW = r"(?im)^-{2,} ?Original Message ?-{2,}[ \t]*$"
 # How mail programs announce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = r"(?i)(?:wrote|writes|said|schrieb.{0,80}|a écrit|escribió)\s?:\s*\z"
-_SENTENCE_END = r"[.!?]\s|[。！？]"
+_SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
+# No line holds either of these, so they can stand between paragraphs and between sentences.
+_NEW_PARAGRAPH, _NEW_SENTENCE = "\n", "\r"
+# All else but letters and digits. The first class only lets a to z be passed over quickly.
+_IGNORED = r"[\P{Lower}&&[^\p{L}\p{N}\n\r]]"
 
 
 def parse_lines(text: Column) -> Column:
     """For each `line`, its `depth` of quotation and its `body` without the quote marks."""
 
     def parse(line: Column, below: Column) -> Column:
-        marks = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return record(line=line, depth=below + marks, body=F.ltrim(line, F.lit(" \t>")))
+        body = F.ltrim(line, F.lit(_QUOTE_MARKS))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+        depth = below + F.octet_length(_replaced(marks, [" ", "\t"], ""))
+        return record(line=line, depth=depth, body=body)
 
     def parse_part(part: Column, below: Column) -> Column:
-        return F.transform(F.split(part, r"\r\n?|\n"), lambda line: parse(line, below))
+        unified = _replaced(part, ["\r\n", "\r"], "\n")
+        lines = F.split(F.when(part.contains("\r"), unified).otherwise(part), "\n")
+        return F.transform(lines, lambda line: parse(line, below))
 
-    return F.flatten(F.transform(F.split(text, _ORIGINAL_BELOW), parse_part))
+    parts = F.when(text.contains("--"), F.split(text, _ORIGINAL_BELOW)).otherwise(F.array(text))
+    return F.flatten(F.transform(parts, parse_part))
 
 
 def own_text(lines: Column) -> Column:
     """The parsed lines as a text again, without quotations and the lines that announce them."""
     own = F.filter(lines, lambda line, at: (line.depth == 0) & ~_announces(lines, line, at))
-    return F.btrim(F.regexp_replace(F.array_join(own.line, "\n"), r"\n{3,}", "\n\n"), F.lit("\n"))
+    return F.btrim(F.regexp_replace(F.array_join(own.line, "\n"), r"\n\n\n+", "\n\n"), F.lit("\n"))
 
 
-def paragraphs(lines: Column) -> Column:
-    """The `depth` and `text` of each run of parsed lines that are equally deep and not blank."""
+def passages(lines: Column) -> Column:
+    """The `depth`, `hash` and `length` of each sentence of the parsed lines, own or quoted.
+
+    Only small letters and digits count, which survive any rewrapping. A sentence also ends with
+    its paragraph: a run of lines that are equally deep and not blank.
+    """
 
     def marked(line: Column, at: Column) -> Column:
         above = F.get(lines, at - 1)
         goes_on = (above.depth == line.depth) & (above.body != "")
-        opening = F.when(goes_on, " ").otherwise(F.concat(F.lit("\n"), line.depth, F.lit(" ")))
-        return F.concat(opening, F.when(_announces(lines, line, at), "").otherwise(line.body))
+        opening = F.concat(F.lit(_NEW_PARAGRAPH), line.depth, F.lit(_NEW_SENTENCE))
+        body = F.when(_announces(lines, line, at), "").otherwise(line.body)
+        return F.concat(F.when(goes_on, " ").otherwise(opening), body)
+
+    def hashed(pieces: Column) -> Column:
+        depth = F.get(pieces, 0).try_cast("int")
+        sentences = F.array_remove(F.slice(pieces, 2, F.size(pieces)), "")
+        return F.transform(
+            sentences, lambda one: record(depth=depth, hash=F.xxhash64(one), length=F.length(one))
+        )
+
+    joined = F.lower(F.array_join(F.transform(lines, marked), ""))
+    cut = _replaced(_replaced(joined, ["\t"], " "), _SENTENCE_ENDS, _NEW_SENTENCE)
+    paragraphs = F.split(F.regexp_replace(_replaced(cut, [" "], ""), _IGNORED, ""), _NEW_PARAGRAPH)
+    in_pieces = F.transform(paragraphs, lambda paragraph: F.split(paragraph, _NEW_SENTENCE))
+    return F.flatten(F.transform(in_pieces, hashed))
+
+
+def own_hash(found: Column) -> Column:
+    """One hash of all the `passages` that are not quoted. Null if there are none."""
+    return _level_hash(found, F.lit(0))
 
-    def unmarked(paragraph: Column) -> Column:
-        depth = F.substring_index(paragraph, " ", 1)
-        return record(depth=depth.try_cast("int"), text=F.substr(paragraph, F.length(depth) + 2))
 
-    joined = F.ltrim(F.array_join(F.transform(lines, marked), ""), F.lit("\n"))
-    return F.transform(F.split(joined, "\n"), unmarked)
+def quotation_hash(found: Column) -> Column:
+    """One hash of the least deeply quoted `passages`: the `own_hash` of a message quoted whole."""
+    least = F.array(F.array_min(F.array_remove(found.depth, 0)))
+    return F.get(F.transform(least, lambda depth: _level_hash(found, depth)), 0)
 
 
-def passages(paragraph: Column) -> Column:
-    """A paragraph's sentences as small letters and digits only, which survive any rewrapping."""
-    sentences = F.split(F.lower(paragraph), _SENTENCE_END)
-    return F.array_remove(F.transform(sentences, _letters_and_digits), "")
+def _level_hash(found: Column, depth: Column) -> Column:
+    level = F.filter(found, lambda passage: passage.depth == depth)
+    return F.when(F.array_contains(found.depth, depth), F.xxhash64(level.hash))
 
 
-def _letters_and_digits(text: Column) -> Column:
-    return F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")
+def _replaced(text: Column, searched: Iterable[str], replacement: str) -> Column:
+    for one in searched:
+        text = F.replace(text, F.lit(one), F.lit(replacement))
+    return text
 
 
 def _announces(lines: Column, line: Column, at: Column) -> Column:
     below, further = F.get(lines, at + 1), F.get(lines, at + 2)
     next_depth = F.greatest(below.depth, F.when(below.body == "", further.depth), F.lit(0))
-    return (next_depth > line.depth) & line.body.rlike(_ATTRIBUTION)
+    return (next_depth > line.depth) & line.body.contains(":") & line.body.rlike(_ATTRIBUTION)

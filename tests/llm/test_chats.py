@@ -3,7 +3,10 @@
 import random
 import re
 
+import pytest
+
 from daytally.frames import literal_frame
+from daytally.llm import quotes
 from daytally.llm.chats import format_chats, link_conversations
 from tests.llm.support import plan_of, prose, with_clashes
 from tests.support import bag
@@ -60,12 +63,34 @@ def test_each_reply_follows_what_it_quotes_most_directly(spark):
     } <= {(row.part, row.chat) for row in rows}
 
 
-def test_a_deep_tree_with_a_much_quoted_message_equals_a_plain_walk(spark):
+def test_a_whole_quotation_outweighs_who_first_wrote_its_sentences(spark):
+    rows = [
+        (1, 1, "user", "The build fails on every machine. Why?"),
+        (1, 2, "user", "The build fails on every machine. Still."),
+        (1, 3, "user", "> The build fails on\n> every machine.\n>\n> Still.\nI will look."),
+        (1, 4, "user", "> The build fails on every machine.\nNot on mine."),
+    ]
+    found = places(linked(spark, rows).collect())
+    assert {order: place[0] for order, place in found.items()} == {1: None, 2: None, 3: 2, 4: 1}
+
+
+def test_passages_survive_other_marks_case_and_wrapping(spark):
+    own = "Größe 3.5 passt!\tΝαι? 好的。𐐀 x²\n\nNo stop"
+    quoted = " >\t> größe 3.5\r>> PASST!\r\n> > “ναι”? 好的。\n> > 𐐨 🛒 x²\n>>\n>>no stop"
+    texts = literal_frame(spark, [(own,), (quoted,)], "text STRING")
+    found = texts.select(quotes.passages(quotes.parse_lines(texts.text))).collect()
+    written, repeated = (row[0] for row in found)
+    assert [(one.depth, one.length) for one in written] == [(0, n) for n in (12, 3, 2, 3, 6)]
+    assert [(2, one.hash, one.length) for one in written] == repeated
+
+
+@pytest.mark.parametrize("unquoted_rest", ["", " Nobody quotes this."])
+def test_a_deep_tree_with_a_much_quoted_message_equals_a_plain_walk(spark, unquoted_rest):
     draw = random.Random(4)
     parents = [None, *range(37), *[3] * 100, *(draw.randrange(n) for n in range(138, 300))]
     rows, expected, answered = [], {}, {None}
     for number, parent in enumerate(parents):
-        text = f"This is message {number}."
+        text = f"This is message {number}.{unquoted_rest}"
         rows.append((1, number, "user", f"> This is message {parent}.\n{text}"))
         above = expected.get(parent)
         place = (number, 0) if parent in answered else (above[1], above[2] + 1)
