@@ -1,16 +1,21 @@
 """Document fingerprints as threshold-scaled sketches (FracMinHash).
 
-A sketch holds every shingle hash that falls into the lowest `fraction` of the hash range. Whether a
-shingle is held depends on nothing but the shingle. So a sketch grows with its text, the sketch of a
-union is the union of the sketches, and a paragraph can be found in a book, which sketches of a
-fixed size cannot do. Only sketches made with the same parameters can be compared.
+A sketch holds every shingle hash that falls into the lowest `fraction` of the hash range. So it
+grows with its text, sketches merge exactly, and a paragraph can be found in a book, which sketches
+of a fixed size cannot do.
+
+A short text may have no hash that low, and all such texts would look alike. A sketch therefore also
+holds the text's `min_hashes` lowest hashes; 0 turns that off. Two sketches are compared up to where
+the one that ends lower ends, since below that both hold all hashes of their texts.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.cells import named
@@ -20,6 +25,7 @@ from daytally.llm.shingles import require_length, shingle_hashes
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+MIN_HASHES = 16
 
 # Hashes are cut to 63 bits, so that Spark's signed integers keep their order.
 _HASH_RANGE = 1 << 63
@@ -30,52 +36,86 @@ def sketch_documents(
     *,
     fraction: float = FRACTION,
     shingle_words: int = SHINGLE_WORDS,
+    min_hashes: int = MIN_HASHES,
     text_col: str = "text",
 ) -> DataFrame:
     """Add each text's `sketch`, without a shuffle.
 
-    Null and empty texts have the empty sketch, as may a text of few shingles. A very long text is
-    sketched whole, repeated rows get equal sketches, and an empty table stays empty.
+    Null texts and those without a word have the empty sketch. A very long text is sketched whole,
+    repeated rows get equal sketches, and an empty table stays empty.
     """
-    return with_fields(docs, record(sketch=sketch(text_of(text_col), fraction, shingle_words)))
+    hashes = sketch(text_of(text_col), fraction, shingle_words, min_hashes)
+    return with_fields(docs, record(sketch=hashes))
 
 
-def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The distinct shingle hashes of a text that lie below the threshold, in ascending order."""
+def sketch(
+    text: Column,
+    fraction: float = FRACTION,
+    shingle_words: int = SHINGLE_WORDS,
+    min_hashes: int = MIN_HASHES,
+) -> Column:
+    """A text's distinct shingle hashes below the threshold, but at least its lowest, ascending."""
     require_length(shingle_words)
-    if not 0 < fraction <= 1:
-        raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
-    threshold = np.uint64(int(fraction * _HASH_RANGE))
+    highest = _highest_hash(fraction, min_hashes)
 
     def retained(text: str) -> np.ndarray:
-        hashes = shingle_hashes(text, shingle_words) >> np.uint64(1)
-        return np.unique(hashes[hashes < threshold]).astype(np.int64)
+        hashes = np.sort(shingle_hashes(text, shingle_words) >> np.uint64(1)).view(np.int64)
+        distinct = np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+        return distinct[: max(distinct.searchsorted(highest, "right"), min_hashes)]
 
     return map_texts(lambda texts: list(map(retained, texts)), text, pa.list_(pa.int64()))
 
 
-def merge(*sketches: Column) -> Column:
-    """The sketch of all the shingles of several texts."""
-    return F.sort_array(F.array_distinct(F.concat(*sketches)))
+def merge(*sketches: Column, fraction: float = FRACTION, min_hashes: int = MIN_HASHES) -> Column:
+    """The sketch of all the shingles of several texts, given the parameters of their sketches."""
+    highest = _highest_hash(fraction, min_hashes)
+    hashes = F.sort_array(F.array_distinct(F.concat(*sketches)))
+    return F.filter(hashes, lambda value, at: (value <= highest) | (at < min_hashes))
 
 
-def merge_groups(sketched: DataFrame, group_col: str) -> DataFrame:
+def merge_groups(
+    sketched: DataFrame, group_col: str, *, fraction: float = FRACTION, min_hashes: int = MIN_HASHES
+) -> DataFrame:
     """The merged sketch of each `group`, as one row per `hash`, since a group can be any size."""
-    hashes = sketched.select(named(group_col).alias("group"), F.explode("sketch").alias("hash"))
-    return hashes.distinct()
+    is_low = F.col("hash") <= _highest_hash(fraction, min_hashes)
+    listed = sketched.select(named(group_col).alias("group"), F.explode("sketch").alias("hash"))
+    hashes = listed.distinct()
+    # Spark applies this limit before the shuffle too, so a large group loads no one task.
+    rank = F.row_number().over(Window.partitionBy("group").orderBy("hash"))
+    lowest = hashes.withColumn("rank", rank).where(F.col("rank") <= min_hashes).drop("rank")
+    return hashes.where(is_low).unionByName(lowest.where(~is_low))
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another has. Null if `part` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of one text's shingles that another has.
+
+    Null if `part` has no hash low enough to be looked up in `whole`.
+    """
+    return F.try_divide(F.size(F.array_intersect(part, whole)), _comparable(part, whole))
 
 
 def resemblance(one: Column, other: Column) -> Column:
     """The estimated Jaccard similarity of two texts. It is 1 for equal sketches, even if empty."""
     shared = F.size(F.array_intersect(one, other))
-    return F.coalesce(F.try_divide(shared, F.size(one) + F.size(other) - shared), F.lit(1.0))
+    either = _comparable(one, other) + _comparable(other, one) - shared
+    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
 def as_hex(hashes: Column) -> Column:
     """A sketch as one string, with 16 hexadecimal digits for each hash."""
     return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+
+
+def _comparable(hashes: Column, other: Column) -> Column:
+    """How many of the hashes the other sketch is sure to hold if its text has their shingles."""
+    last = F.coalesce(F.try_element_at(other, F.lit(-1)), F.lit(_HASH_RANGE - 1))
+    descending = F.sort_array(F.array_append(hashes, last), asc=False)
+    return F.size(hashes) + 1 - F.array_position(descending, last)
+
+
+def _highest_hash(fraction: float, min_hashes: int) -> int:
+    if not 0 < fraction <= 1:
+        raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
+    if min_hashes < 0:
+        raise ValueError(f"The least number of hashes must not be negative, as is {min_hashes}")
+    return math.ceil(fraction * _HASH_RANGE) - 1

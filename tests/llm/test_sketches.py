@@ -14,24 +14,29 @@ from tests.llm.support import (
     with_clashes,
 )
 
-IN_SQL = r"""
+ALL_HASHES = r"""
 transform(array(regexp_extract_all(
     translate(nvl(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), r'\S+', 0
-)), words -> sort_array(array_distinct(filter(
+)), words -> sort_array(array_distinct(
     transform(
         filter(words, (word, at) -> at = 0 OR at + 5 <= size(words)),
         (word, at) -> shiftrightunsigned(xxhash64(array_join(slice(words, at + 1, 5), ' ')), 1)
-    ),
-    value -> value < shiftleft(1L, 60)
-))))[0]
+    )
+)))[0]
 """
 
 
-def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
-    sketched = sketches.sketch_documents(with_clashes(documents(spark, odd_rows()), "Sketch"))
-    rows = sketched.withColumn("expected", F.expr(IN_SQL)).collect()
+def retained(hashes, min_hashes):
+    return [h for at, h in enumerate(sorted(set(hashes))) if h < 2**60 or at < min_hashes]
+
+
+@pytest.mark.parametrize("min_hashes", [0, sketches.MIN_HASHES])
+def test_a_sketch_is_every_shingle_hash_below_the_threshold_and_the_lowest(spark, min_hashes):
+    docs = with_clashes(documents(spark, odd_rows()), "Sketch")
+    sketched = sketches.sketch_documents(docs, min_hashes=min_hashes)
+    rows = sketched.withColumn("hashes", F.expr(ALL_HASHES)).collect()
     assert len(rows) == len(odd_rows()) and "Exchange" not in plan_of(sketched)
-    assert [row.sketch for row in rows] == [row.expected for row in rows]
+    assert [row.sketch for row in rows] == [retained(row.hashes, min_hashes) for row in rows]
     assert max(len(row.sketch) for row in rows) == pytest.approx(40_000 / 8, rel=0.1)
     assert_clashes_pass_through(rows)
     assert sketches.sketch_documents(documents(spark, [])).collect() == []
@@ -52,11 +57,39 @@ def test_a_page_is_found_in_a_book(spark):
     assert found.first() == (*estimates, 1, None, 1)
 
 
-def test_a_groups_sketch_is_the_union_of_its_members(spark):
-    docs = documents(spark, [(n, prose(n % 5), "en", "ab"[n % 2]) for n in range(9)])
-    sketched = sketches.sketch_documents(docs)
-    expected = {(row.source, value) for row in sketched.collect() for value in row.sketch}
-    assert sorted(sketches.merge_groups(sketched, "source").collect()) == sorted(expected)
+def test_short_texts_are_told_apart(spark):
+    rows = [(f"note {n}", f"note {n + 1}") for n in range(100)]
+    own, other = sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))
+    found = literal_frame(spark, rows, "a STRING, b STRING").select(
+        sketches.resemblance(own, own), sketches.resemblance(own, other)
+    )
+    assert set(found.collect()) == {(1, 0)}
+
+
+def test_hashes_above_the_threshold_do_not_count_against_a_short_passage(spark):
+    words = prose("book", 5000).split()
+    rows = [(" ".join(words[at : at + 20]), " ".join(words)) for at in range(0, 1000, 20)]
+    passage, book = sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))
+    pairs = literal_frame(spark, rows, "a STRING, b STRING")
+    shares = [row[0] for row in pairs.select(sketches.containment(passage, book)).collect()]
+    assert set(shares) <= {1, None} and shares.count(1) > len(rows) / 2
+
+
+@pytest.mark.parametrize("min_hashes", [0, sketches.MIN_HASHES])
+def test_merging_gives_the_sketch_of_all_the_shingles(spark, min_hashes):
+    rows = [(n, prose(n % 5), "en", "ab"[n % 2]) for n in range(9)]
+    docs = documents(spark, rows + [(n, prose(n, 12), "en", "short") for n in range(9, 13)])
+    sketched = sketches.sketch_documents(docs, min_hashes=min_hashes)
+    groups = sketched.groupBy("source").agg(
+        F.flatten(F.collect_list(F.expr(ALL_HASHES))).alias("hashes"),
+        sketches.merge(F.flatten(F.collect_list("sketch")), min_hashes=min_hashes).alias("merged"),
+    )
+    expected = []
+    for source, hashes, merged in sorted(groups.collect()):
+        assert merged == retained(hashes, min_hashes)
+        expected += [(source, value) for value in merged]
+    found = sketches.merge_groups(sketched, "source", min_hashes=min_hashes)
+    assert sorted(found.collect()) == expected
 
 
 def test_hexadecimal_has_a_fixed_width(spark):
@@ -64,7 +97,9 @@ def test_hexadecimal_has_a_fixed_width(spark):
     assert spelled.first()[0] == f"{1:016x}{171:016x}"
 
 
-@pytest.mark.parametrize("options", [{"fraction": 0}, {"fraction": 1.5}, {"shingle_words": 0}])
+@pytest.mark.parametrize(
+    "options", [{"fraction": 0}, {"fraction": 1.5}, {"shingle_words": 0}, {"min_hashes": -1}]
+)
 def test_useless_parameters_are_refused(spark, options):
     with pytest.raises(ValueError, match="must"):
         sketches.sketch(F.col("text"), **options)
