@@ -20,6 +20,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+# Spark hands Python up to 64 MB at a time, and holds several copies of that outside its heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 _SQL_TYPES = {
     pa.binary(): "BINARY",
@@ -31,6 +33,11 @@ _SQL_TYPES = {
 }
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own batch size, set one. It stays, since queries run later."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+
+
 def map_texts(
     compute: Callable[[list[str]], Sequence], text: Column, result_type: pa.DataType
 ) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.llm.batches import use_small_batches
 from daytally.storage import literal_path
 
 FOLDS = 5
@@ -16,7 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """`doc_id`, `text`, `lang`, `source` and `n_chars` of every document."""
+    """`doc_id`, `text`, `lang`, `source` and `n_chars` of every document.
+
+    From here on the session hands rows to Python in small batches, unless it has its own size.
+    """
+    use_small_batches(spark)
     return read_table(spark, folder, "documents")
 
 
