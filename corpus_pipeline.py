@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.frames import stored_copy
+from daytally.llm.batches import use_small_batches
 from daytally.llm.bpe import encode_documents
 from daytally.llm.bpe_vocabulary import Vocabulary
 from daytally.llm.corpus import read_documents
@@ -29,16 +30,13 @@ from daytally.llm.simhash import drop_near_duplicates
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# Spark hands Python up to 64 MB at a time, and holds several copies of that outside its heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
-
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Unless the session has its own batch size, set one. It stays, since a stage is lazy."""
+    """Bound the stage's memory also where it is run on its own."""
 
     @wraps(stage)
     def with_setting(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+        use_small_batches(spark)
         return stage(spark, docs, sf_dir)
 
     return with_setting
