@@ -1,7 +1,7 @@
 """Run Python on a text column, about a megabyte at a time.
 
 Spark's Arrow batches are sized by rows and can be large. Cutting them by bytes keeps a task's
-memory in proportion to the larger of a chunk and the longest text.
+working memory in proportion to the larger of a chunk and the longest text.
 """
 
 from __future__ import annotations
@@ -41,12 +41,17 @@ def use_small_batches(spark: SparkSession) -> None:
 def map_texts(
     compute: Callable[[list[str]], Sequence], text: Column, result_type: pa.DataType
 ) -> Column:
-    """The column of what `compute` returns for lists of texts: one value for each text."""
+    """The column of what `compute` returns for lists of texts: one value for each text.
 
-    def by_chunk(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(compute(texts), result_type) for texts in text_chunks(batches))
+    Such columns of one projection share a Python worker, while each `map_partition` has its own.
+    """
 
-    return map_partition(by_chunk, text.cast("binary"), result_type)
+    @F.arrow_udf(_sql_type(result_type))
+    def by_chunk(batch: pa.Array) -> pa.Array:
+        results = [pa.array(compute(texts), result_type) for texts in text_chunks([batch])]
+        return pa.chunked_array(results, result_type).combine_chunks()
+
+    return by_chunk(text.cast("binary"))
 
 
 def map_partition(

@@ -66,6 +66,12 @@ def test_short_texts_are_told_apart(spark):
     assert set(found.collect()) == {(1, 0)}
 
 
+def test_several_sketches_of_a_row_share_one_python_worker(spark):
+    texts = literal_frame(spark, [("one", "two")], "a STRING, b STRING")
+    both = texts.select(sketches.sketch(texts.a), sketches.sketch(texts.b))
+    assert plan_of(both).count("ArrowEvalPython [") == 1
+
+
 def test_hashes_above_the_threshold_do_not_count_against_a_short_passage(spark):
     words = prose("book", 5000).split()
     rows = [(" ".join(words[at : at + 20]), " ".join(words)) for at in range(0, 1000, 20)]
