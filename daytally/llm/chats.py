@@ -1,6 +1,6 @@
 """Turn mail or forum messages into chats, by linking each to the message that it quotes.
 
-Quoted passages are hashed and joined to the message of the same thread that first wrote them. A
+Quoted passages are hashed and joined to the earlier messages of the thread that wrote them. A
 message's first reply continues its conversation, and each further reply opens a new one. So every
 turn answers the turn before it, and no message is used twice.
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.frames import stored_copy
@@ -43,11 +43,14 @@ def link_conversations(
     The columns are `conversation_id` (that of its first message), `position` (from 0),
     `message_id`, `reply_to`, `thread`, `order`, `role` and `text`; no other input column is read.
 
-    A message replies to an earlier one that it quotes least deeply. If that level is exactly the
-    own words of a message, it is the first such; else the one that it quotes most, and then the
-    latest. One that quotes nothing known opens a conversation. Null is a thread of its own, a null
-    order comes first, and equal orders go by `message_id`. A null text is empty, very long ones are
-    read whole, repeated rows are one message, and an empty table gives an empty one.
+    A message replies to an earlier one that it quotes least deeply: one whose own words are exactly
+    that level, or else the one that it quotes most, where rare sentences count for more. A tie goes
+    to a message that itself quotes exactly the next level, then to the wording in which the quoted
+    sentences first stood, and then to the latest, which is the nearest of equal messages.
+
+    One that quotes nothing known opens a conversation. Null is a thread of its own, a null order
+    comes first, and equal orders go by `message_id`. A null text is empty, very long ones are read
+    whole, repeated rows are one message, and an empty table gives an empty one.
     """
     thread, order, role = named(thread_col), named(order_col), named(role_col).cast("string")
     parsed = stored_copy(_parsed(messages, thread, order, role, text_of(text_col)), "messages")
@@ -87,7 +90,7 @@ def format_chats(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
 def _parsed(
     messages: DataFrame, thread: Column, order: Column, role: Column, text: Column
 ) -> DataFrame:
-    """Each `message` with its `role`, its own `text`, its `passages` and two hashes of those."""
+    """Each `message` with its `role`, its own `text`, its `passages` and three hashes of those."""
     digest = F.md5(F.to_json(record(thread=thread, order=order, role=role, text=F.md5(text))))
     # Within a thread, comparing two of these tells which message is the earlier.
     message = record(thread=thread, order=order, digest=F.unhex(digest))
@@ -95,65 +98,136 @@ def _parsed(
     lines, passages = F.col("lines"), F.col("passages")
     content = record(text=quotes.own_text(lines), passages=quotes.passages(lines))
     read = with_fields(messages.select(F.inline(F.array(fields))), content).drop("lines")
-    hashes = {"own": quotes.own_hash(passages), "quotation": quotes.quotation_hash(passages)}
+    hashes = {
+        "own": quotes.own_hash(passages),
+        "quotation": quotes.quotation_hash(passages),
+        "context": quotes.context_hash(passages),
+    }
     return read.withColumns(hashes)
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """The `parent` of each `message` that quotes an earlier one."""
-    quoting = stored_copy(_parents_quoted_whole(parsed), "replies")
-    linked, unlinked = quoting.where("parent IS NOT NULL"), quoting.where("parent IS NULL")
-    if unlinked.isEmpty():
-        return linked
-    in_part = _parents_quoted_in_part(parsed, stored_copy(unlinked.select("message"), "unlinked"))
-    return linked.unionByName(stored_copy(in_part, "replies"))
-
-
-def _parents_quoted_whole(parsed: DataFrame) -> DataFrame:
-    """Each `message` that quotes, with its `parent` if it quotes that whole, and else null."""
-
-    def keyed(name: str) -> DataFrame:
-        return parsed.where(F.col(name).isNotNull()).select("message", _key(name))
 
-    originals = stored_copy(_first_writers(keyed("own")), "originals")
-    found = hot_key_join(keyed("quotation"), originals, "key")
-    parent = F.when(F.expr(_IS_EARLIER), F.col("original")).alias("parent")
-    return found.select("message", parent).distinct()
+    def keyed(name: str, beside: str) -> DataFrame:
+        return parsed.where(F.col(name).isNotNull()).select("message", _key(name), beside)
+
+    written = keyed("own", "quotation")
+    originals = stored_copy(_writer_counts(written), "originals")
+    found = hot_key_join(keyed("quotation", "context"), originals, "key")
+    # The parent is settled only where there is one writer. With no earlier one, `writers` is null.
+    quoting = found.select(
+        "message",
+        F.col("original").alias("parent"),
+        F.when(F.expr(_IS_EARLIER), F.col("writers")).alias("writers"),
+        *(F.when(F.col("writers") > 1, F.col(name)).alias(name) for name in ("key", "context")),
+    )
+    quoting = stored_copy(quoting.distinct(), "replies")
+    links = [quoting.where("writers = 1").select("message", "parent")]
+    if not (contested := quoting.where("writers > 1")).isEmpty():
+        equals = hot_key_join(written, originals, "key").where("writers > 1")
+        rivals = equals.withColumns({"evidence": F.lit(0), "priority": F.lit(0)})
+        links.append(_best_earlier(contested, rivals))
+    if not (unlinked := quoting.where("writers IS NULL").select("message")).isEmpty():
+        links.append(_parents_quoted_in_part(parsed, stored_copy(unlinked, "unlinked")))
+    return reduce(DataFrame.unionByName, links)
 
 
 def _parents_quoted_in_part(parsed: DataFrame, unlinked: DataFrame) -> DataFrame:
     """The `parent` of each unlinked `message` that quotes a sentence of an earlier one.
 
-    Both semi joins follow an aggregation, which leaves them no hot key. Spark moves them before it
-    where their other side is small enough to broadcast.
+    Its excerpt is the sentences with an earlier writer, in the least deep level that has any.
+    Replies with the same excerpt share one scoring of its writers.
     """
 
-    def sentences(rows: DataFrame) -> DataFrame:
-        listed = rows.select("message", F.inline("passages"))
-        return listed.select("message", "depth", "length", _key("hash"))
+    def sentences(rows: DataFrame, *beside: str) -> DataFrame:
+        listed = rows.select("message", *beside, F.inline("passages"))
+        return listed.select("message", *beside, "depth", "length", _key("hash"))
 
-    distinct = parsed.groupBy("message").agg(F.first("passages").alias("passages"))
-    quoted = sentences(distinct.join(unlinked, "message", "semi")).where("depth > 0")
+    replies = parsed.select("message", "context", "passages").dropDuplicates(["message"])
+    quoted = sentences(replies.join(unlinked, "message", "semi"), "context").where("depth > 0")
     quoted = stored_copy(quoted, "quoted")
     wanted = stored_copy(quoted.select("key").distinct(), "wanted")
-    originals = _first_writers(sentences(parsed).where("depth = 0")).join(wanted, "key", "semi")
-    earlier = hot_key_join(quoted, stored_copy(originals, "originals"), "key").where(_IS_EARLIER)
-    # The more messages wrote a sentence, the less it says of the source.
-    sources = earlier.groupBy("message", "original", "depth").agg(
-        F.sum(F.expr("length * 1000L div writers")).alias("evidence")
+    own = sentences(parsed, "own", "quotation").where("depth = 0").drop("depth", "length")
+    written = stored_copy(own.join(wanted, "key", "semi").distinct(), "written")
+    originals = _writer_counts(written, F.min_by("own", "message").alias("wording"))
+    known = hot_key_join(quoted, stored_copy(originals, "originals"), "key").where(_IS_EARLIER)
+    # The more messages wrote a sentence, the less it says of the source, but it never says nothing.
+    weight = F.expr("greatest(length * 1000L div writers, 1)")
+    sentence = record(key="key", writers="writers", weight=weight, wording="wording")
+    levels = known.groupBy("message", "context", "depth").agg(
+        F.sort_array(F.collect_list(sentence)).alias("sentences")
     )
-    claim = record(directness=-F.col("depth"), evidence="evidence", original="original")
-    return sources.groupBy("message").agg(F.max(claim).original.alias("parent"))
+    least = levels.groupBy("message", "context").agg(F.min_by("sentences", "depth").alias("level"))
+    quoting = stored_copy(least.withColumn("key", F.xxhash64("level.key")), "excerpts")
+    excerpts = quoting.dropDuplicates(["key"]).selectExpr("key AS excerpt", "inline(level)")
+    rivals = _scored_writers(excerpts, written).withColumnRenamed("excerpt", "key")
+    return _best_earlier(quoting, rivals)
+
+
+def _scored_writers(excerpts: DataFrame, written: DataFrame) -> DataFrame:
+    """The `evidence` and `priority` of each `message` that may be the source of an `excerpt`.
+
+    The source weighs at least as much as the heaviest sentence. So a message cannot win or tie if
+    it holds only common sentences that together weigh less. Those bring in no writers, which spares
+    the pairs of a signature or greeting, but they count for the writers of the others.
+    """
+    excerpt = Window.partitionBy("excerpt")
+    with_commoner = F.sum("weight").over(excerpt.orderBy(F.desc("writers")))
+    marked = excerpts.withColumn("telling", with_commoner >= F.max("weight").over(excerpt))
+    marked = stored_copy(marked, "excerpts")
+    telling = stored_copy(marked.where("telling").join(written, "key"), "candidates")
+    candidates = stored_copy(telling.select("excerpt", "message").distinct(), "candidates")
+    open_pairs = candidates.join(marked.where("NOT telling"), "excerpt")
+    held = telling.unionByName(open_pairs.join(written, ["message", "key"]))
+    return held.groupBy("excerpt", "message", "quotation").agg(
+        F.sum("weight").alias("evidence"),
+        F.sum(F.expr("if(own = wording, weight, 0)")).alias("priority"),
+    )
+
+
+def _best_earlier(replies: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The `parent` of each reply's `message`: the best of the earlier rivals with its `key`.
+
+    Both stand in the key's queue, and in a second one with those who quote the same before it.
+    The queues are cut into even slices in message order. A reply takes the best claim so far in its
+    slice and the slices before, so replies and rivals are never paired.
+    """
+
+    def queued(rows: DataFrame, context: str) -> DataFrame:
+        plain = record(queue="key", in_context=F.lit(False))
+        narrow = record(queue=F.xxhash64("key", context), in_context=F.lit(True))
+        queues = F.when(F.col(context).isNull(), F.array(plain)).otherwise(F.array(plain, narrow))
+        return rows.select("*", F.inline(queues))
+
+    claim = F.struct("evidence", "in_context", "priority", "message").alias("claim")
+    claims = queued(rivals, "quotation").select("queue", "message", claim)
+    asking = queued(replies, "context").select("queue", "message")
+    entries = claims.unionByName(asking, allowMissingColumns=True)
+    ranges = entries.repartitionByRange("queue", "message")
+    sliced = stored_copy(ranges.withColumn("slice", F.spark_partition_id()), "slices")
+
+    before = Window.partitionBy("queue").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    tops = sliced.groupBy("queue", "slice").agg(F.max("claim").alias("claim"))
+    carried = tops.withColumn("claim", F.max("claim").over(before)).where("claim IS NOT NULL")
+    # Nulls come first: a carried claim opens its slice, and a message asks before it claims.
+    in_slice = Window.partitionBy("queue", "slice").orderBy("message", "claim.evidence")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = sliced.unionByName(carried, allowMissingColumns=True)
+    answers = timeline.withColumn("best", F.max("claim").over(so_far)).where("claim IS NULL")
+    best = answers.groupBy("message").agg(F.max("best").message.alias("original"))
+    parents = best.where(_IS_EARLIER).withColumnRenamed("original", "parent")
+    return stored_copy(parents, "replies")
 
 
 def _key(hash_col: str) -> Column:
     return F.xxhash64("message.thread", hash_col).alias("key")
 
 
-def _first_writers(written: DataFrame) -> DataFrame:
-    """One row per `key`: the `original` message, and the number of its `writers`."""
+def _writer_counts(written: DataFrame, *more: Column) -> DataFrame:
+    """One row per `key`: the number of its `writers`, and the first of them as the `original`."""
     first = F.min("message").alias("original")
-    return written.groupBy("key").agg(first, F.count("*").alias("writers"))
+    return written.groupBy("key").agg(first, F.count("*").alias("writers"), *more)
 
 
 def _chain_places(replies: DataFrame) -> DataFrame:

@@ -88,6 +88,12 @@ def quotation_hash(found: Column) -> Column:
     return F.get(F.transform(least, lambda depth: _level_hash(found, depth)), 0)
 
 
+def context_hash(found: Column) -> Column:
+    """One hash of the next deeper `passages`: the `quotation_hash` of the message quoted."""
+    depths = F.sort_array(F.array_distinct(F.array_remove(found.depth, 0)))
+    return F.get(F.transform(F.slice(depths, 2, 1), lambda depth: _level_hash(found, depth)), 0)
+
+
 def _level_hash(found: Column, depth: Column) -> Column:
     level = F.filter(found, lambda passage: passage.depth == depth)
     return F.when(F.array_contains(found.depth, depth), F.xxhash64(level.hash))

@@ -37,6 +37,12 @@ def places(turns):
     }
 
 
+def parents_of(spark, texts):
+    rows = [(1, number, "user", text) for number, text in enumerate(texts)]
+    found = places(linked(spark, rows).collect())
+    return [found[number][0] for number in range(len(texts))]
+
+
 def said(role, text):
     return f"<|im_start|>{role}\n{text}<|im_end|>"
 
@@ -74,6 +80,86 @@ def test_a_whole_quotation_outweighs_who_first_wrote_its_sentences(spark):
     assert {order: place[0] for order, place in found.items()} == {1: None, 2: None, 3: 2, 4: 1}
 
 
+def test_an_excerpt_goes_to_the_writer_of_most_of_it(spark):
+    texts = [
+        "The build fails on every machine. Why?",
+        "The build fails on every machine. Still. Help.",
+        "> The build fails on every machine. Still.\nI will look.",
+        "Odd. Very odd.",
+        "> Odd. The build fails on every machine. Still. Help.\nSo it does.",
+        "Still. Help. Anyone?",
+    ]
+    assert parents_of(spark, texts) == [None, None, 1, None, 1, None]
+
+
+@pytest.mark.parametrize("unquoted_rest", ["", " Nobody quotes this."])
+def test_equal_messages_go_by_the_next_level_and_then_by_nearness(spark, unquoted_rest):
+    texts = [
+        "Is it built?",
+        f"> Is it built?\nYes.{unquoted_rest}",
+        "Is it tested?",
+        f"> Is it tested?\nYes.{unquoted_rest}",
+        "> > Is it built?\n> Yes.\nThen test it.",
+        "> > Is it tested?\n> Yes.\nThen ship it.",
+        "> > Something nobody wrote.\n> Yes.\nGood.",
+        f"> Yes.\nYes.{unquoted_rest}",
+        "> Yes.\nAgreed.",
+    ]
+    assert parents_of(spark, texts) == [None, 0, None, 2, 1, 3, 3, 3, 7]
+
+
+@pytest.mark.parametrize("unquoted_rest", ["", " Nobody quotes this."])
+def test_a_long_run_of_equal_messages_stays_one_conversation(spark, unquoted_rest):
+    texts = [f"> Any news?\nAny news?{unquoted_rest}"] * 60
+    in_slices = spark.newSession()
+    in_slices.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert parents_of(in_slices, texts) == [None, *range(59)]
+
+
+def parent_by_all_pairs(thread, number):
+    """Each message of the thread is its sentences at the depths 0, 1 and 2."""
+    levels = [level for level in thread[number][1:] if level]
+
+    def in_context(other):
+        return len(levels) == 2 and levels[1] == (thread[other][1] or thread[other][2])
+
+    def claim(other, level):
+        evidence = priority = 0
+        for sentence in (one for one in level if one in thread[other][0]):
+            writers = [own for own, *_ in thread if sentence in own]
+            weight = len(sentence) * 1000 // len(writers)
+            evidence += weight
+            priority += weight * (writers[0] == thread[other][0])
+        return evidence, in_context(other), priority, other
+
+    if whole := [other for other in range(number) if [thread[other][0]] == levels[:1]]:
+        return max(whole, key=lambda other: (in_context(other), other))
+    best = (max(claim(other, level) for other in range(number)) for level in levels if number)
+    return next((other for evidence, *_, other in best if evidence), None)
+
+
+def test_threads_full_of_repeats_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(7)
+    words = [f"s{number}" + "x" * draw.randrange(30) for number in range(40)]
+    shares = [1 / rank for rank in range(1, 41)]
+    rows, expected = [], {}
+    for name in (None, 1, 2):
+        thread, start = [], len(rows)
+        for number in range(150):
+            levels = [draw.choices(words, shares, k=draw.randrange(5)) for _ in range(3)]
+            if thread and draw.random() < 0.5:
+                own, quoted, _ = draw.choice(thread)
+                levels[1:] = own[draw.randrange(2) :], quoted
+            thread.append(levels)
+            lines = (f"{'>' * depth} {one}." for depth, level in enumerate(levels) for one in level)
+            rows.append((name, start + number, "user", "\n".join(lines)))
+        for number in range(len(thread)):
+            parent = parent_by_all_pairs(thread, number)
+            expected[start + number] = None if parent is None else start + parent
+    found = places(linked(spark, rows + draw.sample(rows, 50)).collect())
+    assert {order: place[0] for order, place in found.items()} == expected
+
+
 def test_passages_survive_other_marks_case_and_wrapping(spark):
     own = "Größe 3.5 passt!\tΝαι? 好的。𐐀 x²\n\nNo stop"
     quoted = " >\t> größe 3.5\r>> PASST!\r\n> > “ναι”? 好的。\n> > 𐐨 🛒 x²\n>>\n>>no stop"
