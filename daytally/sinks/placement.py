@@ -15,13 +15,16 @@ from itertools import accumulate
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daytally.frames import literal_frame
 from daytally.functions.cells import named
 
 _MAX_SUMMARY_WRITERS = 64
 _MIN_WRITER_ROWS = 100_000
-_MAX_WRITER_ROWS = 5_000_000
+_MAX_WRITER_BYTES = 64 * 2**20
+_CELL_BYTES = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ def cluster_by_date(rows: DataFrame) -> DataFrame:
     """Arrange many rows for writing, with a shuffle only if that pays.
 
     A look at the `date` column alone tells whether the rows already lie together, as those from
-    date folders do, and evenly enough to keep the cluster busy.
+    date folders do, and evenly enough to keep the cluster busy. If not, they are dealt to writers
+    that each fetch and sort up to about 64 MiB, so more data means more tasks, not larger ones.
     """
     spread = _measure(rows)
     if spread is None:
@@ -59,7 +63,7 @@ def cluster_by_date(rows: DataFrame) -> DataFrame:
     even = spread.fullest_task <= 2 * total / useful_cores
     if together and even:
         return rows
-    return _deal(rows, spread.date_rows, max(useful_cores, math.ceil(total / _MAX_WRITER_ROWS)))
+    return _deal(rows, spread.date_rows, useful_cores)
 
 
 def _measure(rows: DataFrame) -> _Spread | None:
@@ -77,18 +81,35 @@ def _measure(rows: DataFrame) -> _Spread | None:
     return None if tasks is None else _Spread(date_rows, tasks.groups, tasks.files, tasks.rows)
 
 
-def _deal(rows: DataFrame, date_rows: Mapping[date, int], writers: int) -> DataFrame:
+def _date_bytes(rows: DataFrame) -> dict[date, int]:
+    """The rough uncompressed size of each date. Cells of varying width count as text."""
+    varying = (field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
+    text = F.concat_ws("", *(named(name).cast("string") for name in varying))
+    sizes = rows.groupBy("date").agg(F.sum(F.octet_length(text) + _CELL_BYTES * len(rows.columns)))
+    return dict(sizes.collect())
+
+
+def _deal(rows: DataFrame, date_rows: Mapping[date, int], cores: int) -> DataFrame:
     """Lay the dates end to end and give each writer an equally long stretch of rows.
 
+    A date whose rows are so wide that a stretch would hold too many bytes is drawn out further.
     Spark's own rebalancing goes by compressed bytes, and so leaves many copies of a row together.
     """
+    date_bytes = _date_bytes(rows)
+    waves = math.ceil(sum(date_bytes.values()) / (cores * _MAX_WRITER_BYTES))
+    writer_rows = math.ceil(sum(date_rows.values()) / (cores * waves))
+    lengths = []
+    for day, count in date_rows.items():
+        needed = math.ceil(writer_rows * date_bytes.get(day, 0) / _MAX_WRITER_BYTES)
+        # Lots share few wide rows unevenly, so their writers are planned only half full.
+        lengths.append(count if needed <= count else 2 * needed)
     stretches = literal_frame(
         rows.sparkSession,
-        zip(date_rows, accumulate(date_rows.values(), initial=0), date_rows.values()),
+        zip(date_rows, accumulate(lengths, initial=0), lengths),
         "_date DATE, _start BIGINT, _length BIGINT",
     )
     placed = _with_lots(rows).join(F.broadcast(stretches), F.expr("date <=> _date"), "left")
-    writer_rows = math.ceil(sum(date_rows.values()) / writers)
+    writers = math.ceil(sum(lengths) / writer_rows)
     writer = F.expr(f"int((_start + pmod(_lot, _length)) div {writer_rows})")
     return placed.repartitionById(writers, writer).select(*map(named, rows.columns))
 
